@@ -95,7 +95,7 @@ def motion_path_clusters(season: Season, clusters: int = 6) -> DataFrame:
         mean_path("outward_path"),
     )
     # The window holds one row per cluster.
-    all_kinds = Window.partitionBy(F.struct())
+    all_kinds = Window.partitionBy()
     rate = F.col("got_ball") / F.col("paths")
     overall_rate = F.sum("got_ball").over(all_kinds) / F.sum("paths").over(all_kinds)
     by_size = F.row_number().over(all_kinds.orderBy(F.desc("paths"), "cluster_no"))

@@ -69,7 +69,7 @@ def binned_roc_auc(rows: DataFrame, score: str, bins: int = 1000) -> DataFrame:
     binned = Bucketizer(splits=splits, inputCol=score, outputCol="bin").transform(scored)
 
     # The window holds one row per bin.
-    down_to_bin = Window.partitionBy(F.struct()).orderBy(F.desc("bin"))
+    down_to_bin = Window.orderBy(F.desc("bin"))
     steps = _tallies(binned, "bin").withColumn(
         "positives_before", F.sum("positives").over(down_to_bin) - F.col("positives")
     )

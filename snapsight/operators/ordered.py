@@ -26,7 +26,7 @@ def running_totals(
         ranged.withColumn("_range", F.struct(*by, F.spark_partition_id().alias("_number")))
     )
 
-    group = Window.partitionBy(F.struct(*(F.col("_range")[name] for name in by)))
+    group = Window.partitionBy(*(F.col("_range")[name] for name in by))
     earlier_ranges = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in counts))
     starts = subtotals.select(

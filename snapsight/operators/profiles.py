@@ -107,13 +107,12 @@ def weekly_distinct_counts(tracking: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias(name) for name, key in counted.items()),
     )
-    return weekly.rollup("file_week").agg(
+    total = weekly.agg(
         sum_or_zero("row_count").alias("row_count"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name)
-            for name in counted
-        ),
+        *(F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),
     )
+    sketches = weekly.unionByName(total, allowMissingColumns=True)
+    return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in counted})
 
 
 def _label_rate() -> list[Column]:

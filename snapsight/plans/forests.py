@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsight.columns import DATED_PLAY_KEY, NUMERIC_FEATURES, TEAM_MEASURES, TRACK_KEY
+from snapsight.columns import (
+    DATED_PLAY_KEY,
+    NUMERIC_FEATURES,
+    PLAYER_PLAY_KEY,
+    TEAM_MEASURES,
+    TRACK_KEY,
+)
 from snapsight.functions.splits import TEST, in_training_weeks
 from snapsight.functions.vectors import apply_threshold
 from snapsight.models import experiments, explain, linear
@@ -24,8 +30,9 @@ from snapsight.operators.examples import (
     set_aside_incomplete,
 )
 from snapsight.operators.formation import formation_summary
-from snapsight.operators.metrics import CONFUSION_METRICS
+from snapsight.operators.metrics import CONFUSION_METRICS, curve_areas
 from snapsight.operators.picks import likely_recipients
+from snapsight.operators.usage import usage_baseline_scores
 from snapsight.sizing import use_all_cores
 from snapsight.sources.deliveries import Deliveries
 from snapsight.sources.season import Season
@@ -51,6 +58,11 @@ def train_and_evaluate(
     return report.select("split", "n", "positives", *CONFUSION_METRICS, "roc_auc")
 
 
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What went into the forest: class sizes and weights, examples set aside, and its settings."""
+    return _train(spark, data_dir).summary()
+
+
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and test example with its probability of getting the ball."""
     scores = _train(spark, data_dir).scores()
@@ -131,9 +143,23 @@ def saved_model_scores_new_weeks(spark: SparkSession, data_dir: str) -> DataFram
 
 def likely_recipient_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each play after the seventh week, the one player most likely to get the ball."""
-    examples = complete_examples_by_week(Season.from_parquet(spark, data_dir))
+    return likely_recipients(_score_later_weeks(Season.from_parquet(spark, data_dir)))
+
+
+def forest_vs_usage_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest beats a player's past usage, both measured on the same later examples."""
+    season = Season.from_parquet(spark, data_dir)
+    past_usage = usage_baseline_scores(season).select(*PLAYER_PLAY_KEY, "score")
+    both = _score_later_weeks(season).join(past_usage, list(PLAYER_PLAY_KEY), "left")
+    scorers = {"forest": F.col("probability"), "usage_baseline": F.zeroifnull("score")}
+    scores = both.withColumns(scorers).unpivot("label", list(scorers), "scorer", "value")
+    return curve_areas(scores, "value", ["scorer"])
+
+
+def _score_later_weeks(season: Season) -> DataFrame:
+    examples = complete_examples_by_week(season)
     model = TrainingSet(examples.where(in_training_weeks())).fit()
-    return likely_recipients(model.score(use_all_cores(examples.where(~in_training_weeks()))))
+    return model.score(use_all_cores(examples.where(~in_training_weeks())))
 
 
 def _train(

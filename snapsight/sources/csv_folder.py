@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapsight.operators.joins import lookup
+from snapsight.operators.joins import lookup, union_all
 from snapsight.sources import files
 from snapsight.sources.schemas import CSV_LINES
 from snapsight.workspace import new_folder
@@ -20,22 +20,10 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines of the file's earlier blocks. The places depend on how the files were cut, so they are
     written to the shared folder before they are counted and used.
     """
-    paths = files.glob(spark, folder, "*.csv") + [
-        path for path in files.glob(spark, folder, "*/*.csv") if path.split("/")[-2].isdecimal()
-    ]
-    if not paths:
-        raise FileNotFoundError(f"No CSV files in {folder} or in its numbered subfolders.")
-
-    folder_number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)/[^/]+$", 1)
     landing = new_folder(spark, "csv-lines")
-    spark.read.text(paths).select(
-        F.concat(F.lit("0"), folder_number).cast("long").alias("delivery_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    ).write.parquet(landing)
-    lines = spark.read.parquet(landing)
+    placed = _placed_lines(spark, folder)
+    placed.write.parquet(landing)
+    lines = spark.read.schema(placed.schema).parquet(landing)
 
     up_to_block = Window.partitionBy("delivery_id", "file_name").orderBy("block_start")
     earlier_lines = F.sum("lines").over(up_to_block) - F.col("lines")
@@ -46,3 +34,24 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     numbered = lookup(lines, shifts, _BLOCK_KEY, "inner")
     return numbered.withColumn("line_no", F.col("place") + F.col("shift")).select(*CSV_LINES.names)
+
+
+def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    folder_number = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+$", 1).try_cast("long")
+    delivery_ids = {"*.csv": F.zeroifnull(folder_number), "[0-9]*/*.csv": folder_number}
+    scans = [
+        spark.read.text(f"{folder}/{pattern}")
+        .where(delivery_id.isNotNull())
+        .select(
+            delivery_id.alias("delivery_id"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+        for pattern, delivery_id in delivery_ids.items()
+        if files.exists(spark, f"{folder}/{pattern}")
+    ]
+    if not scans:
+        raise FileNotFoundError(f"No CSV files in {folder} or in its numbered subfolders.")
+    return union_all(scans)

@@ -95,11 +95,15 @@ class CsvLayout:
 class Deliveries:
     """CSV files as rows of ``delivery_id``, ``file_name``, ``line_no`` and ``line_text``.
 
-    Line 1 of each file is its header, and no record spans lines.
+    Attributes:
+        lines: The rows. Line 1 of each file is its header, and no record spans lines.
+        layout: How the files are written.
+        skipped_files: ``delivery_id`` and ``file_name`` of files to pass over, if any.
     """
 
     lines: DataFrame
     layout: CsvLayout = field(default_factory=CsvLayout)
+    skipped_files: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, layout: CsvLayout | None = None) -> Deliveries:
@@ -115,6 +119,8 @@ class Deliveries:
     def headers(self, *tables: str) -> DataFrame:
         """One row per file of the tables, with the ``header`` fields as an array."""
         first_lines = self.lines.where(self.layout.belongs_to(*tables) & (F.col("line_no") == 1))
+        if self.skipped_files is not None:
+            first_lines = first_lines.join(self.skipped_files, list(FILE_KEY), "left_anti")
         return first_lines.select(*FILE_KEY, split_fields(F.col("line_text")).alias("header"))
 
     def split_lines(self, *tables: str, **header_facts: Column) -> DataFrame:
@@ -126,7 +132,7 @@ class Deliveries:
         lines = self.lines.where(self.layout.belongs_to(*tables) & is_data)
         facts = self.headers(*tables).withColumns({"width": F.size("header"), **header_facts})
         return (
-            lookup(use_all_cores(lines), facts.drop("header"), FILE_KEY, key_source=lines)
+            lookup(use_all_cores(lines), facts.drop("header"), FILE_KEY, "inner", key_source=lines)
             .withColumn("fields", split_fields(F.col("line_text")))
             .withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")))
         )

@@ -3,16 +3,16 @@
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match ``pattern``, sorted; none if the folder is missing."""
-    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the pattern, sorted."""
+    file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path or pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def touch(spark: SparkSession, location: str) -> None:

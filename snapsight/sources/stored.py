@@ -38,7 +38,7 @@ class BatchLog:
     def batches(self) -> list[Batch]:
         """The committed batches, oldest first."""
         found = []
-        for marker in files.glob(self.spark, self.folder, f"*/{_MARKER}"):
+        for marker in files.glob(self.spark, f"{self.folder}/*/{_MARKER}"):
             folder = marker.rpartition("/")[0]
             number, _, name = folder.rpartition("/")[2].split("-", 2)
             found.append(Batch(int(number), name, folder))

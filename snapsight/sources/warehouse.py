@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapsight.operators.joins import lookup
 from snapsight.rules import Rules
 from snapsight.sources import files
 from snapsight.sources.deliveries import FILE_KEY, LINE_KEY, Deliveries, current_rows
@@ -39,9 +38,7 @@ class Warehouse:
     def load(self, deliveries: Deliveries) -> None:
         """Judge each line of the files not yet loaded, and store it as a row or as a rejection."""
         if self.log.batches():
-            loaded = self.ledger().select(*FILE_KEY)
-            pending = lookup(deliveries.lines, loaded, FILE_KEY, "left_anti")
-            deliveries = replace(deliveries, lines=pending)
+            deliveries = replace(deliveries, skipped_files=self.ledger().select(*FILE_KEY))
             if deliveries.headers(*SEASON_TABLES).isEmpty():
                 return
 
@@ -72,7 +69,7 @@ class Warehouse:
 
     def _account(self, deliveries: Deliveries, folder: str) -> DataFrame:
         """Count what was written for each file, so that the ledger vouches for the stored rows."""
-        written = self.log.read(_QUARANTINE, files.glob(self.spark, folder, "*/accepted=*"))
+        written = self.log.read(_QUARANTINE, files.glob(self.spark, f"{folder}/*/accepted=*"))
         counts = written.groupBy(*FILE_KEY).agg(
             F.count("*").alias("data_lines"),
             F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
@@ -82,5 +79,5 @@ class Warehouse:
         return ledger.select(*FILE_KEY, *_COUNTS).fillna(0)
 
     def _read(self, schema: StructType, pattern: str) -> DataFrame:
-        parts = (files.glob(self.spark, batch.folder, pattern) for batch in self.log.batches())
+        parts = (files.glob(self.spark, f"{load.folder}/{pattern}") for load in self.log.batches())
         return self.log.read(schema, [path for part in parts for path in part])
