@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import Tables, messy_tables, write_tables
+
 pytest.register_assert_rewrite("tests.helpers")
 
 
@@ -45,6 +47,16 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy() -> Tables:
+    return messy_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory, messy) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), messy)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -14,7 +14,7 @@ from snapsight.plans import (
 )
 from snapsight.plans.catalog import JOBS
 from tests.helpers import assert_same_rows, run_sql
-from tests.samples import messy_tables, write_tables
+from tests.samples import write_tables
 
 SQL_MODULES = (
     baseline_sql,
@@ -36,11 +36,6 @@ STATEMENTS = {
 every_stated_job = pytest.mark.parametrize("name", STATEMENTS)
 
 
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
