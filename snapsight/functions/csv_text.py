@@ -28,11 +28,11 @@ _INTEGER = r"-?\d+"
 _FRACTION = r"(?:\.\d+)?"
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 
-# The only spellings that each type accepts.
+# The only spellings that each type accepts. A longer decimal could be read as infinity.
 _SPELLINGS = {
     IntegerType(): _INTEGER,
     LongType(): _INTEGER,
-    DoubleType(): _INTEGER + _FRACTION,
+    DoubleType(): rf"-?0*\d{{1,308}}{_FRACTION}",
     BooleanType(): r"(?i:true|false|1|0)",
     DateType(): _DATE,
     TimestampNTZType(): rf"{_DATE} \d\d:\d\d:\d\d{_FRACTION}",
@@ -58,12 +58,4 @@ def parse_value(field: Column, kind: DataType) -> Column:
     """The field as a value of ``kind``; null if it is misspelt, impossible or out of range."""
     if kind == StringType():
         return F.replace(field, F.lit('""'), F.lit('"'))
-    spelt_right = matches_whole(field, _SPELLINGS[kind])
-    if kind == DoubleType():
-        spelt_right &= _is_finite(field)
-    return F.when(spelt_right, field.try_cast(kind))
-
-
-def _is_finite(decimal: Column) -> Column:
-    """A decimal needs more than 308 digits to overflow, so shorter ones are not cast twice."""
-    return (F.octet_length(decimal) <= 308) | (F.abs(decimal.try_cast("double")) < float("inf"))
+    return F.when(matches_whole(field, _SPELLINGS[kind]), field.try_cast(kind))

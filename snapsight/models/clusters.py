@@ -45,7 +45,8 @@ def cluster_points(
         points = points.withColumn("point", standardized(points, F.col("point")))
     arranged = in_fixed_layout(points, count, keys)
     vectors = materialize(arranged.withColumn("features", array_to_vector("point")))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no")
     assigned = k_means.fit(vectors).transform(vectors)
 
     one_row_per_cluster = assigned.groupBy("cluster_no").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -91,10 +92,12 @@ class Encoding:
         """The one-hot slots of one category column, as an array."""
         return one_hot(column, self.vocabularies[column])
 
+    @property
     def array(self) -> Column:
         """All slots as an array of doubles. A null number is an error; drop or fill it first."""
         return self._assemble([_required(name) for name in self.numeric])
 
+    @cached_property
     def vector(self) -> Column:
         """The MLlib vector ``features``, with its one-hot slots declared as binary.
 
@@ -109,12 +112,13 @@ class Encoding:
         return array_to_vector(self._assemble(numbers)).alias("features", metadata=metadata)
 
     def _assemble(self, numbers: list[Column]) -> Column:
-        return F.concat(F.array(*numbers), *map(self.block, self.vocabularies))
+        blocks = map(self.block, self.vocabularies)
+        return F.concat(F.array(*numbers).cast("array<double>"), *blocks)
 
 
 def _required(column: str) -> Column:
     complaint = F.raise_error(f"Feature {column} is null; set such rows aside or fill them first.")
-    return F.coalesce(F.col(column).cast("double"), complaint)
+    return F.coalesce(column, complaint)
 
 
 def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

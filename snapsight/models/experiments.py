@@ -156,7 +156,8 @@ def class_weight_effect(
     return small_table(
         examples.sparkSession,
         run_concurrently(examples.sparkSession, try_out, weightings, CONCURRENT_FITS),
-        f"weighting string, positive_weight double, negative_weight double, n long, {QUALITY_FIELDS}",
+        "weighting string, positive_weight double, negative_weight double, n long, "
+        + QUALITY_FIELDS,
     )
 
 

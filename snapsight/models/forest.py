@@ -25,13 +25,30 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Rows that agree in these columns mostly take the same branches. Training on them one after the
 # other keeps the statistics of those branches in the processor's cache.
-_SIMILARITY_ORDER = ("roster_position", "offense_formation", "receiver_alignment", "max_speed")
+_SIMILARITY_ORDER = ("roster_position", "mean_acceleration")
 
 
 class SingleClassError(ValueError):
     """The training rows don't hold both classes, so there is nothing to learn."""
 
 
+class _FittedForest(RandomForestClassificationModel):
+    """MLlib's model, except that its trees are wrapped for Python only when they are asked for.
+
+    PySpark reads every attribute that is not a plain property while it looks for parameters. For
+    ``trees`` that means some sixty calls to the JVM per tree, or seconds per fit.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _FittedForest:
+        return _FittedForest(java_model)
+
+
 @dataclass(frozen=True, order=True)
 class ForestSettings:
     """Size and shape of a forest. Settings compare by number of trees first, then by depth."""
@@ -78,7 +95,7 @@ class RecipientModel:
         The raw score sums, over the trees, the weighted share of positives in the row's leaf. The
         probability is the mean of those shares, and the prediction is 1.0 above one half.
         """
-        voted = self.forest.transform(rows.select("*", self.encoding.vector()))
+        voted = self.forest.transform(rows.select("*", self.encoding.vector))
         scored = voted.select(
             *rows.columns,
             class_probability("rawPrediction").alias("raw_score"),
@@ -125,14 +142,14 @@ class TrainingSet:
         self.encoding = Encoding.learn(examples, numeric)
         arranged = in_fixed_layout(examples, self.classes.total, TRACK_KEY, _SIMILARITY_ORDER)
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-        self._vectors = materialize(arranged.select(self.encoding.vector(), label))
+        self._vectors = materialize(arranged.select(self.encoding.vector, label))
 
     def fit(
         self, settings: ForestSettings = DEFAULT_FOREST, weights: ClassWeights | None = None
     ) -> RecipientModel:
         """Grow a forest on bootstrap samples by Gini impurity. Classes weigh alike by default."""
         weights = weights or self.classes.balanced_weights()
-        classifier = RandomForestClassifier(
+        classifier = _ForestClassifier(
             weightCol="class_weight",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,

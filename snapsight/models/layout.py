@@ -1,4 +1,4 @@
-"""Arrange rows for MLlib, whose random choices depend on partitioning and order even when seeded."""
+"""Arrange rows for MLlib, whose seeded random choices still depend on partitions and order."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 MAX_ROWS_PER_PARTITION = 250_000
 
 # Work on this many rows costs about as much as shipping and merging one partition's statistics.
-_PARTITION_OVERHEAD_ROWS = 1_000
+_PARTITION_OVERHEAD_ROWS = 500
 
 
 def partition_count(rows: int) -> int:

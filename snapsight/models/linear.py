@@ -22,7 +22,7 @@ def logistic_coefficients(examples: DataFrame, penalty: float = 0.005) -> DataFr
     classes = ClassCounts.of(examples)
     coefficients = []
     if classes.has_both:
-        slots = standardized(examples, Encoding.learn(examples).array())
+        slots = standardized(examples, Encoding.learn(examples).array)
         weighted = examples.select(
             array_to_vector(slots).alias("features"),
             "label",

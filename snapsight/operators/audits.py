@@ -115,7 +115,7 @@ def play_coverage_audit(season: Season) -> DataFrame:
         )
     )
     tracked = (
-        sightings.join(season.weeks(), "game_id", "left")
+        lookup(sightings, season.weeks(), ["game_id"], key_source=season.frames())
         .groupBy(*PLAY_KEY)
         .agg(
             F.sum("rows").alias("tracking_rows"),

@@ -61,12 +61,12 @@ def is_complete() -> Column:
 
 
 def scorable_features(season: Season) -> DataFrame:
-    """The complete feature rows as a model reads them, for plays whose outcome need not be known."""
+    """The complete feature rows as a model reads them. Outcomes need not be known."""
     return with_numeric_flags(presnap_features(season).where(is_complete()))
 
 
 def set_aside_incomplete(examples: DataFrame) -> tuple[DataFrame, int]:
-    """The examples that can enter a model, stored for repeated use, and the number of the others."""
+    """The examples that can enter a model, stored for repeated use, and how many cannot."""
     stored = materialize(examples)
     set_aside = stored.where(~is_complete()).count()
     logger.info("Set aside %d examples with a null measure.", set_aside)

@@ -96,8 +96,9 @@ def formation_profiles(summary: DataFrame) -> DataFrame:
         F.avg(F.abs("rb_avg_depth")).alias("mean_rb_distance"),
     )
     medians = exact_median(charted, ["chart"], "team_total_distance")
-    profiles = means.join(medians, "chart", "left")
-    return profiles.select("chart.*", *means.columns[1:], F.col("median").alias("median_team_distance"))
+    return means.join(medians, "chart", "left").select(
+        "chart.*", *means.columns[1:], F.col("median").alias("median_team_distance")
+    )
 
 
 def plays_with_position_count(season: Season, position: str, players: int) -> DataFrame:

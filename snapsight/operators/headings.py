@@ -11,7 +11,8 @@ ANGLE_DECIMALS = 4
 # Below this length the mean vector has no direction worth the name.
 LEAST_STEADINESS = 1e-6
 
-_SECTORS_PER_DEGREE = 16
+# A sector is narrower than half of the last reported decimal.
+_SECTORS_PER_DEGREE = 20_480
 
 
 def circular_statistics(rows: DataFrame, by: Sequence[str], heading: str) -> DataFrame:
@@ -19,44 +20,37 @@ def circular_statistics(rows: DataFrame, by: Sequence[str], heading: str) -> Dat
 
     ``circular_mean`` and ``steadiness`` are the direction and the length of the mean unit vector.
     ``heading_span`` is the smallest arc that holds all headings: a full turn less the widest gap
-    between neighbours. Gaps are found within narrow sectors first and between sectors second, so
-    that no task has to sort a whole group.
-    """
-    angle = F.col("angle")
-    tallies = (
-        rows.where(F.col(heading).isNotNull())
-        .groupBy(*by, F.pmod(heading, F.lit(FULL_TURN)).alias("angle"))
-        .count()
-        .withColumn("sector", F.floor(angle * _SECTORS_PER_DEGREE))
-    )
+    between neighbours.
 
-    in_sector = Window.partitionBy(*by, "sector").orderBy("angle")
-    sectors = (
-        tallies.withColumn("gap", F.lead("angle").over(in_sector) - angle)
-        .groupBy(*by, "sector")
-        .agg(
-            F.sum("count").alias("headings"),
-            F.sum(F.col("count") * F.sin(F.radians(angle))).alias("sines"),
-            F.sum(F.col("count") * F.cos(F.radians(angle))).alias("cosines"),
-            F.min(angle).alias("lowest"),
-            F.max(angle).alias("highest"),
-            F.max("gap").alias("inner_gap"),
-        )
+    Headings are combined per sector before the shuffle, so the rows that one task has to sort are
+    bounded by the number of sectors, however large the group. A gap inside a sector goes unseen,
+    but is too small to change the rounded span.
+    """
+    angles = rows.where(F.isnotnull(heading)).withColumn("angle", F.pmod(heading, F.lit(FULL_TURN)))
+    sector = F.floor(F.col("angle") * _SECTORS_PER_DEGREE)
+    sectors = angles.groupBy(*by, sector.alias("sector")).agg(
+        F.count("*").alias("headings"),
+        F.sum(F.sin(F.radians("angle"))).alias("sines"),
+        F.sum(F.cos(F.radians("angle"))).alias("cosines"),
+        F.min("angle").alias("lowest"),
+        F.max("angle").alias("highest"),
     )
 
-    next_sector = F.lead("lowest").over(Window.partitionBy(*by).orderBy("sector"))
+    next_heading = F.lead("lowest").over(Window.partitionBy(*by).orderBy("sector"))
     gap_across_zero = FULL_TURN - (F.max("highest") - F.min("lowest"))
-    widest_gap = F.greatest(F.max("inner_gap"), F.max("outer_gap"), gap_across_zero)
-    length = F.least(F.hypot(F.sum("sines"), F.sum("cosines")) / F.sum("headings"), F.lit(1.0))
-    direction = F.pmod(F.degrees(F.atan2(F.sum("sines"), F.sum("cosines"))), F.lit(FULL_TURN))
+    span = FULL_TURN - F.greatest(F.max("gap"), gap_across_zero)
+    sines, cosines = F.sum("sines"), F.sum("cosines")
+    length = F.least(F.hypot(sines, cosines) / F.sum("headings"), F.lit(1.0))
+    direction = F.pmod(F.degrees(F.atan2(sines, cosines)), F.lit(FULL_TURN))
     is_steady = length >= LEAST_STEADINESS
+    mean = F.when(is_steady, F.round(direction, ANGLE_DECIMALS) % FULL_TURN)
     return (
-        sectors.withColumn("outer_gap", next_sector - F.col("highest"))
+        sectors.withColumn("gap", next_heading - F.col("highest"))
         .groupBy(*by)
         .agg(
             F.sum("headings").alias("headings"),
-            F.when(is_steady, F.round(direction, ANGLE_DECIMALS) % FULL_TURN).alias("circular_mean"),
+            mean.alias("circular_mean"),
             F.when(is_steady, length).otherwise(0.0).alias("steadiness"),
-            F.round(FULL_TURN - widest_gap, ANGLE_DECIMALS).alias("heading_span"),
+            F.round(span, ANGLE_DECIMALS).alias("heading_span"),
         )
     )

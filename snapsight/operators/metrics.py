@@ -154,7 +154,8 @@ def _tallies(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 
 def _steps(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, with its class counts and those of all higher scores."""
-    return running_totals(_tallies(rows, score, by), by, [F.desc(score)], ["positives", "negatives"])
+    tallies = _tallies(rows, score, by)
+    return running_totals(tallies, by, [F.desc(score)], ["positives", "negatives"])
 
 
 def _roc_summary() -> list[Column]:

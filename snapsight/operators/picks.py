@@ -14,7 +14,8 @@ def likely_recipients(scored: DataFrame) -> DataFrame:
     before it shuffles, so each task sends on at most two players of a play.
     """
     candidates = materialize(scored.select(*TRACK_KEY, "roster_position", "probability", "label"))
-    likeliest_first = Window.partitionBy(*DATED_PLAY_KEY).orderBy(F.desc("probability"), "player_id")
+    play = Window.partitionBy(*DATED_PLAY_KEY)
+    likeliest_first = play.orderBy(F.desc("probability"), "player_id")
     picks = (
         candidates.withColumn("place", F.row_number().over(likeliest_first))
         .where(F.col("place") <= 2)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapsight.columns import COMPARED_DECIMALS, MEASURES, PLAY_CATEGORIES, PLAY_KEY, PLAYER_PLAY_KEY
+from snapsight.columns import (
+    COMPARED_DECIMALS,
+    MEASURES,
+    PLAY_CATEGORIES,
+    PLAY_KEY,
+    PLAYER_PLAY_KEY,
+)
 from snapsight.functions.arithmetic import sum_or_zero
 from snapsight.functions.flags import is_true
 from snapsight.operators.frames import BEFORE_SNAP, precedes_snap, with_snap

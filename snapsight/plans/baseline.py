@@ -43,7 +43,7 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_week_and_formation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which weeks and formations the baseline holds or fails, under the recall-favouring rule."""
+    """In which weeks and formations the baseline holds or fails, at the threshold of 0.3."""
     season = Season.from_parquet(spark, data_dir)
     scores = with_week(season, usage.usage_baseline_scores(season))
     scores = scores.join(season.plays("offense_formation"), list(PLAY_KEY), "left")

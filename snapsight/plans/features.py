@@ -57,7 +57,7 @@ def circular_heading_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def presnap_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each eligible player and play: where they stood last and how they moved before the snap."""
+    """Per eligible player and play: where they stood last and how they moved before the snap."""
     return examples.presnap_features(Season.from_parquet(spark, data_dir))
 
 

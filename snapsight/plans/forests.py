@@ -44,8 +44,8 @@ def csv_to_model_report(
 ) -> DataFrame:
     """The whole job: from raw CSV files to a forest, its settings and its quality on both splits.
 
-    ``data_dir`` may hold the files themselves. Of several ``grid`` points, the one with the best ROC
-    area on a holdout from the training rows is fitted on all of them.
+    ``data_dir`` may hold the files themselves. Of several ``grid`` points, the one with the best
+    ROC area on a holdout from the training rows is fitted on all of them.
     """
     return train(labeled_examples(Deliveries.open(spark, data_dir).season()), grid).report()
 
@@ -118,7 +118,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each probability of :func:`forest_scores`, taken apart into one contribution per feature."""
+    """Each example's forest probability, taken apart into one contribution per feature."""
     run = _train(spark, data_dir)
     return explain.explain_scores(run.model, use_all_cores(run.examples))
 
@@ -129,7 +129,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_scores_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a model of the first seven weeks, load it again, and write its scores of later weeks."""
+    """Store a model of the first seven weeks, load it, and write its scores of the later weeks."""
     examples = complete_examples_by_week(Season.from_parquet(spark, data_dir))
     folder = new_folder(spark, "scoring")
     TrainingSet(examples.where(in_training_weeks())).fit().save(spark, f"{folder}/model")

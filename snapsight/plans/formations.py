@@ -25,7 +25,7 @@ def mirrored_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per play: receivers on each side, back depth, motion, spread, distance and tight-end offset."""
+    """Per play: receivers per side, back depth, motion, spread, distance and tight-end offset."""
     return formation.formation_summary(Season.from_parquet(spark, data_dir))
 
 
@@ -53,5 +53,5 @@ def formation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motion_path_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring kinds of pre-snap motion, with their mean paths and how often each gets the ball."""
+    """Recurring kinds of pre-snap motion, their mean paths, and how often each gets the ball."""
     return clusters.motion_path_clusters(Season.from_parquet(spark, data_dir))

@@ -11,7 +11,7 @@ from snapsight.workspace import new_folder
 
 
 def csv_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every file into five typed tables and a quarantine, and account for each file's lines."""
+    """Load every file into five typed tables and a quarantine, and account for each line."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.load(Deliveries.open(spark, data_dir))
     return warehouse.ledger()

@@ -29,7 +29,9 @@ FROM csv_lines
 WHERE regexp_full_match(file_name, '(games|players|plays|player_play|tracking_week_[1-9])\.csv')
 """
 
-_HEADERS = f"SELECT delivery_id, file_name, fields AS header FROM ({_SPLIT_LINES}) WHERE line_no = 1"
+_HEADERS = f"""
+SELECT delivery_id, file_name, fields AS header FROM ({_SPLIT_LINES}) WHERE line_no = 1
+"""
 
 _DATA_LINES = f"""
 SELECT *, (len(fields) = len(header)) IS TRUE AS is_sound
@@ -44,14 +46,16 @@ def _text(column: StructField) -> str:
 
 def _typed(text: str, spark_type: str) -> str:
     sql_type, spelling = _TYPES[spark_type]
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{spelling}'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def _judged(table: str) -> str:
     """Every data line of the table, with its typed values, ``reason`` and ``column_name``."""
     columns = [column for column in SEASON_TABLES[table] if column.name != "file_week"]
     values = (f"{_typed(_text(c), c.dataType.simpleString())} AS {c.name}" for c in columns)
-    unreadable = (f"WHEN {_text(c)} IS NOT NULL AND {c.name} IS NULL THEN '{c.name}'" for c in columns)
+    unreadable = (
+        f"WHEN {_text(c)} IS NOT NULL AND {c.name} IS NULL THEN '{c.name}'" for c in columns
+    )
     missing = (f"WHEN {c.name} IS NULL THEN '{c.name}'" for c in columns if not c.nullable)
     return rf"""
     SELECT *, TRY_CAST(regexp_extract(file_name, '\d') AS INTEGER) AS file_week,
@@ -74,8 +78,8 @@ def _latest(table: str, keys: str) -> str:
 
 
 _VERDICTS = " UNION ALL ".join(
-    f"SELECT delivery_id, file_name, line_no, reason, column_name, line_text FROM ({_judged(table)})"
-    for table in SEASON_TABLES
+    f"SELECT delivery_id, file_name, line_no, reason, column_name, line_text FROM ({_judged(name)})"
+    for name in SEASON_TABLES
 )
 
 CSV_LOAD_TABLES = f"""

@@ -22,7 +22,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories of all feature rows, encoded with vocabularies from the training weeks only."""
+    """The categories of all feature rows, encoded with the vocabularies of the training weeks."""
     season = Season.from_parquet(spark, data_dir)
     tracks = with_week(season, eligible_tracks(season, *PLAY_CATEGORIES))
     is_training = is_true(in_training_weeks()).alias("is_training")
@@ -40,7 +40,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for every complete example: eleven numbers and three one-hot blocks."""
     examples = complete_examples(Season.from_parquet(spark, data_dir))
-    features = encoding.Encoding.learn(examples).array()
+    features = encoding.Encoding.learn(examples).array
     return examples.select(*TRACK_KEY, features.alias("features"), "label")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +85,14 @@ class CsvLayout:
         """The field's text, or null if it is empty or the null token."""
         return F.when(~text.isin("", self.null_token), text)
 
-    def position_of(self, column: str) -> Column:
-        """Where the row's ``header`` has the column, counted from 0; null if it lacks it."""
-        names = [column, *(alias for alias, name in self.header_aliases.items() if name == column)]
-        found = (F.nullifzero(F.array_position("header", name)) for name in names)
-        return (F.coalesce(*found) - 1).cast("int")
+    def positions_of(self, columns: list[str]) -> Column:
+        """Where the row's ``header`` has each column, counted from 0; -1 if it lacks one."""
+        header = F.col("header")
+        if self.header_aliases:
+            aliases = F.create_map(*map(F.lit, chain(*self.header_aliases.items())))
+            header = F.transform(header, lambda name: F.coalesce(aliases[name], name))
+        positions = F.transform(F.lit(columns), lambda name: F.array_position(header, name) - 1)
+        return positions.cast("array<int>")
 
 
 @dataclass(frozen=True)
@@ -146,11 +150,17 @@ class Deliveries:
         """
         schema = SEASON_TABLES[table]
         delivered = [column for column in schema if column.name != "file_week"]
-        values = {c.name: parse_value(F.col(f"{c.name}_text"), c.dataType) for c in delivered}
+        lines = self.split_lines(
+            table,
+            positions=self.layout.positions_of([column.name for column in delivered]),
+            file_week=F.regexp_substr("file_name", F.lit(r"\d+")).cast("int"),
+        )
+        picked = F.transform("positions", lambda at: self.layout.without_nulls(F.get("fields", at)))
+        texts = {column.name: F.get("texts", place) for place, column in enumerate(delivered)}
         judged = (
-            self._texts(table, [column.name for column in delivered])
-            .withColumns(values)
-            .withColumns(_faulty_columns(delivered))
+            lines.withColumns({"texts": picked, "malformed": F.isnull("fields")})
+            .withColumns({c.name: parse_value(texts[c.name], c.dataType) for c in delivered})
+            .withColumns(_faulty_columns(delivered, texts))
             .withColumns(_verdict())
         )
         return computed_once(judged, *REJECTION_COLUMNS, *schema.names)
@@ -180,26 +190,17 @@ class Deliveries:
         run_concurrently(spark, write, SEASON_TABLES, parallelism=len(SEASON_TABLES))
         return Season.from_parquet(spark, folder, rules)
 
-    def _texts(self, table: str, columns: list[str]) -> DataFrame:
-        """The split lines with a ``<column>_text`` for each column, null if empty or absent."""
-        positions = {f"{name}_at": self.layout.position_of(name) for name in columns}
-        file_week = F.regexp_substr("file_name", F.lit(r"\d+")).cast("int")
-        lines = self.split_lines(table, file_week=file_week, **positions)
-        texts = (
-            self.layout.without_nulls(F.get("fields", f"{name}_at")).alias(f"{name}_text")
-            for name in columns
-        )
-        malformed = F.col("fields").isNull().alias("malformed")
-        return computed_once(lines, *LINE_KEY, "line_text", "file_week", malformed, *texts)
-
 
 def latest_lines(accepted: DataFrame, table: str) -> DataFrame:
     """One row per key: its last line in the last delivery, with the count of ``source_lines``."""
     keys = TABLE_KEYS[table]
     values = [name for name in SEASON_TABLES[table].names if name not in keys]
     latest = F.max_by(F.struct(*values), F.struct("delivery_id", "line_no"))
-    reduced = accepted.groupBy(*keys).agg(latest.alias("latest"), F.count("*").alias("source_lines"))
-    return reduced.select(*keys, "latest.*", "source_lines")
+    return (
+        accepted.groupBy(*keys)
+        .agg(latest.alias("latest"), F.count("*").alias("source_lines"))
+        .select(*keys, "latest.*", "source_lines")
+    )
 
 
 def current_rows(accepted: DataFrame, table: str) -> DataFrame:
@@ -208,14 +209,14 @@ def current_rows(accepted: DataFrame, table: str) -> DataFrame:
     return rows.select(*SEASON_TABLES[table].names)
 
 
-def _faulty_columns(columns: list[StructField]) -> dict[str, Column]:
+def _faulty_columns(columns: list[StructField], texts: dict[str, Column]) -> dict[str, Column]:
     """The first column whose text doesn't fit its type, and the first required one left null."""
     unreadable = [
-        F.when(F.col(f"{c.name}_text").isNotNull() & F.col(c.name).isNull(), c.name)
+        F.when(F.isnull(c.name) & F.isnotnull(texts[c.name]), c.name)
         for c in columns
         if c.dataType != StringType()
     ]
-    missing = [F.when(F.col(c.name).isNull(), c.name) for c in columns if not c.nullable]
+    missing = [F.when(F.isnull(c.name), c.name) for c in columns if not c.nullable]
     return {"unreadable": F.coalesce(*unreadable), "missing": F.coalesce(*missing)}
 
 

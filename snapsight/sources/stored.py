@@ -6,7 +6,7 @@ readers are never disturbed. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from snapsight.sources import files
 from snapsight.sources.literals import small_table
 
 _MARKER = "_COMMITTED"
+_SNAPSHOT = "snapshot"
 
 
 class Batch(NamedTuple):
@@ -85,52 +86,64 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, changed by batches of inserts, updates and deletes.
 
-    A batch stores only the rows it changes, and reading keeps each key's newest version. Every
-    ``SNAPSHOT_INTERVAL``-th batch stores the whole table, so a read never spans more batches than
-    that, and the folders before the newest snapshot may be archived. Null is a key like any other.
+    A batch stores only the rows it changes, and reading keeps each key's newest version. Once a
+    read would span ``MAX_LIVE_BATCHES`` batches, the table is compacted. Null is a key like any
+    other.
     """
 
-    SNAPSHOT_INTERVAL = 32
+    MAX_LIVE_BATCHES = 32
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         self.log = BatchLog(spark, folder)
         self.schema = schema
         self.keys = keys
 
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name was committed."""
-        return name in self.log.names()
+    def merged(self) -> list[str]:
+        """The names of the merged batches, oldest first."""
+        return [name for name in self.log.names() if name != _SNAPSHOT]
 
     def merge(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, unless a batch of this name is there already.
+        """Insert or update ``rows``, one per key, unless a batch of this name is there already.
 
-        ``replacing`` holds the keys that the rows supersede; those that get no new row are deleted.
+        ``replacing`` holds the keys that the rows supersede; those without a new row are deleted.
         """
-        if self.has_batch(name):
+        if name in self.merged():
             return
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if replacing is not None:
             deletions = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        with self.log.commit(name) as batch:
-            changes = changes.withColumn("_batch", F.lit(batch.number))
-            if batch.number and batch.number % self.SNAPSHOT_INTERVAL == 0:
-                changes = self._newest(self._versions().unionByName(changes))
-            changes.write.parquet(batch.folder)
+        self._commit(name, changes)
+        if len(self._live_folders()) >= self.MAX_LIVE_BATCHES:
+            self.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the key columns reach the Parquet scan."""
-        return self._newest(self._versions()).select(*self.schema.names)
+    def compact(self) -> None:
+        """Store the current rows as one snapshot. Earlier batches' data is not read again."""
+        self._commit(_SNAPSHOT, self.read().withColumn("_deleted", F.lit(False)))
 
-    def _versions(self) -> DataFrame:
-        batches = self.log.batches()
-        latest = batches[-1].number if batches else 0
-        snapshot = latest - latest % self.SNAPSHOT_INTERVAL
+    def read(self, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``among`` narrows a DataFrame to some of the keys. It is applied before versions are
+        compared, so that the rest of the table is not shuffled for it.
+        """
+        folders = self._live_folders()
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_batch", "integer")
-        return self.log.read(schema, [b.folder for b in batches if b.number >= snapshot])
+        versions = self.log.read(schema, folders)
+        if among is not None:
+            versions = among(versions)
+        if len(folders) > 1:
+            # Within a batch, a key's new row outranks the deletion of its old one.
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), "_deleted")
+            ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+            versions = ranked.where(F.col("_rank") == 1)
+        return versions.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def _commit(self, name: str, changes: DataFrame) -> None:
+        with self.log.commit(name) as batch:
+            changes.withColumn("_batch", F.lit(batch.number)).write.parquet(batch.folder)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        # Within a batch, a key's new row outranks the deletion of its old one.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), "_deleted")
-        ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where((F.col("_rank") == 1) & ~F.col("_deleted")).drop("_rank")
+    def _live_folders(self) -> list[str]:
+        batches = self.log.batches()
+        start = max((batch.number for batch in batches if batch.name == _SNAPSHOT), default=0)
+        return [batch.folder for batch in batches if batch.number >= start]

@@ -53,7 +53,8 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The accepted lines of one table, typed, each with its delivery, file and line number."""
-        return self._read(StructType(_ADDRESS + SEASON_TABLES[name].fields), f"{name}/accepted=true")
+        schema = StructType(_ADDRESS + SEASON_TABLES[name].fields)
+        return self._read(schema, f"{name}/accepted=true")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all tables, unchanged, with reason and column at fault."""

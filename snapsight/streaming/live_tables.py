@@ -21,7 +21,7 @@ from snapsight.sizing import use_all_cores
 from snapsight.sources import schemas
 from snapsight.sources.season import Season
 from snapsight.sources.stored import AppendTable, KeyedTable
-from snapsight.streaming.scope import TouchedPlays, within_games_of
+from snapsight.streaming.scope import TouchedPlays, with_keys_of
 from snapsight.streaming.source import start_query
 from snapsight.workspace import materialize
 
@@ -40,7 +40,7 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of tracking rows, unless that was done before."""
         name = f"batch-{batch_id}"
-        if not self.table.has_batch(name):
+        if name not in self.table.merged():
             self._revise(name, batch)
 
     def read(self) -> DataFrame:
@@ -66,8 +66,7 @@ class LiveSnaps(LiveTable):
             .withColumnsRenamed({"frame_id": "snap_frame", "frame_time": "snap_time"})
         )
         arrived = materialize(self._earliest(tagged))
-        nearby = self.read().where(within_games_of(arrived))
-        known = nearby.join(arrived, list(DATED_PLAY_KEY), "left_semi")
+        known = self.table.read(among=with_keys_of(arrived, DATED_PLAY_KEY))
         self.table.merge(name, self._earliest(arrived.unionByName(known)))
 
     @staticmethod
@@ -90,7 +89,7 @@ class LiveFeatures(LiveTable):
         self.frames.append(name, batch)
         touched = TouchedPlays(self.frames.read(name))
         rows = self._derive(touched.season(self.season, self.frames.read()))
-        self.table.merge(name, rows, replacing=touched.rows_of(self.read()))
+        self.table.merge(name, rows, replacing=self.table.read(among=touched.rows_of))
 
     def _derive(self, season: Season) -> DataFrame:
         return presnap_features(season)

@@ -1,4 +1,6 @@
-"""Confine the work on a batch of new rows to the plays that it touches."""
+"""Confine the work on a batch of new rows to the plays or keys that it touches."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +8,42 @@ from pyspark.sql import functions as F
 from snapsight.columns import PLAY_KEY
 from snapsight.operators.joins import lookup
 from snapsight.sources.season import Season
-from snapsight.workspace import materialize
+
+# A filter names the games of a batch one by one up to this many, and by their range beyond.
+MAX_LISTED_GAMES = 1_000
 
 
 def within_games_of(rows: DataFrame) -> Column:
-    """A filter for the range of game ids that ``rows`` span, which are read now to find it.
+    """A filter that keeps at least the games of ``rows``, which are read now to find them.
 
-    Game ids rise with the date, so Parquet statistics let a scan skip the files of older games.
+    It reaches the Parquet scan, whose statistics then rule out the files of other games. Game ids
+    rise with the date, so even a range skips the older part of a table.
     """
-    lowest, highest = rows.agg(F.min("game_id"), F.max("game_id")).first()
-    return F.col("game_id").between(lowest, highest)
+    games = rows.select("game_id").distinct()
+    listed = games.take(MAX_LISTED_GAMES + 1)
+    if len(listed) <= MAX_LISTED_GAMES:
+        return F.col("game_id").isin([game.game_id for game in listed])
+    return F.col("game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
+
+
+def with_keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows whose key occurs in the batch. Null matches null."""
+    nearby = within_games_of(batch)
+    wanted = batch.select(*keys).distinct()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        same_key = [table[key].eqNullSafe(wanted[key]) for key in keys]
+        return table.where(nearby).join(wanted, same_key, "left_semi")
+
+    return narrow
 
 
 class TouchedPlays:
     """The plays of which a batch holds at least one row."""
 
     def __init__(self, batch: DataFrame):
-        self._plays = materialize(batch.select(*PLAY_KEY).distinct())
-        self._nearby = within_games_of(self._plays)
+        self._plays = batch.select(*PLAY_KEY).distinct()
+        self._nearby = within_games_of(batch)
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The table's rows that belong to these plays."""

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from snapsight.sources.schemas import TRACKING
 
 
-def tracking_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def tracking_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, or match a glob, read with the declared schema."""
     reader = spark.readStream.schema(TRACKING)
     if files_per_batch is not None:

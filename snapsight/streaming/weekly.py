@@ -1,8 +1,6 @@
 """Keyed tables that take in the weekly tracking files one at a time."""
 
 from abc import ABC, abstractmethod
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from snapsight.operators.examples import labeled_examples
 from snapsight.sources import schemas
 from snapsight.sources.season import Season
 from snapsight.sources.stored import AppendTable, KeyedTable
-from snapsight.streaming.scope import TouchedPlays, within_games_of
+from snapsight.streaming.scope import TouchedPlays, with_keys_of
 
 # What a frame reports, in the order in which two versions of it are compared.
 _READING = ("file_week", "x", "y", "s", "a", "dis", "dir")
@@ -32,7 +30,7 @@ class WeeklyTable(ABC):
 
     def applied_weeks(self) -> list[int]:
         """The files taken in so far, in the order in which they were applied."""
-        return [int(name.removeprefix("week-")) for name in self.table.log.names()]
+        return [int(name.removeprefix("week-")) for name in self.table.merged()]
 
     def apply(self, week: int) -> None:
         """Take in one weekly file, unless that was done before."""
@@ -76,7 +74,7 @@ class WeeklyExamples(WeeklyTable):
         self.table.merge(
             name,
             examples.withColumn("last_file_week", F.lit(week)),
-            replacing=touched.rows_of(self.read()),
+            replacing=self.table.read(among=touched.rows_of),
         )
 
 
@@ -100,11 +98,9 @@ class CorrectedTracking(WeeklyTable):
         arrived = delivered.where(identified).select(
             *FRAME_KEY, *_READING, F.col("file_week").alias("first_file_week")
         )
-        nearby = self.read().where(within_games_of(delivered))
-        keys = arrived.select(*FRAME_KEY).distinct()
-        same_frame = reduce(and_, (nearby[key].eqNullSafe(keys[key]) for key in FRAME_KEY))
+        known = self.table.read(among=with_keys_of(arrived, FRAME_KEY))
         merged = (
-            arrived.unionByName(nearby.join(keys, same_frame, "left_semi"))
+            arrived.unionByName(known)
             .groupBy(*FRAME_KEY)
             .agg(
                 F.max(F.struct(*_READING)).alias("reading"),

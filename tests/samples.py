@@ -38,8 +38,8 @@ def snap(play_id, frame_id, **more):
 
 def play(play_id, formation="SHOTGUN", alignment="2x2", **more):
     """A listed play of game 1."""
-    row = dict(game_id=1, play_id=play_id, offense_formation=formation, receiver_alignment=alignment)
-    return {**row, **more}
+    categories = dict(offense_formation=formation, receiver_alignment=alignment)
+    return {"game_id": 1, "play_id": play_id, **categories, **more}
 
 
 def charted(play_id, player_id, *flags, **more):
@@ -125,7 +125,7 @@ HAND_MADE: Tables = {
 
 
 def messy_tables(seed: int) -> Tables:
-    """Random tables full of nulls, copies, ties and loose ends. One play holds a third of the rows."""
+    """Random tables full of nulls, copies and ties, with a third of the frames in one play."""
     rng = random.Random(seed)
 
     def maybe(value, chance_of_null=0.1):

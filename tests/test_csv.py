@@ -169,8 +169,8 @@ def test_types_are_inferred_from_all_values(spark):
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(
     spark, tmp_path, line_end, like_large_data
 ):
-    long_file = [f"{number},{'é' * (number % 50)}" if number % 97 else "" for number in range(1, 9_000)]
-    lines = csv_file("plays.csv", *long_file, delivery_id=7) + csv_file("games.csv", "only a header")
+    long_file = [f"{no},{'é' * (no % 50)}" if no % 97 else "" for no in range(1, 9_000)]
+    lines = csv_file("plays.csv", *long_file, delivery_id=7) + csv_file("games.csv", "header only")
     lines += csv_file("plays.csv", *long_file[:2_000], delivery_id=12)
     folder = write_files(tmp_path / "with space", lines, line_end)
     write_files(Path(folder), csv_file("plays.csv", "ignored", delivery_id="7 old"))

@@ -103,7 +103,10 @@ def test_nothing_from_the_snap_onward_and_no_row_order_affects_a_feature(spark,
     is_late = F.col("frame_type").isNull()
     wild = {name: F.when(is_late, 1e6).otherwise(F.col(name)) for name in "x y s a dis dir".split()}
     altered = tag_presnap_frames(season).withColumns(wild).repartition(7, "frame_id")
-    assert_same_rows(presnap_features(season.with_tables(tracking=altered)), presnap_features(season))
+    others = {name: season.table(name) for name in ("plays", "player_play", "players")}
+    assert_same_rows(
+        presnap_features(Season.from_tables(tracking=altered, **others)), presnap_features(season)
+    )
 
 
 def test_headings_are_measured_on_the_circle(spark):

@@ -18,7 +18,8 @@ def as_pandas(table):
 
 @pytest.fixture(scope="module")
 def examples(small_dir):
-    return as_pandas(run_sql(f"FROM ({COMPLETE_EXAMPLES}) LEFT JOIN games USING (game_id)", small_dir))
+    with_weeks = f"FROM ({COMPLETE_EXAMPLES}) LEFT JOIN games USING (game_id)"
+    return as_pandas(run_sql(with_weeks, small_dir))
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def test_a_full_season_gives_a_good_model(spark, large_dir):
 
 def test_from_csv_files_to_the_report(spark, large_dir):
     test = rows_by(forests.csv_to_model_report(spark, large_dir), "split")["test"]
-    assert (test.num_trees, test.max_depth, test.max_bins, test.min_child_rows) == (200, 10, 128, 50)
+    settings = (test.num_trees, test.max_depth, test.max_bins, test.min_child_rows)
+    assert settings == (200, 10, 128, 50)
     assert test.roc_auc >= 0.6
 
 

@@ -79,9 +79,11 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     )
 
 
-def test_equal_points_make_one_cluster(spark):
-    same = cluster_points(spark.range(3), ["id"], F.lit([0.1, 7.0]), 6, standardize=True)
-    assert values(same, "cluster_no", "cluster_size", "distance") == [(0, 3, 0.0)] * 3
+@pytest.mark.parametrize(("points", "dimensions"), [(3, 2), (1, 12)])
+def test_equal_points_make_one_cluster(spark, points, dimensions):
+    point = F.lit([0.1] * dimensions)
+    same = cluster_points(spark.range(points), ["id"], point, 6, standardize=True)
+    assert values(same, "cluster_no", "cluster_size", "distance") == [(0, points, 0.0)] * points
 
 
 def test_an_empty_season_has_no_clusters(spark):
@@ -121,7 +123,8 @@ def test_mirror_images_of_a_motion_are_one_kind(spark):
             rows.append(frame(play_id, 2, step, 45, 25))
         tracking += [{**row, "play_direction": "right" if attack > 0 else "left"} for row in rows]
         plays.append(play(play_id))
-        player_play += [charted(play_id, 1, True, False, False, crosses), charted(play_id, 2, False)]
+        player_play.append(charted(play_id, 1, True, False, False, crosses))
+        player_play.append(charted(play_id, 2, False))
     season = season_of(
         spark, tracking=tracking, plays=plays, player_play=player_play, players=roster("WR", "RB")
     )

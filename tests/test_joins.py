@@ -40,14 +40,14 @@ def test_hot_keys_may_come_from_any_table(rows, facts, like_large_data):
     assert_same_rows(joined, rows.join(facts, "key", "left"))
 
 
-def test_salted_join_spreads_copies_and_nulls_over_many_tasks(rows, facts, like_large_data, set_conf):
+def test_salted_join_spreads_copies_and_nulls_over_tasks(rows, facts, like_large_data, set_conf):
     set_conf("spark.sql.shuffle.partitions", "32")
 
     def largest_task(joined):
-        return joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("fact")).toArrow()[1]
+        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
 
-    assert max(largest_task(rows.join(facts, "key", "left")).to_pylist()) >= ROWS / 3
-    assert max(largest_task(salted_join(rows, facts, ["key"])).to_pylist()) < ROWS / 10
+    assert largest_task(rows.join(facts, "key", "left")) >= ROWS / 3
+    assert largest_task(salted_join(rows, facts, ["key"])) < ROWS / 10
 
 
 def test_lookup_broadcasts_facts_that_turn_out_small(spark, rows, set_conf):

@@ -5,7 +5,6 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from snapsight import Season
 from snapsight.columns import CATEGORIES, NUMERIC_FEATURES, PLAY_KEY, TRACK_KEY
@@ -55,7 +54,8 @@ def test_vectors_equal_those_of_the_stock_mllib_stages(spark, small_dir):
 
 def test_null_and_unseen_categories_are_all_zeros(spark):
     rows = spark.sql("SELECT * FROM VALUES (''), ('b'), ('new'), (NULL) AS rows (kind)")
-    assert values(rows.select("kind", Encoding([], {"kind": ["b", ""]}).block("kind").alias("v"))) == [
+    slots = Encoding([], {"kind": ["b", ""]}).block("kind")
+    assert values(rows.withColumn("slots", slots)) == [
         (None, [0, 0]),
         ("", [0, 1]),
         ("b", [1, 0]),
@@ -65,7 +65,7 @@ def test_null_and_unseen_categories_are_all_zeros(spark):
 
 
 def test_a_null_number_is_an_error_unless_it_is_filled(examples):
-    slots = Encoding.learn(examples).array()
+    slots = Encoding.learn(examples).array
     with pytest.raises(PySparkException, match="Feature mean_direction is null"):
         examples.select(slots).collect()
     assert len(examples.fillna(0.0).select(slots).collect()) == 8
@@ -90,13 +90,13 @@ def test_row_split_takes_four_fifths_of_each_class(spark, large_dir):
     split = model_inputs.row_split(spark, large_dir)
     labeled = features.labeled_examples(spark, large_dir)
     assert_same_rows(split.drop("split"), labeled.select(*TRACK_KEY, "label"))
-    sizes = {(label, side): n for label, side, n in split.groupBy("label", "split").count().collect()}
+    sizes = {row[:2]: row[2] for row in split.groupBy("label", "split").count().collect()}
     for label in (0, 1):
         assert_share(sizes[label, "train"], sizes[label, "train"] + sizes[label, "test"], 0.8)
 
 
 def test_play_split_keeps_plays_whole(spark, large_dir):
-    plays = model_inputs.play_split(spark, large_dir).select(*PLAY_KEY, "split").distinct().collect()
+    plays = set(model_inputs.play_split(spark, large_dir).select(*PLAY_KEY, "split").collect())
     assert len({play[:2] for play in plays}) == len(plays)
     assert_share(sum(play.split == "train" for play in plays), len(plays), 0.8)
 

@@ -106,7 +106,7 @@ def test_the_report_follows_from_the_scores(run):
     for split, row in rows_by(run.report(), "split").items():
         part = scores[scores.split == split]
         cells = part.groupby(["prediction", "label"]).size()
-        assert (row.tp, row.fp, row.tn, row.fn) == (cells[1, 1], cells[1, 0], cells[0, 0], cells[0, 1])
+        assert cells.to_dict() == {(1, 1): row.tp, (1, 0): row.fp, (0, 0): row.tn, (0, 1): row.fn}
         assert row.roc_auc == pytest.approx(pairwise_auc(part.probability, part.label))
         assert row.roc_auc > 0.9
 
@@ -203,7 +203,7 @@ def test_importance_equals_the_mean_share_of_the_gini_decrease(spark, run, trees
 def test_contributions_equal_a_walk_of_each_row_down_each_tree(run, trees):
     encoding = run.model.encoding
     expected = defaultdict(float)
-    rows = run.examples.select("play_id", "player_id", encoding.vector()).collect()
+    rows = run.examples.select("play_id", "player_id", encoding.vector).collect()
     for (play_id, player_id, slots), tree in product(rows, trees):
         node = tree[0]
         while node.leftChild >= 0:
@@ -231,7 +231,7 @@ def test_contributions_add_up_to_each_probability(run):
     largest = parts.contribution.abs().groupby([parts[key] for key in TRACK_KEY]).transform("max")
     assert (parts.contribution.abs() == largest)[parts.contribution_rank == 1].all()
 
-    position = parts[parts.feature == "roster_position"].groupby("feature_value").contribution.mean()
+    position = parts.groupby(["feature", "feature_value"]).contribution.mean()["roster_position"]
     assert position["RB"] > 0 > max(position["QB"], position["WR"])
     assert (parts[parts.feature == "shift_numeric"].contribution == 0).all()
 
@@ -256,11 +256,11 @@ def test_cross_validation_covers_every_example_once_per_point(examples):
 
 def test_a_backtest_learns_from_earlier_weeks_only(examples):
     """Week 1 has no positives, and the last week turns the pattern around."""
-    week, label = F.col("week_no"), F.col("label")
+    number, week, label = F.col("id"), F.col("week_no"), F.col("label")
     weeks = examples.withColumns(
         {
             "label": F.when(week == 1, 0.0).when(week == 4, 1 - label).otherwise(label),
-            "week_no": F.when(F.col("id") < 4, 10).when(F.col("id") >= 8, F.lit([0, 1, 2, 3, 7])[week]),
+            "week_no": F.when(number < 4, 10).when(number >= 8, F.lit([0, 1, 2, 3, 7])[week]),
         }
     )
     results = rows_by(experiments.weekly_backtest(weeks, settings=SMALL), "week_no")
@@ -271,11 +271,12 @@ def test_a_backtest_learns_from_earlier_weeks_only(examples):
     }
     assert results[2].test_positives > 0 and results[2][4:] == (None,) * 5
     assert results[3].roc_auc > 0.85 and results[7].roc_auc < 0.15
-    assert sum(results[3][4:8]) == 748 and results[3].tp + results[3].fn == results[3].test_positives
+    assert sum(results[3][4:8]) == 748
+    assert results[3].tp + results[3].fn == results[3].test_positives
 
 
 def test_logistic_coefficients_equal_those_of_newtons_method(examples):
-    table = examples.select(Encoding.learn(examples).array().alias("slots"), "label").toPandas()
+    table = examples.select(Encoding.learn(examples).array.alias("slots"), "label").toPandas()
     slots, labels = np.stack(table.slots), table.label.to_numpy()
     spread = slots.std(axis=0)
     scaled = (slots - slots.mean(axis=0)) / np.where(spread > 0, spread, np.inf)

@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, values
 def test_running_totals_equal_a_window_over_the_whole_group(spark, by, like_large_data):
     number = F.col("id")
     rows = spark.range(5_000).select(
-        F.when(number % 3 == 0, "hot").when(number % 3 == 1, (number % 40).cast("string")).alias("team"),
+        F.when(number % 3 == 0, -1).when(number % 3 == 1, number % 40).alias("team"),
         (number % 2).alias("half"),
         F.hash(number).alias("moment"),
         (number % 7).alias("points"),

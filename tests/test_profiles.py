@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from snapsight.columns import MEASURES
 from snapsight.operators.profiles import feature_bin_edges, weekly_distinct_counts

@@ -32,13 +32,13 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, tmp_path):
     doomed = spark.range(1_000).select(F.col("id").cast("int").alias("key"), value.alias("value"))
     with pytest.raises(PySparkException, match="disk on fire"):
         table.merge("second", doomed)
-    assert values(table.read()) == [(1, 1)] and not table.has_batch("second")
+    assert values(table.read()) == [(1, 1)] and table.merged() == ["first"]
     table.merge("second", pairs(spark, {1: 2}))
     assert values(table.read()) == [(1, 2)]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_INTERVAL", 4)
+    monkeypatch.setattr(KeyedTable, "MAX_LIVE_BATCHES", 5)
     rng = random.Random(8)
     keys = [None, *range(7)]
     expected = {}
@@ -50,10 +50,12 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
         table.merge("batch-0", pairs(spark, {0: -1}))
         expected = {key: value for key, value in expected.items() if key not in replaced} | rows
         assert values(table.read()) == values(pairs(spark, expected))
+    assert table.merged() == [f"batch-{number}" for number in range(10)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
 def test_a_filter_on_the_key_reaches_the_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.merge("only", pairs(spark, {1: 1}))
+    for name in ("first", "second"):
+        table.merge(name, pairs(spark, {1: 1}))
     assert "GreaterThan(key,5)" in physical_plan(table.read().where("key > 5"))

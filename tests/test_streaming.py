@@ -12,6 +12,7 @@ from snapsight.models.forest import ForestSettings, TrainingSet
 from snapsight.operators.examples import complete_examples, labeled_examples, scorable_features
 from snapsight.plans import incremental_sql
 from snapsight.sources import files
+from snapsight.streaming import scope
 from snapsight.streaming.archive import TrackingArchive
 from snapsight.streaming.live_tables import LiveFeatures, LiveScores, LiveSnaps
 from snapsight.streaming.source import tracking_stream
@@ -68,9 +69,9 @@ def stopping_at_commit(committed: bool):
         if committed or not is_result:
             touch(spark, location)
         if is_result:
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError("made-up stop")
 
-    stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test")
+    stopped = pytest.raises((InterruptedError, StreamingQueryException), match="made-up stop")
     with pytest.MonkeyPatch.context() as patch, stopped:
         patch.setattr(files, "touch", touch_and_stop)
         yield
@@ -107,7 +108,7 @@ def test_features_survive_any_order_and_stops(spark, inbox, folder, parts, seaso
     assert_same_rows(features, run_sql(incremental_sql.STREAM_PRESNAP_FEATURES, messy_dir))
 
 
-def test_scores_survive_any_order_and_stops_and_read_no_outcome(spark, inbox, folder, parts, season):
+def test_scores_survive_any_order_and_stops_without_outcomes(spark, inbox, folder, parts, season):
     model = TrainingSet(complete_examples(season)).fit(ForestSettings(5, 4, min_child_rows=5))
     blind = season.with_tables(player_play=season.table("player_play").drop(*OUTCOME_FLAGS))
     scores = feed_with_stops(inbox, parts, lambda: LiveScores(spark, folder, blind, model))
@@ -116,7 +117,8 @@ def test_scores_survive_any_order_and_stops_and_read_no_outcome(spark, inbox, fo
 
 
 def test_a_late_earlier_snap_revises_and_withdraws_rows(spark, inbox, folder):
-    table = LiveFeatures(spark, folder, season_of(spark, plays=[play(1)], players=roster("QB", "WR")))
+    season = season_of(spark, plays=[play(1)], players=roster("QB", "WR"))
+    table = LiveFeatures(spark, folder, season)
     arrivals = [
         ([frame(1, 1, 1, x=10), frame(1, 1, 4, x=40), frame(1, 2, 3, x=30)], []),
         ([snap(1, 5)], [(1, 40), (2, 30)]),
@@ -140,6 +142,14 @@ def test_a_stream_with_an_interval_keeps_running(spark, inbox, folder):
         query.stop()
 
 
+@pytest.mark.parametrize(("most_listed", "kept"), [(3, [2, 5, 7]), (2, [2, 3, 4, 5, 6, 7])])
+def test_games_are_named_one_by_one_or_by_their_range(spark, monkeypatch, most_listed, kept):
+    monkeypatch.setattr(scope, "MAX_LISTED_GAMES", most_listed)
+    games = spark.range(10).toDF("game_id")
+    nearby = scope.within_games_of(games.where("game_id IN (2, 5, 7)"))
+    assert values(games.where(nearby)) == [(game,) for game in kept]
+
+
 def test_weekly_examples_are_right_after_each_file(spark, folder, season):
     for week in (1, 2, 3):
         with stopping_at_commit(committed=week == 2):
