@@ -15,7 +15,7 @@ from snapsight.plans.catalog import JOBS
 from snapsight.sources import files
 from snapsight.sources.deliveries import CAMEL_CASE_HEADERS, CsvLayout, Deliveries
 from snapsight.sources.season import Season
-from snapsight.sources.warehouse import Warehouse
+from snapsight.sources.warehouse import Warehouse, load_afresh
 
 _TUNABLE_SETTINGS = ("num_trees", "max_depth", "max_bins", "min_child_rows")
 
@@ -85,7 +85,7 @@ def _deliveries(arguments: argparse.Namespace) -> Deliveries:
 
 def _season(arguments: argparse.Namespace) -> Season:
     if arguments.format == "csv":
-        return _deliveries(arguments).season()
+        return load_afresh(_deliveries(arguments)).season()
     if arguments.format == "warehouse":
         return Warehouse(_spark(), arguments.source).season()
     return Season.from_parquet(_spark(), arguments.source)

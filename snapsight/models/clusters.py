@@ -102,8 +102,12 @@ def motion_path_clusters(season: Season, clusters: int = 6) -> DataFrame:
     by_size = F.row_number().over(all_kinds.orderBy(F.desc("paths"), "cluster_no"))
     return kinds.select(
         (by_size - 1).alias("cluster_no"),
-        *("paths", "got_ball"),
+        "paths",
+        "got_ball",
         rate.alias("got_ball_rate"),
         F.try_divide(rate, overall_rate).alias("lift"),
-        *("usual_position", "mean_distance", "forward_path", "outward_path"),
+        "usual_position",
+        "mean_distance",
+        "forward_path",
+        "outward_path",
     )

@@ -39,7 +39,13 @@ def ball_relative_positions(season: Season) -> DataFrame:
     players = _line_up(season, season.rules.is_eligible).join(season.plays(), list(PLAY_KEY))
     return players.select(
         *TRACK_KEY,
-        *("roster_position", "final_x", "final_y", "ball_x", "ball_y", "x_relative", "y_relative"),
+        "roster_position",
+        "final_x",
+        "final_y",
+        "ball_x",
+        "ball_y",
+        "x_relative",
+        "y_relative",
     )
 
 

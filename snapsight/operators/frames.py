@@ -76,7 +76,15 @@ def offense_presnap_frames(season: Season) -> DataFrame:
     flags = season.player_plays(*MOTION_FLAGS)
     return lookup(frames, flags, PLAYER_PLAY_KEY, key_source=season.frames()).select(
         *TRACK_KEY,
-        *("frame_id", "club", "x", "y", "s", "a", "dis", "dir", "roster_position"),
+        "frame_id",
+        "club",
+        "x",
+        "y",
+        "s",
+        "a",
+        "dis",
+        "dir",
+        "roster_position",
         *PLAY_CATEGORIES,
         *MOTION_FLAGS,
     )

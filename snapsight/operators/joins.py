@@ -61,14 +61,17 @@ def salted_join(
 
     A row's piece follows from the partition it was read in. That also separates exact copies,
     gives a retried task the same result, and keeps neighbouring rows together for a later partial
-    aggregate. Other keys have one piece, so their facts are not copied.
+    aggregate. Other keys have one piece, so their facts are not copied. Without any hot key this is
+    a plain join, which can use bucketed input and pass its partitioning on.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, key_hash))
+    hot = _hot_keys(rows if key_source is None else key_source, key_hash)
+    if hot is None:
+        return rows.join(facts, list(keys), how)
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, piece: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
         return marked.select(*side.columns, piece.alias("_piece"))
 
     spread = salted(rows, F.spark_partition_id() % pieces)
@@ -81,15 +84,17 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """Hashes of the hot keys, with the number of pieces that each needs.
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """Hashes of the hot keys, with the number of pieces that each needs; None if no key is hot.
 
     The shares add up to at most 1, so the result has fewer than ``partitions /
     HOT_PARTITION_SHARE`` rows whatever the data. Hashing makes null a key like any other.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = materialize(rows.groupBy(key_hash.alias("_key_hash")).count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     piece_rows = max(1.0, HOT_PARTITION_SHARE * total / partitions)
+    if largest <= piece_rows:
+        return None
     pieces = F.ceil(F.col("count") / piece_rows).cast("int")
     return counts.where(pieces > 1).select("_key_hash", pieces.alias("_pieces"))

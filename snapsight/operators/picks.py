@@ -27,5 +27,9 @@ def likely_recipients(scored: DataFrame) -> DataFrame:
     )
     return sizes.join(picks, list(DATED_PLAY_KEY)).select(
         *sizes.columns,
-        *("player_id", "roster_position", "probability", "runner_up_probability", "label"),
+        "player_id",
+        "roster_position",
+        "probability",
+        "runner_up_probability",
+        "label",
     )

@@ -19,6 +19,7 @@ from snapsight.operators.joins import lookup
 from snapsight.operators.metrics import curve_areas
 from snapsight.sources.literals import small_table
 from snapsight.sources.season import Season
+from snapsight.workspace import materialize
 
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
@@ -26,6 +27,9 @@ QUANTILE_ACCURACY = 2000
 # Distinct counts are exact up to 2**14, and beyond that have a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
+# Every input partition makes its own sketches. So many tasks per week share their first merge.
+SKETCH_SHARDS = 256
+
 
 def got_ball_rates(examples: DataFrame) -> DataFrame:
     """The share of positives overall, then by position, formation and alignment.
@@ -109,15 +113,22 @@ def weekly_distinct_counts(tracking: DataFrame) -> DataFrame:
         "approx_players": F.col("player_id"),
         "approx_tracks": F.when(has_player, F.xxhash64(*PLAYER_PLAY_KEY)),
     }
-    weekly = tracking.groupBy("file_week").agg(
-        F.count("*").alias("row_count"),
-        *(F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias(name) for name, key in counted.items()),
+    shard = F.spark_partition_id() % SKETCH_SHARDS
+    shards = (
+        tracking.select("file_week", shard.alias("shard"), *PLAYER_PLAY_KEY)
+        .withColumns(counted)
+        .groupBy("file_week", "shard")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.theta_sketch_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),
+        )
     )
-    total = weekly.agg(
+    merged = [
         sum_or_zero("row_count").alias("row_count"),
         *(F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),
-    )
-    sketches = weekly.unionByName(total, allowMissingColumns=True)
+    ]
+    weekly = materialize(shards.groupBy("file_week").agg(*merged))
+    sketches = weekly.unionByName(weekly.agg(*merged), allowMissingColumns=True)
     return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in counted})
 
 

@@ -36,6 +36,7 @@ from snapsight.operators.usage import usage_baseline_scores
 from snapsight.sizing import use_all_cores
 from snapsight.sources.deliveries import Deliveries
 from snapsight.sources.season import Season
+from snapsight.sources.warehouse import load_afresh
 from snapsight.workspace import new_folder
 
 
@@ -44,10 +45,12 @@ def csv_to_model_report(
 ) -> DataFrame:
     """The whole job: from raw CSV files to a forest, its settings and its quality on both splits.
 
-    ``data_dir`` may hold the files themselves. Of several ``grid`` points, the one with the best
-    ROC area on a holdout from the training rows is fitted on all of them.
+    ``data_dir`` may hold the files themselves. Rejected lines and incomplete examples are set
+    aside, and the class balance of the training rows is logged. Of several ``grid`` points, the one
+    with the best ROC area on a holdout from the training rows is fitted on all of them.
     """
-    return train(labeled_examples(Deliveries.open(spark, data_dir).season()), grid).report()
+    season = load_afresh(Deliveries.open(spark, data_dir)).season()
+    return train(labeled_examples(season), grid).report()
 
 
 def train_and_evaluate(

@@ -6,25 +6,36 @@ from snapsight.functions.kinematics import play_date
 from snapsight.operators.examples import labeled_examples
 from snapsight.sources.csv_inference import infer_column_types
 from snapsight.sources.deliveries import Deliveries, latest_lines
-from snapsight.sources.warehouse import Warehouse
-from snapsight.workspace import new_folder
+from snapsight.sources.warehouse import load_afresh
 
 
 def csv_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every file into five typed tables and a quarantine, and account for each line."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.load(Deliveries.open(spark, data_dir))
-    return warehouse.ledger()
+    return load_afresh(Deliveries.open(spark, data_dir)).ledger()
 
 
 def tracking_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of all weekly tracking files as one typed table, with the play date."""
     accepted = Deliveries.open(spark, data_dir).accepted("tracking")
     return accepted.select(
-        *("delivery_id", "file_week", "line_no"),
-        *("game_id", "play_id", "player_id", "frame_id", "frame_time"),
+        "delivery_id",
+        "file_week",
+        "line_no",
+        "game_id",
+        "play_id",
+        "player_id",
+        "frame_id",
+        "frame_time",
         play_date().alias("play_date"),
-        *("club", "play_direction", "x", "y", "s", "a", "dis", "dir", "event_name"),
+        "club",
+        "play_direction",
+        "x",
+        "y",
+        "s",
+        "a",
+        "dis",
+        "dir",
+        "event_name",
     )
 
 
@@ -50,4 +61,4 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files to one labelled row per eligible player and play."""
-    return labeled_examples(Deliveries.open(spark, data_dir).season())
+    return labeled_examples(load_afresh(Deliveries.open(spark, data_dir)).season())

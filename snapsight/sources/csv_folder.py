@@ -1,14 +1,16 @@
 """Land a folder of CSV files as a table of numbered lines."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapsight.operators.joins import lookup, union_all
+from snapsight.operators.joins import lookup
 from snapsight.sources import files
 from snapsight.sources.schemas import CSV_LINES
 from snapsight.workspace import new_folder
 
-_BLOCK_KEY = ("delivery_id", "file_name", "block_start")
+_BLOCK_KEY = ("file_path", "file_block_start")
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,40 +20,47 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks. The places depend on how the files were cut, so they are
-    written to the shared folder before they are counted and used.
+    written to the shared folder before they are counted and used. The numbered lines are written
+    there too, so that later filters on file name and line number reach the scan.
     """
     landing = new_folder(spark, "csv-lines")
-    placed = _placed_lines(spark, folder)
-    placed.write.parquet(landing)
-    lines = spark.read.schema(placed.schema).parquet(landing)
-
-    up_to_block = Window.partitionBy("delivery_id", "file_name").orderBy("block_start")
-    earlier_lines = F.sum("lines").over(up_to_block) - F.col("lines")
-    shifts = (
-        lines.groupBy(*_BLOCK_KEY)
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-        .select(*_BLOCK_KEY, (earlier_lines - F.col("first_place") + 1).alias("shift"))
+    placed = _through_parquet(_placed_lines(spark, folder), f"{landing}/placed")
+    numbered = lookup(placed, _blocks(placed), _BLOCK_KEY, "inner").withColumn(
+        "line_no", F.col("place") + F.col("shift")
     )
-    numbered = lookup(lines, shifts, _BLOCK_KEY, "inner")
-    return numbered.withColumn("line_no", F.col("place") + F.col("shift")).select(*CSV_LINES.names)
+    return _through_parquet(numbered.select(*CSV_LINES.names), f"{landing}/numbered")
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    folder_number = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+$", 1).try_cast("long")
-    delivery_ids = {"*.csv": F.zeroifnull(folder_number), "[0-9]*/*.csv": folder_number}
-    scans = [
-        spark.read.text(f"{folder}/{pattern}")
-        .where(delivery_id.isNotNull())
+    numbered = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/[0-9]+$", path)]
+    folders = [path for path in (folder, *numbered) if files.exists(spark, f"{path}/*.csv")]
+    if not folders:
+        raise FileNotFoundError(f"No CSV files in {folder} or in its numbered subfolders.")
+    return spark.read.text(folders, pathGlobFilter="*.csv").select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """For each block, its ``delivery_id`` and the ``shift`` that turns places into line numbers."""
+    up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
+    earlier_lines = F.sum("lines").over(up_to_block) - F.col("lines")
+    folder_number = F.regexp_extract("file_path", r"/(\d+)/[^/]+$", 1).try_cast("long")
+    return (
+        lines.groupBy(*_BLOCK_KEY)
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select(
-            delivery_id.alias("delivery_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
+            *_BLOCK_KEY,
+            F.zeroifnull(folder_number).alias("delivery_id"),
+            (earlier_lines - F.col("first_place") + 1).alias("shift"),
         )
-        for pattern, delivery_id in delivery_ids.items()
-        if files.exists(spark, f"{folder}/{pattern}")
-    ]
-    if not scans:
-        raise FileNotFoundError(f"No CSV files in {folder} or in its numbered subfolders.")
-    return union_all(scans)
+    )

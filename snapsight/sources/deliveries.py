@@ -19,13 +19,11 @@ from snapsight.columns import PLAY_KEY, PLAYER_PLAY_KEY
 from snapsight.functions.csv_text import parse_value, split_fields
 from snapsight.operators.joins import lookup, union_all
 from snapsight.operators.projections import computed_once
-from snapsight.rules import Rules
 from snapsight.sizing import use_all_cores
 from snapsight.sources import files
 from snapsight.sources.csv_folder import read_csv_lines
 from snapsight.sources.schemas import SEASON_TABLES
-from snapsight.sources.season import Season, read_table, table_path
-from snapsight.workspace import new_folder, run_concurrently
+from snapsight.sources.season import read_table, table_path
 
 FILE_KEY = ("delivery_id", "file_name")
 LINE_KEY = (*FILE_KEY, "line_no")
@@ -170,25 +168,10 @@ class Deliveries:
         accepted = self.judge(table).where(F.col("reason").isNull())
         return accepted.select(*LINE_KEY, *SEASON_TABLES[table].names)
 
-    def rejected(self) -> DataFrame:
-        """The lines of all tables that cannot be loaded, with reason and column at fault."""
-        verdicts = union_all(self.judge(name).select(*REJECTION_COLUMNS) for name in SEASON_TABLES)
-        return verdicts.where(F.col("reason").isNotNull())
-
-    def season(self, rules: Rules | None = None) -> Season:
-        """The accepted lines of all deliveries as one season.
-
-        Parsing costs far more than reading Parquet, and most jobs read the frames more than once.
-        The five tables are therefore parsed now, side by side, into the shared folder.
-        """
-        spark = self.lines.sparkSession
-        folder = new_folder(spark, "season")
-
-        def write(table: str) -> None:
-            current_rows(self.accepted(table), table).write.parquet(table_path(folder, table))
-
-        run_concurrently(spark, write, SEASON_TABLES, parallelism=len(SEASON_TABLES))
-        return Season.from_parquet(spark, folder, rules)
+    def rejected(self, *tables: str) -> DataFrame:
+        """The lines that cannot be loaded, with reason and column; by default of all tables."""
+        verdicts = (self.judge(name).select(*REJECTION_COLUMNS) for name in tables or SEASON_TABLES)
+        return union_all(verdicts).where(F.col("reason").isNotNull())
 
 
 def latest_lines(accepted: DataFrame, table: str) -> DataFrame:
@@ -203,12 +186,6 @@ def latest_lines(accepted: DataFrame, table: str) -> DataFrame:
     )
 
 
-def current_rows(accepted: DataFrame, table: str) -> DataFrame:
-    """The table that accepted lines amount to. Tracking lines all count, repeats included."""
-    rows = latest_lines(accepted, table) if table in TABLE_KEYS else accepted
-    return rows.select(*SEASON_TABLES[table].names)
-
-
 def _faulty_columns(columns: list[StructField], texts: dict[str, Column]) -> dict[str, Column]:
     """The first column whose text doesn't fit its type, and the first required one left null."""
     unreadable = [

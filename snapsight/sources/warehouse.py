@@ -1,5 +1,6 @@
 """Typed Parquet tables, a quarantine and a ledger, loaded from CSV deliveries."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapsight.rules import Rules
 from snapsight.sources import files
-from snapsight.sources.deliveries import FILE_KEY, LINE_KEY, Deliveries, current_rows
+from snapsight.sources.deliveries import FILE_KEY, LINE_KEY, TABLE_KEYS, Deliveries, latest_lines
 from snapsight.sources.schemas import CSV_LINES, SEASON_TABLES
 from snapsight.sources.season import Season
 from snapsight.sources.stored import BatchLog
-from snapsight.workspace import run_concurrently
+from snapsight.workspace import new_folder, run_concurrently
+
+logger = logging.getLogger(__name__)
 
 _COUNTS = ("data_lines", "loaded_rows", "rejected_lines")
 _ADDRESS = [CSV_LINES[name] for name in LINE_KEY]
@@ -40,6 +43,7 @@ class Warehouse:
         if self.log.batches():
             deliveries = replace(deliveries, skipped_files=self.ledger().select(*FILE_KEY))
             if deliveries.headers(*SEASON_TABLES).isEmpty():
+                logger.info("%s holds all of these files already.", self.log.folder)
                 return
 
         with self.log.commit("load") as batch:
@@ -50,6 +54,7 @@ class Warehouse:
 
             run_concurrently(self.spark, write, SEASON_TABLES, parallelism=len(SEASON_TABLES))
             self._account(deliveries, batch.folder).write.parquet(f"{batch.folder}/ledger")
+        logger.info("Wrote typed tables, rejected lines and a ledger to %s.", batch.folder)
 
     def table(self, name: str) -> DataFrame:
         """The accepted lines of one table, typed, each with its delivery, file and line number."""
@@ -65,8 +70,13 @@ class Warehouse:
         return self._read(_LEDGER, "ledger")
 
     def season(self, rules: Rules | None = None) -> Season:
-        """Everything loaded so far as one season."""
-        return Season(lambda name: current_rows(self.table(name), name), rules)
+        """Everything loaded so far as one season. Tracking lines all count, repeats included."""
+
+        def current_rows(name: str) -> DataFrame:
+            rows = latest_lines(self.table(name), name) if name in TABLE_KEYS else self.table(name)
+            return rows.select(*SEASON_TABLES[name].names)
+
+        return Season(current_rows, rules)
 
     def _account(self, deliveries: Deliveries, folder: str) -> DataFrame:
         """Count what was written for each file, so that the ledger vouches for the stored rows."""
@@ -82,3 +92,15 @@ class Warehouse:
     def _read(self, schema: StructType, pattern: str) -> DataFrame:
         parts = (files.glob(self.spark, f"{load.folder}/{pattern}") for load in self.log.batches())
         return self.log.read(schema, [path for part in parts for path in part])
+
+
+def load_afresh(deliveries: Deliveries) -> Warehouse:
+    """Load deliveries into a new warehouse inside the shared folder.
+
+    Parsing costs far more than reading Parquet, so this pays off for any job that reads the frames
+    twice, and it keeps the rejected lines for inspection.
+    """
+    spark = deliveries.lines.sparkSession
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.load(deliveries)
+    return warehouse

@@ -21,7 +21,7 @@ from snapsight.sources.csv_scan import read_csv, read_csv_shards
 from snapsight.sources.deliveries import CAMEL_CASE_HEADERS, CsvLayout, Deliveries, latest_lines
 from snapsight.sources.literals import small_table
 from snapsight.sources.schemas import CSV_LINES, PLAYERS, SEASON_TABLES
-from snapsight.sources.warehouse import Warehouse
+from snapsight.sources.warehouse import Warehouse, load_afresh
 from tests.helpers import assert_same_rows, rows_by, values
 from tests.samples import HAND_MADE, as_csv_lines, csv_file, damaged, season_of
 
@@ -128,7 +128,7 @@ def test_the_last_accepted_line_of_a_key_wins_whole(spark):
 
 
 def test_tables_survive_any_column_order_quoting_and_spelling(spark):
-    loaded = deliveries_of(spark, as_csv_lines(HAND_MADE, random.Random(1))).season()
+    loaded = load_afresh(deliveries_of(spark, as_csv_lines(HAND_MADE, random.Random(1)))).season()
     for name in SEASON_TABLES:
         assert_same_rows(loaded.table(name), season_of(spark, **HAND_MADE).table(name))
 
@@ -139,7 +139,7 @@ def test_camel_case_headers_give_the_same_examples(spark):
     for line in lines:
         if line["line_no"] == 1:
             line["line_text"] = ",".join(camel_case.get(n, n) for n in line["line_text"].split(","))
-    loaded = deliveries_of(spark, lines, header_aliases=CAMEL_CASE_HEADERS).season()
+    loaded = load_afresh(deliveries_of(spark, lines, header_aliases=CAMEL_CASE_HEADERS)).season()
     assert_same_rows(labeled_examples(loaded), labeled_examples(season_of(spark, **HAND_MADE)))
 
 

@@ -50,6 +50,12 @@ def test_salted_join_spreads_copies_and_nulls_over_tasks(rows, facts, like_large
     assert largest_task(salted_join(rows, facts, ["key"])) < ROWS / 10
 
 
+def test_even_keys_are_not_salted_and_need_no_second_shuffle(spark, facts, like_large_data):
+    even = spark.range(ROWS).select((F.col("id") % 1_000).alias("key"), "id")
+    plan = physical_plan(salted_join(even, facts, ["key"]).groupBy("key", "id").agg(F.sum("fact")))
+    assert "_piece" not in plan and plan.count("Exchange") == 2
+
+
 def test_lookup_broadcasts_facts_that_turn_out_small(spark, rows, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
     few = spark.range(100_000).groupBy((F.col("id") % 5).alias("key")).count()
