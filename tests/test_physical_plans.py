@@ -6,6 +6,7 @@ import pytest
 
 from snapsight.plans import features, ingest, statistics
 from tests.helpers import physical_plan
+from tests.samples import HAND_MADE, frame, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -47,8 +48,9 @@ def test_features_read_no_outcome(spark, tiny_dir):
     assert "had_rush_attempt" not in physical_plan(features.presnap_features(spark, tiny_dir))
 
 
-def test_large_data_broadcasts_nothing_but_its_few_hot_keys(spark, tiny_dir, like_large_data):
-    plan = physical_plan(features.offense_presnap_frames(spark, tiny_dir))
+def test_a_hot_track_is_salted_in_every_join_of_large_data(spark, tmp_path, like_large_data):
+    tables = {**HAND_MADE, "tracking": HAND_MADE["tracking"] + [frame(10, 2, 1)] * 100}
+    plan = physical_plan(features.offense_presnap_frames(spark, write_tables(tmp_path, tables)))
     broadcast_keys = re.findall(r"BroadcastHashJoin \[([a-z_]+)#", plan)
     assert set(broadcast_keys) == {"_key_hash"}
     assert all("_piece" in line for line in plan.splitlines() if "SortMergeJoin" in line)
