@@ -78,7 +78,9 @@ def motion_path_clusters(season: Season, clusters: int = 6) -> DataFrame:
 
     Paths are those of :func:`~snapsight.operators.paths.motion_paths`, compared in yards. Kinds are
     numbered from 0 by falling size. ``lift`` compares a kind's rate with that of all players in
-    motion, and ``mean_distance`` says how closely its paths follow the mean one.
+    motion. ``outward_travel`` is the mean move toward the near sideline, ``crossing_share`` the
+    share of paths that end on the ball's other side, and ``mean_distance`` says how closely the
+    paths follow the mean one.
     """
     outcomes = season.player_plays(*OUTCOME_FLAGS)
     paths = motion_paths(season).join(outcomes, list(PLAYER_PLAY_KEY))
@@ -87,10 +89,13 @@ def motion_path_clusters(season: Season, clusters: int = 6) -> DataFrame:
     def mean_path(name: str) -> Column:
         return F.array(*(F.avg(F.col(name)[step]) for step in range(WAYPOINTS))).alias(name)
 
+    start, end = F.element_at("outward_path", 1), F.element_at("outward_path", -1)
     kinds = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("paths"),
         F.count_if(season.rules.got_ball).alias("got_ball"),
         F.mode("roster_position", deterministic=True).alias("usual_position"),
+        F.avg(end - start).alias("outward_travel"),
+        F.avg((end < 0).cast("double")).alias("crossing_share"),
         F.avg("distance").alias("mean_distance"),
         mean_path("forward_path"),
         mean_path("outward_path"),
@@ -107,6 +112,8 @@ def motion_path_clusters(season: Season, clusters: int = 6) -> DataFrame:
         rate.alias("got_ball_rate"),
         F.try_divide(rate, overall_rate).alias("lift"),
         "usual_position",
+        "outward_travel",
+        "crossing_share",
         "mean_distance",
         "forward_path",
         "outward_path",

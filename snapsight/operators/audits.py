@@ -129,10 +129,9 @@ def play_coverage_audit(season: Season) -> DataFrame:
     listed = season.plays().withColumn("in_plays", F.lit(True))
     charted = season.player_plays().groupBy(*PLAY_KEY).agg(F.count("*").alias("charted_players"))
     games = season.weeks().select("game_id", F.lit(True).alias("in_games"))
+    plays = tracked.join(listed, list(PLAY_KEY), "full").join(charted, list(PLAY_KEY), "full")
     return (
-        tracked.join(listed, list(PLAY_KEY), "full")
-        .join(charted, list(PLAY_KEY), "full")
-        .join(games, "game_id", "left")
+        lookup(plays, games, ["game_id"], key_source=season.table("player_play"))
         .select(*PLAY_KEY, "in_plays", "in_games", "charted_players", *tracked.columns[2:])
         .fillna(0)
         .fillna(False)

@@ -18,6 +18,7 @@ from snapsight.columns import (
 )
 from snapsight.functions.flags import flag_to_double, is_true
 from snapsight.operators.frames import with_play_dates
+from snapsight.operators.joins import lookup
 from snapsight.operators.tracks import eligible_tracks
 from snapsight.sources.season import Season
 from snapsight.workspace import materialize
@@ -83,9 +84,9 @@ def complete_examples_by_week(season: Season) -> DataFrame:
     return set_aside_incomplete(with_week(season, labeled_examples(season)))[0]
 
 
-def with_week(season: Season, rows: DataFrame) -> DataFrame:
-    """Add the ``week_no`` of each row's game; null for an unknown game."""
-    return rows.join(season.weeks(), "game_id", "left")
+def with_week(season: Season, features: DataFrame) -> DataFrame:
+    """Add the ``week_no`` of each feature row's game; null for an unknown game."""
+    return lookup(features, season.weeks(), ["game_id"], key_source=season.table("plays"))
 
 
 def got_ball_outcomes(season: Season) -> DataFrame:

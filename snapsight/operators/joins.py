@@ -59,10 +59,10 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that cuts each hot key of ``rows`` into pieces and copies its facts to each.
 
-    A row's piece follows from the partition it was read in. That also separates exact copies,
-    gives a retried task the same result, and keeps neighbouring rows together for a later partial
-    aggregate. Other keys have one piece, so their facts are not copied. Without any hot key this is
-    a plain join, which can use bucketed input and pass its partitioning on.
+    A row's piece is a hash of its id columns and of the partition it was read in. The partition
+    separates exact copies, and unlike a random number both give a retried task the same result.
+    Other keys have one piece, so their facts are not copied. Without any hot key this is a plain
+    join, which can use bucketed input and pass its partitioning on.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = _hot_keys(rows if key_source is None else key_source, key_hash)
@@ -74,7 +74,8 @@ def salted_join(
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
         return marked.select(*side.columns, piece.alias("_piece"))
 
-    spread = salted(rows, F.spark_partition_id() % pieces)
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *ids), pieces))
     copied = salted(facts, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, "_piece"], how).drop("_piece")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapsight.columns import MOVEMENT_MEASURES, PLAY_KEY, TRACK_KEY
 from snapsight.functions.kinematics import last_sighting, movement_measures
 from snapsight.operators.frames import before_snap, eligible_frames
+from snapsight.operators.joins import lookup
 from snapsight.sources.season import Season
 
 
@@ -34,7 +35,8 @@ def eligible_tracks(season: Season, *play_columns: str) -> DataFrame:
 
 def final_positions(season: Season) -> DataFrame:
     """Where every tracked player was last seen before the snap, on the roster or not."""
-    tracks = _player_tracks(season).join(season.roster(), "player_id", "left")
+    tracks = _player_tracks(season)
+    tracks = lookup(tracks, season.roster(), ["player_id"], key_source=season.frames())
     return tracks.select(*TRACK_KEY, "final_frame", "final_x", "final_y", "roster_position")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapsight.columns import PLAY_KEY
 from snapsight.functions.vectors import apply_threshold, likelier_class
 from snapsight.operators import metrics, usage
-from snapsight.operators.examples import with_week
+from snapsight.operators.joins import lookup
 from snapsight.sources.season import Season
 
 
@@ -45,7 +45,7 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_week_and_formation(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which weeks and formations the baseline holds or fails, at the threshold of 0.3."""
     season = Season.from_parquet(spark, data_dir)
-    scores = with_week(season, usage.usage_baseline_scores(season))
+    scores = lookup(usage.usage_baseline_scores(season), season.weeks(), ["game_id"])
     scores = scores.join(season.plays("offense_formation"), list(PLAY_KEY), "left")
     slices = ("week_no", "offense_formation")
     cells = metrics.confusion_matrix(scores, apply_threshold(F.col("score")), slices)

@@ -133,8 +133,9 @@ class Deliveries:
         is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
         lines = self.lines.where(self.layout.belongs_to(*tables) & is_data)
         facts = self.headers(*tables).withColumns({"width": F.size("header"), **header_facts})
+        spread = use_all_cores(lines) if "tracking" in tables else lines
         return (
-            lookup(use_all_cores(lines), facts.drop("header"), FILE_KEY, "inner", key_source=lines)
+            lookup(spread, facts.drop("header"), FILE_KEY, "inner", key_source=lines)
             .withColumn("fields", split_fields(F.col("line_text")))
             .withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")))
         )

@@ -1,8 +1,8 @@
 """Parquet tables that grow batch by batch and can be resumed after a stop.
 
-Each batch is written to a fresh folder and counts only once its marker file exists. A stopped run
-leaves at most an unmarked folder, which readers ignore. Nothing is overwritten or deleted, so
-readers are never disturbed. A table has one writer at a time.
+Each batch is written to a fresh folder and counts only once ``_commits`` holds a marker of the same
+name. A stopped run leaves at most an unmarked folder, which readers ignore. Nothing is overwritten
+or deleted, so readers are never disturbed. A table has one writer at a time.
 """
 
 import uuid
@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from snapsight.sources import files
 from snapsight.sources.literals import small_table
 
-_MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 
 
@@ -39,10 +38,10 @@ class BatchLog:
     def batches(self) -> list[Batch]:
         """The committed batches, oldest first."""
         found = []
-        for marker in files.glob(self.spark, f"{self.folder}/*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, _, name = folder.rpartition("/")[2].split("-", 2)
-            found.append(Batch(int(number), name, folder))
+        for marker in files.glob(self.spark, f"{self.folder}/_commits/*"):
+            label = marker.rpartition("/")[2]
+            number, _, name = label.split("-", 2)
+            found.append(Batch(int(number), name, f"{self.folder}/{label}"))
         return sorted(found)
 
     def names(self) -> list[str]:
@@ -53,9 +52,9 @@ class BatchLog:
     def commit(self, name: str) -> Iterator[Batch]:
         """Yield a new batch to write into. It is committed if the block ends without an error."""
         number = max((batch.number for batch in self.batches()), default=-1) + 1
-        batch = Batch(number, name, f"{self.folder}/{number:06d}-{uuid.uuid4().hex[:8]}-{name}")
-        yield batch
-        files.touch(self.spark, f"{batch.folder}/{_MARKER}")
+        label = f"{number:06d}-{uuid.uuid4().hex[:8]}-{name}"
+        yield Batch(number, name, f"{self.folder}/{label}")
+        files.touch(self.spark, f"{self.folder}/_commits/{label}")
 
     def read(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         """Read Parquet folders as one table, which is empty if there are none."""
@@ -118,7 +117,7 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Store the current rows as one snapshot. Earlier batches' data is not read again."""
+        """Store the current rows as one snapshot. Earlier batches' folders are not read again."""
         self._commit(_SNAPSHOT, self.read().withColumn("_deleted", F.lit(False)))
 
     def read(self, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

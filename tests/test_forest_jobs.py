@@ -160,4 +160,4 @@ def test_streamed_scores_equal_batch_scores(spark, small_dir, later_scores, exam
     assert streamed[KEY].equals(examples[KEY])
     np.testing.assert_allclose(streamed.probability[examples.week_no > 7], later_scores.probability)
     assert stream().equals(streamed)
-    assert len(list((tmp_path / "model").iterdir())) == 1
+    assert len(list(tmp_path.glob("model/*/forest"))) == 1

@@ -134,5 +134,7 @@ def test_mirror_images_of_a_motion_are_one_kind(spark):
     assert (crossing.cluster_no, crossing.paths, crossing.got_ball_rate) == (0, 12, 1.0)
     assert (drifting.cluster_no, drifting.paths, drifting.got_ball_rate) == (1, 8, 0.0)
     assert crossing.lift == pytest.approx(20 / 12)
+    assert (crossing.outward_travel, crossing.crossing_share) == (-15, 1)
+    assert (drifting.outward_travel, drifting.crossing_share) == (5, 0)
     assert crossing.forward_path == pytest.approx([-2] * 6)
     assert crossing.outward_path == pytest.approx([10, 7, 4, 1, -2, -5])
