@@ -76,5 +76,4 @@ def tracking_merge_corrections(spark: SparkSession, data_dir: str, folder: str =
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A stream refuses a single file unless it is named by a glob, which matches a folder as well.
-    return tracking_stream(spark, table_path(data_dir, "{tracking}"))
+    return tracking_stream(spark, table_path(data_dir, "tracking"))

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if there is one already."""
     file_system, path = _resolve(spark, location)

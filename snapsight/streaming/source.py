@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from snapsight.sources import files
 from snapsight.sources.schemas import TRACKING
 
 
 def tracking_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or match a glob, read with the declared schema."""
+    """The Parquet files that arrive in a folder, or one file, read with the declared schema."""
+    if files.is_file(spark, path):
+        # Spark streams a single file only if a glob names it.
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + "{" + name + "}"
     reader = spark.readStream.schema(TRACKING)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapsight.columns import OUTCOME_FLAGS
 from snapsight.models.forest import ForestSettings, TrainingSet
 from snapsight.operators.examples import complete_examples, labeled_examples, scorable_features
-from snapsight.plans import incremental_sql
+from snapsight.plans import incremental, incremental_sql
 from snapsight.sources import files
 from snapsight.streaming import scope
 from snapsight.streaming.archive import TrackingArchive
@@ -131,6 +131,17 @@ def test_a_late_earlier_snap_revises_and_withdraws_rows(spark, inbox, folder):
         assert values(table.read(), "player_id", "final_x") == expected
 
 
+def test_a_job_resumes_on_a_folder_that_grows_by_weekly_partitions(
+    spark, tmp_path, folder, season, messy_dir
+):
+    for weeks in ([3], [1, 2]):
+        arrived = season.table("tracking").where(F.col("file_week").isin(weeks)).coalesce(1)
+        arrived.write.parquet(f"{tmp_path}/tracking.parquet", "append", partitionBy="file_week")
+        contents = incremental.stream_tracking_append(spark, str(tmp_path), folder)
+    assert_same_rows(contents, run_sql(incremental_sql.STREAM_TRACKING_APPEND, messy_dir))
+    assert_same_rows(TrackingArchive(spark, folder).read(), season.frames())
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, inbox, folder):
     table = LiveSnaps(spark, folder)
     inbox.add([snap(1, 5)])
