@@ -39,8 +39,9 @@ class WeeklyTable(ABC):
 
     def catch_up(self) -> None:
         """Take in all files that are not applied yet, in ascending order."""
-        weeks = self.season.table("tracking").select("file_week").distinct().collect()
-        for (week,) in sorted(weeks):
+        is_applied = F.col("file_week").isin(self.applied_weeks())
+        pending = self.season.table("tracking").where(~is_applied)
+        for (week,) in sorted(pending.select("file_week").distinct().collect()):
             self.apply(week)
 
     def read(self) -> DataFrame:

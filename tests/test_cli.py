@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from snapsight.cli import main
@@ -13,6 +15,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
     out = str(tmp_path / "out")
     main(["run", "snap_frames", tiny_dir, "--out", out])
