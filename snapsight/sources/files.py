@@ -5,28 +5,29 @@ from pyspark.sql import SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the path or pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a file, rather than a folder or nothing, at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Fails if there is one already."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path, False).close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for the location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

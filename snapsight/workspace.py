@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from snapsight.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -37,6 +39,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder inside the shared one, which its maker may remove again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_folder(spark, purpose)
+        self._file_system, self._location = files.resolve(spark, self.path)
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
