@@ -1,0 +1,58 @@
+"""Parquet folders that Spark knows to be bucketed and sorted, so that joins don't shuffle them."""
+
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class BucketedFolder:
+    """A folder of rows of ``schema``, in ``buckets`` buckets by ``key`` and sorted by it.
+
+    Spark takes bucketing only from its catalog. The folder is entered there as an external table
+    for the duration of each call, so it needs no metastore and outlives the session.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    buckets: int
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self) -> DataFrame:
+        """The rows stored so far."""
+        with self._as_table() as table:
+            return self.spark.table(table)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, whose columns are in the schema's order. Each task writes a file per bucket."""
+        with self._as_table() as table:
+            rows.write.insertInto(table)
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        table = f"snapsight_{uuid.uuid4().hex}"
+        options = {**self.options, "path": self.path}
+        settings = ", ".join(f"{_quoted(key)} {_quoted(value)}" for key, value in options.items())
+        self.spark.sql(
+            f"CREATE TABLE {table} ({self.schema}) USING parquet OPTIONS ({settings}) "
+            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """As many buckets as the session has shuffle partitions, as far as Spark allows."""
+    settings = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    return min(int(spark.conf.get(setting)) for setting in settings)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
