@@ -57,6 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def through_parquet(rows: DataFrame, folder: str = "") -> DataFrame:
+    """Write ``rows`` as Parquet, by default into the shared folder, and read them from there.
+
+    Unlike a checkpoint, the result is read by column and Spark knows its size. A checkpoint keeps
+    the estimate of the plan that made it, which in a loop of joins soon has millions of digits.
+    """
+    folder = folder or new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int
 ) -> list[Result]:
