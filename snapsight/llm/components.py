@@ -1,10 +1,14 @@
 """Connected components of a graph that is too large for one machine."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsight.operators.joins import salted_join
-from snapsight.workspace import materialize
+from snapsight.operators.joins import lookup
+from snapsight.workspace import through_parquet
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,15 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest id of a component gets no row, and neither does an id without links.
 
-    Every node takes its smallest neighbour as its parent. In each step it then points at its
-    grandparent instead, and hands its other links to its parent. The number of links never grows,
-    and the steps end when all that is left are stars around the smallest ids.
+    Each batch of links is first reduced to stars. Every node then takes its smallest neighbour as
+    its parent. In each step it points at its grandparent instead, and hands its other links to its
+    parent. The number of links never grows, and the steps end when all that is left are stars
+    around the smallest ids.
     """
-    ends = F.greatest("left", "right").alias("id"), F.least("left", "right").alias("lower")
-    edges = materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    pairs = links.select(F.col("left").cast("long"), F.col("right").cast("long")).dropna()
+    edges = through_parquet(pairs.mapInArrow(_contract, "id long, lower long").distinct())
     unsettled = not edges.isEmpty()
     while unsettled:
-        edges = materialize(_step(edges))
+        edges = through_parquet(_step(edges))
         unsettled = not edges.where("moved").isEmpty()
     return edges.select("id", F.col("lower").alias("component"))
 
@@ -28,16 +33,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 def with_component(rows: DataFrame, components: DataFrame, node: str = "id") -> DataFrame:
     """Set ``component`` to that of each row's ``node``, or to the node itself if it has none."""
     roots = components.select(F.col("id").alias(node), F.col("component").alias("_root"))
-    joined = salted_join(rows, roots, [node])
+    joined = lookup(rows, roots, [node])
     return joined.withColumn("component", F.coalesce("_root", node)).drop("_root")
 
 
+def least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` rows, the first row that the links connect it with."""
+    root = np.arange(size)
+    while len(first):
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[first] != root[second]
+        first, second = root[first[apart]], root[second[apart]]
+    return root
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        lower = ids[least_connected(*ends.reshape(2, -1), len(ids))]
+        yield pa.record_batch({"id": ids, "lower": lower}).filter(lower < ids)
+
+
 def _step(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy(F.col("id").alias("via")).agg(F.min("lower").alias("parent"))
     upward = parents.select(F.col("via").alias("id"), F.col("parent").alias("via"))
     sideways = edges.select(F.col("lower").alias("id"), F.col("id").alias("via"))
     ends = edges.select(F.explode(F.array("id", "lower")).alias("via"))
-    stepped = salted_join(upward.unionByName(sideways), parents, ["via"], key_source=ends)
+    stepped = lookup(upward.unionByName(sideways), parents, ["via"], key_source=ends)
     return (
         stepped.withColumn("lower", F.coalesce("parent", "via"))
         .where(F.col("id") != F.col("lower"))

@@ -16,7 +16,7 @@ from snapsight.llm.arrays import mix
 from snapsight.llm.components import connected_components, with_component
 from snapsight.llm.shingles import HOT_FREQUENCY, shingle_sets
 from snapsight.operators.joins import salted_join
-from snapsight.workspace import materialize
+from snapsight.workspace import through_parquet
 
 
 class JaccardJoin:
@@ -52,8 +52,8 @@ class JaccardJoin:
         self._percent = percent
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         sets = shingle_sets(texts.where(F.col("id").isNotNull()), width, hot_frequency)
-        self._documents = materialize(self._with_prefix(sets))
-        self._originals = materialize(
+        self._documents = through_parquet(self._with_prefix(sets))
+        self._originals = through_parquet(
             self._documents.where(F.col("content").isNotNull())
             .groupBy("content", "size", "tokens", "weights", "prefix")
             .agg(F.min("id").alias("id"))
@@ -85,7 +85,7 @@ class JaccardJoin:
         """
         early = connected_components(self._verify(self._leader_pairs()))
         members = with_component(self._originals.drop("tokens", "weights"), early)
-        members = materialize(members.withColumn("cell", F.xxhash64("group", "component")))
+        members = through_parquet(members.withColumn("cell", F.xxhash64("group", "component")))
 
         links = self._verify(_expand(self._cell_pairs(members), members))
         known = members.select(F.col("id").alias("left"), F.col("component").alias("right"))
@@ -127,7 +127,7 @@ class JaccardJoin:
         A token's leader has the fewest shingles ahead of it: the most typical of its holders.
         """
         groups = self._originals.groupBy("group", "size", "prefix").agg(F.min("id").alias("first"))
-        groups = materialize(groups)
+        groups = through_parquet(groups)
         members = self._originals.select("id", "group")
         inside = salted_join(members, groups.select("group", "first"), ["group"], "inner")
 
@@ -156,7 +156,7 @@ class JaccardJoin:
         )
         postings = salted_join(postings, contested, ["token"], "inner")
         side = F.struct((F.col("component") == F.col("largest")).alias("is_largest"), "component")
-        postings = materialize(postings.select("token", "cell", "size", "rest", side.alias("side")))
+        postings = through_parquet(postings.select("token", "cell", "size", "rest", side.alias("side")))
 
         smaller = postings.where(~F.col("side.is_largest"))
         others = smaller.select("token", F.struct("cell", "size", "rest", "side").alias("other"))
@@ -174,7 +174,7 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of different originals that link, with their ``jaccard``."""
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        pairs = materialize(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
+        pairs = through_parquet(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
         loaded = pairs
         for end in ("left", "right"):
             own = F.struct("size", "tokens", "weights").alias(f"{end}_set")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsight.llm.arrays import lists, offsets, owners, ranks
-from snapsight.llm.components import connected_components, with_component
+from snapsight.llm.components import connected_components, least_connected, with_component
 from snapsight.operators.joins import lookup, salted_join
 from snapsight.workspace import materialize
 
@@ -259,23 +259,11 @@ def _verify(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
 
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = sum(np.bincount(a, copies[b], len(ids)) for a, b in ((first, second), (second, first)))
-    reaches = ids[_least_connected(first, second, len(ids))]
+    reaches = ids[least_connected(first, second, len(ids))]
     report = pa.table({"id": ids, "links": links.astype(np.int64), "reaches": reaches})
     return report.filter(links > 0)
 
 
-def _least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` rows, the first row that the links connect it with."""
-    root = np.arange(size)
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-    return root
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = pa.chunked_array(column).combine_chunks().flatten()
     return values.to_numpy().reshape(len(column), -1)
