@@ -8,6 +8,7 @@ paragraph under a comment section is dropped however much it looks like one of t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -22,11 +23,16 @@ BOILERPLATE, FRAME, CONTENT = STATES = range(3)
 
 # Elements that structure running text. They mostly follow their parent, unlike other containers.
 _PROSE = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_BARE = _PROSE | {"div", "section"}
+_PAGE_FRAMES = ("#root", "html", "body")
 _KINDS = {**dict.fromkeys(_PROSE, 1), **dict.fromkeys(INLINE, 2)}
-# Each of an element's three measures falls into one of these many bands.
+# Each of an element's four measures falls into one of these many bands.
 _BANDS = 6
-_MEASURE_FEATURES = 3 * _BANDS
+_MEASURE_FEATURES = 4 * _BANDS
 _BATCH_BYTES = 1 << 20
+_LEARNING_RATE = 0.6
+# The number of steps over which Adam averages the gradient and its square.
+_ADAM_MEMORY = (5, 10)
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,8 @@ class ContentModel:
     """The logarithms of the potentials.
 
     Attributes:
-        vocabulary: The row of ``weights`` for each tag and word; the first rows are the measures.
+        vocabulary: For each tag and word, the row of ``weights`` for an element so named. The next
+            row is for the elements within it, and the first rows are for the measures.
         weights: Features by states.
         transitions: Kinds of child by states of the parent by states of the child.
     """
@@ -54,7 +61,12 @@ class Trees:
         by_depth = np.argsort(depth, kind="stable")
         self.levels = np.split(by_depth, run_starts(depth[by_depth]))[2:]
 
-        named = [[vocabulary[n] for n in names if n in vocabulary] for names in forest.names]
+        @cache
+        def features(names: tuple[str, ...], context: tuple[str, ...]) -> list[int]:
+            own = [vocabulary[name] for name in names if name in vocabulary]
+            return own + [vocabulary[name] + 1 for name in context if name in vocabulary]
+
+        named = list(map(features, forest.names, _contexts(forest)))
         bands = self._measure_bands(forest) + np.arange(0, _MEASURE_FEATURES, _BANDS)
         name_features = np.fromiter(chain.from_iterable(named), np.int64)
         self.feature = np.concatenate([name_features, bands.ravel()])
@@ -86,7 +98,11 @@ class Trees:
         return single, joint
 
     def _measure_bands(self, forest: Forest) -> np.ndarray:
-        """Per node: its amount of text, the part of it in links, and its part of the page's."""
+        """Per node, the bands of four measures of the text within it.
+
+        They are its amount, its part of the page's text, the part of it in links, and the part in
+        the node's own paragraphs rather than in further containers.
+        """
         runs = list(chain.from_iterable(forest.runs))
         node = np.array([run[0] for run in runs], np.int64)
         length = np.array([len(run[1].strip()) for run in runs], float)
@@ -94,10 +110,15 @@ class Trees:
         own = sum_at(node, np.stack([length, unlinked], axis=1), len(self.parent))
         total, plain = self.subtree_sums(own).T
         is_root = self.parent < 0
-        page_plain = plain[is_root][np.cumsum(is_root) - 1]
-        amount = np.log1p(total) / np.log(4096)
-        shares = (total - plain) / np.maximum(total, 1), plain / np.maximum(page_plain, 1)
-        return np.minimum(np.stack([amount, *shares], axis=1) * _BANDS, _BANDS - 1).astype(np.int64)
+        is_container = ~is_root & (self.kind == 0)
+        nested = np.bincount(self.parent[is_container], plain[is_container], len(plain))
+        measures = (
+            np.log1p(total) / np.log(4096),
+            plain / np.maximum(plain[is_root][np.cumsum(is_root) - 1], 1),
+            (total - plain) / np.maximum(total, 1),
+            (plain - nested) / np.maximum(total, 1),
+        )
+        return np.minimum(np.stack(measures, axis=1) * _BANDS, _BANDS - 1).astype(np.int64)
 
 
 def fit_content_model(
@@ -106,8 +127,8 @@ def fit_content_model(
     html_col: str = "html",
     text_col: str = "text",
     max_pages: int = 1000,
-    steps: int = 80,
-    penalty: float = 0.3,
+    steps: int = 100,
+    penalty: float = 0.1,
 ) -> ContentModel:
     """Fit the potentials to pages with known main text, by maximum conditional likelihood.
 
@@ -119,34 +140,12 @@ def fit_content_model(
         html_col: The page column.
         text_col: The main text column. Its white space doesn't matter.
         max_pages: The most pages to fit on, chosen by their hashes. They are collected.
-        steps: Steps of gradient ascent, with AdaGrad step sizes.
+        steps: Steps of gradient ascent by the Adam method.
         penalty: The strength of the L2 regularisation.
     """
     pairs = labelled.select(F.col(html_col).alias("html"), F.col(text_col).alias("text")).dropna()
     sample = pairs.distinct().orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
-    forest = parse_pages(row.html for row in sample)
-    names = sorted(set(chain.from_iterable(forest.names)))
-    vocabulary = {name: row for row, name in enumerate(names, _MEASURE_FEATURES)}
-    trees = Trees(forest, vocabulary)
-
-    truth = np.eye(len(STATES))[_true_states(forest, trees, [row.text for row in sample])]
-    true_pairs = truth[trees.parent][:, :, None] * truth[:, None, :]
-    true_pairs[trees.parent < 0] = 0
-    weights = np.zeros((_MEASURE_FEATURES + len(names), len(STATES)))
-    transitions = np.zeros((max(_KINDS.values()) + 1, len(STATES), len(STATES)))
-    travelled = [np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)]
-    for _ in range(steps):
-        single, joint = trees.marginals(weights, transitions)
-        missed_pairs = (true_pairs - joint).reshape(-1, len(STATES) ** 2)
-        gradients = (
-            sum_at(trees.feature, (truth - single)[trees.feature_node], len(weights)),
-            sum_at(trees.kind, missed_pairs, len(transitions)).reshape(transitions.shape),
-        )
-        for values, gradient, squares in zip((weights, transitions), gradients, travelled):
-            slope = gradient - penalty * values
-            squares += slope**2
-            values += slope / np.sqrt(squares)
-    return ContentModel(vocabulary, weights, transitions)
+    return _fit([row.html for row in sample], [row.text for row in sample], steps, penalty)
 
 
 def with_main_text(pages: DataFrame, model: ContentModel, *, html_col: str = "html") -> DataFrame:
@@ -178,18 +177,56 @@ def main_texts(pages: list[str | None], model: ContentModel) -> Iterator[str]:
         yield " ".join("".join(kept).split())
 
 
+def _fit(pages: list[str], texts: list[str], steps: int, penalty: float) -> ContentModel:
+    """Follow the gradient: the features' counts in the labels less those that the model expects."""
+    forest = parse_pages(pages)
+    names = sorted(set(chain.from_iterable(forest.names)))
+    vocabulary = {name: _MEASURE_FEATURES + 2 * place for place, name in enumerate(names)}
+    trees = Trees(forest, vocabulary)
+
+    truth = np.eye(len(STATES))[_true_states(forest, trees, texts)]
+    true_pairs = truth[trees.parent][:, :, None] * truth[:, None, :]
+    true_pairs[trees.parent < 0] = 0
+    weights = np.zeros((_MEASURE_FEATURES + 2 * len(names), len(STATES)))
+    transitions = np.zeros((max(_KINDS.values()) + 1, len(STATES), len(STATES)))
+    moments = [np.zeros((2, *values.shape)) for values in (weights, transitions)]
+    for step in range(1, steps + 1):
+        single, joint = trees.marginals(weights, transitions)
+        missed_pairs = (true_pairs - joint).reshape(-1, len(STATES) ** 2)
+        gradients = (
+            sum_at(trees.feature, (truth - single)[trees.feature_node], len(weights)),
+            sum_at(trees.kind, missed_pairs, len(transitions)).reshape(transitions.shape),
+        )
+        for values, gradient, (mean, square) in zip((weights, transitions), gradients, moments):
+            slope = gradient - penalty * values
+            mean += (slope - mean) / min(step, _ADAM_MEMORY[0])
+            square += (slope**2 - square) / min(step, _ADAM_MEMORY[1])
+            values += _LEARNING_RATE * (1 - step / (steps + 1)) * mean / np.sqrt(square + 1e-12)
+    return ContentModel(vocabulary, weights, transitions)
+
+
+def _contexts(forest: Forest) -> list[tuple[str, ...]]:
+    """Per node, the names of its nearest ancestor that is more than a bare box or running text."""
+    contexts = []
+    for parent in forest.parent:
+        names = forest.names[parent] if parent >= 0 else ()
+        contexts.append(contexts[parent] if len(names) == 1 and names[0] in _BARE else names)
+    return contexts
+
+
 def _true_states(forest: Forest, trees: Trees, texts: list[str]) -> np.ndarray:
     """Label the nodes by their pages' main texts.
 
-    A node without any of that text is boilerplate, and one with a child that holds all of it is a
-    frame.
+    A node below the body without any of that text is boilerplate, and one with a child that holds
+    all of it is a frame.
     """
     matched = np.zeros(len(trees.parent))
     for runs, text in zip(forest.runs, texts):
         for node, length in _matching_runs(runs, text):
             matched[node] += length
     held = trees.subtree_sums(matched)
-    states = np.where(held > 0, CONTENT, BOILERPLATE)
+    without_text = [FRAME if names[0] in _PAGE_FRAMES else BOILERPLATE for names in forest.names]
+    states = np.where(held > 0, CONTENT, np.array(without_text, np.int64))
     is_container = (trees.parent >= 0) & (trees.kind == 0)
     states[trees.parent[is_container & (held > 0) & (held == held[trees.parent])]] = FRAME
     return states

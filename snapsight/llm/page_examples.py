@@ -22,7 +22,7 @@ NOTICE_NAMES = """ad ads advert advertisement alert banner byline complementary
 COMMENT_NAMES = "comment comment-list comments discussion replies responses".split()
 
 
-def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """Made-up pages in many layouts: ``html`` and its main ``text``."""
     writer = _PageWriter(random.Random(seed))
     return small_table(spark, (writer.page() for _ in range(count)), "html string, text string")
@@ -35,20 +35,25 @@ class _PageWriter:
 
     def page(self) -> dict[str, str]:
         self._main_text = []
-        body = self._article() if self._chance.random() < 0.93 else ""
+        body = self._article() if self._chance.random() < 0.96 else ""
+        for _ in range(self._chance.choice((0, 0, 0, 1, 4))):
+            body = self._element("div", body) if body else ""
         for _ in range(self._chance.choice((0, 0, 1, 2))):
             frame = self._chance.choice(("main", "div", "section", *FRAME_NAMES))
             body = self._element(frame, self._clutter(1) + body + self._clutter(1))
         body = self._clutter(3) + body + self._clutter(3)
         page = f"<html><head><title>{self._words(6)}</title></head><body>{body}</body></html>"
-        return {"html": page, "text": " ".join(self._main_text)}
+        is_fragment = self._chance.random() < 0.25
+        return {"html": body if is_fragment else page, "text": " ".join(self._main_text)}
 
     def _article(self) -> str:
-        name = self._chance.choice((*["article"] * 6, "main", "div", "div", *ARTICLE_NAMES))
+        name = self._chance.choice((*["article"] * 6, *["div"] * 4, "main", *ARTICLE_NAMES))
         # Without a telling name, only its length sets an article apart.
-        longest = 150 if name == "div" else self._chance.choice((3, 15, 60, 150))
-        blocks = [f"<h1>{self._content(10)}</h1>"] if self._chance.random() < 0.8 else []
-        for _ in range(self._chance.randint(3 if name == "div" else 1, 6)):
+        longest = self._chance.choice((30, 60, 150) if name == "div" else (1, 3, 15, 60, 150))
+        blocks = []
+        if self._chance.random() < 0.7:
+            blocks.append(f"<h1>{self._content(min(longest, 10))}</h1>")
+        for _ in range(self._chance.randint(2 if name == "div" else 1, 6)):
             blocks.append(self._article_block(longest))
             if self._chance.random() < 0.15:
                 blocks.append(self._boilerplate(named=True))

@@ -1,3 +1,5 @@
+import html
+import re
 from itertools import product
 
 import numpy as np
@@ -35,8 +37,8 @@ def model(spark):
 
 def test_marginals_match_enumeration():
     forest = parse_pages(["<div><p>a<span class=x>b</span><ul><li>c</ul></div><nav>d</nav>"])
-    trees, chance = Trees(forest, {"p": 18, "nav": 19}), np.random.default_rng(0)
-    weights, transitions = chance.normal(size=(20, 3)), chance.normal(size=(3, 3, 3))
+    trees, chance = Trees(forest, {"p": 24, "nav": 26}), np.random.default_rng(0)
+    weights, transitions = chance.normal(size=(28, 3)), chance.normal(size=(3, 3, 3))
 
     nodes = np.arange(len(trees.parent))
     single, joint = np.zeros((len(nodes), 3)), np.zeros((len(nodes), 3, 3))
@@ -88,10 +90,9 @@ def test_a_model_of_no_pages_finds_nothing(spark):
 
 
 def test_job_returns_the_article_of_every_page(spark, large_dir):
-    article = F.regexp_extract("html", "(?s)<article>(.*)</article>", 1)
-    text = F.regexp_replace(F.regexp_replace(article, "</?b>", ""), r"(<[^>]*>|\s)+", " ")
-    for reference, sign in (("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(reference), F.lit(sign))
-    pages = jobs.read_table(spark, large_dir, "pages")
-    expected = pages.select("page_id", "url", F.trim(text), F.length(F.trim(text)))
-    assert values(jobs.page_texts(spark, large_dir)) == values(expected)
+    expected = []
+    for page_id, url, page in values(jobs.read_table(spark, large_dir, "pages")):
+        article = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1])
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        expected.append((page_id, url, text, len(text)))
+    assert values(jobs.page_texts(spark, large_dir)) == expected
