@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 UNWANTED_WORDS = """
     casino poker bets betting slots jackpot roulette lottery bonus winner
     pills viagra pharma cheap steroids porn xxx escort adult webcam
-    loans payday prize giveaway replica warez torrent crack keygen
+    spam scam phishing malware loans payday prize giveaway replica warez torrent crack keygen
     ads adserver track tracker clicks banner popup affiliate
 """.split()
 # Words in the addresses of ordinary sites.
@@ -26,26 +26,33 @@ _SECTIONS = ("", "/en", "/de", "/fr", "/es", "/page")
 _ENDINGS = ("", "/", ".html", ".php")
 
 
-def starter_urls(spark: SparkSession, pairs: int = 1000) -> DataFrame:
-    """Made-up URLs with a ``blocked`` label, in pairs that differ only in the telling words."""
+def starter_urls(spark: SparkSession, triples: int = 1500) -> DataFrame:
+    """Made-up URLs with a ``blocked`` label, in triples that differ only in one telling word.
+
+    It is unwanted, ordinary or meaningless. The last teaches that an unknown name is allowed.
+    """
+    is_blocked = F.col("kind") == "unwanted"
 
     def pick(options: tuple[str, ...] | list[str], purpose: str):
         choices = F.split(F.lit(" ".join(options)), " ")
         return F.get(choices, F.pmod(F.hash("id", F.lit(purpose)), F.lit(len(options))))
 
-    def telling(purpose: str):
-        unwanted, ordinary = pick(UNWANTED_WORDS, purpose), pick(ORDINARY_WORDS, purpose)
-        return F.when(F.col("blocked"), unwanted).otherwise(ordinary)
-
-    form, neutral = F.col("id") % 4, pick(ORDINARY_WORDS, "neutral")
+    noise = F.lower(F.conv(F.pmod(F.hash("id", F.lit("noise")), F.lit(1 << 31)), 10, 36))
+    telling = (
+        F.when(is_blocked, pick(UNWANTED_WORDS, "telling"))
+        .when(F.col("kind") == "ordinary", pick(ORDINARY_WORDS, "telling"))
+        .otherwise(noise)
+    )
+    form, neutral = F.col("id") % 5, pick(ORDINARY_WORDS, "neutral")
     name = (
-        F.when(form == 0, telling("first"))
-        .when(form == 1, F.concat_ws("-", telling("first"), telling("second")))
-        .when(form == 2, F.concat(neutral, telling("first")))
+        F.when(form == 0, telling)
+        .when(form == 1, F.concat_ws("-", telling, neutral))
+        .when(form == 2, F.concat_ws("-", neutral, telling))
+        .when(form == 3, F.concat(telling, neutral))
         .otherwise(neutral)
     )
     number = F.pmod(F.hash("id"), F.lit(10_000)).cast("string")
-    page = F.when(form == 3, F.concat_ws("-", telling("first"), telling("second")))
+    page = F.when(form == 4, F.concat_ws("-", telling, neutral))
     url = F.format_string(
         "https://%s%s.%s%s/%s%s",
         pick(_SUBDOMAINS, "subdomain"),
@@ -55,6 +62,6 @@ def starter_urls(spark: SparkSession, pairs: int = 1000) -> DataFrame:
         page.otherwise(number),
         pick(_ENDINGS, "ending"),
     )
-    both = F.explode(F.array(F.lit(True), F.lit(False)))
-    rows = spark.range(pairs, numPartitions=1).withColumn("blocked", both)
-    return rows.select(url.alias("url"), "blocked")
+    kinds = F.explode(F.lit(["unwanted", "ordinary", "meaningless"]))
+    rows = spark.range(triples, numPartitions=1).withColumn("kind", kinds)
+    return rows.select(url.alias("url"), is_blocked.alias("blocked"))

@@ -17,7 +17,9 @@ from snapsight.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
 
-_LEARNING_RATE = 2.0
+_MOMENTUM = 0.7
+# AdaGrad starts from this sum of squares, so that faint gradients make only small steps.
+_INITIAL_SQUARES = 3e-6
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -46,9 +48,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """One weight per slot of hashed n-grams."""
+    """One weight per slot of hashed n-grams, and the log-odds of a URL without any."""
 
     weights: tuple[float, ...]
+    intercept: float = 0.0
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely the URL is one to block."""
@@ -58,7 +61,7 @@ class UrlModel:
         # One string literal that the optimiser folds is much cheaper than a literal per weight.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
         total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + F.get(weights, slot))
-        return 1 / (1 + F.exp(-total * _gram_value(slots)))
+        return 1 / (1 + F.exp(-self.intercept - total * _gram_value(slots)))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -77,14 +80,14 @@ def fit_url_model(
     *,
     url_col: str = "url",
     label_col: str = "blocked",
-    slots: int = 1 << 14,
-    steps: int = 20,
-    penalty: float = 1e-4,
+    slots: int = 1 << 16,
+    steps: int = 12,
+    penalty: float = 1e-5,
 ) -> UrlModel:
-    """Fit the weights to all labelled URLs by gradient descent with AdaGrad step sizes.
+    """Fit the weights to all labelled URLs by gradient descent, with AdaGrad steps and momentum.
 
-    Rows with a null label are ignored, and repeated rows count as often as they occur. Without
-    any labelled row all weights are zero.
+    The intercept is the log-odds of the labels. Rows with a null label are ignored, and repeated
+    rows count as often as they occur. Without any labelled row all weights are zero.
 
     Args:
         labelled: URLs with a label: true or 1 for those to block.
@@ -99,20 +102,21 @@ def fit_url_model(
         F.col(label_col).cast("double").alias("label"),
     )
     examples = materialize(examples)
-    count = examples.count()
+    count, blocked = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    intercept = math.log((blocked + 1) / (count - blocked + 1))
     examples = examples.coalesce(count // _EXAMPLES_PER_TASK + 1)
 
-    weights, travelled = [0.0] * slots, [1e-8] * slots
+    weights, speeds, squares = [0] * slots, [0] * slots, [_INITIAL_SQUARES] * slots
     for _ in range(steps):
-        error = UrlModel(tuple(weights))._probability(F.col("slots")) - F.col("label")
+        error = UrlModel(tuple(weights), intercept)._probability(F.col("slots")) - F.col("label")
         pulls = examples.select("slots", (error * _gram_value(F.col("slots"))).alias("pull"))
-        gradient = pulls.select(F.explode("slots").alias("slot"), "pull").groupBy("slot").sum("pull")
-        for slot, pull in gradient.collect():
+        per_slot = pulls.select(F.explode("slots").alias("slot"), "pull").groupBy("slot")
+        for slot, pull in per_slot.sum("pull").collect():
             slope = pull / count + penalty * weights[slot]
-            travelled[slot] += slope**2
-            step = _LEARNING_RATE * slope / math.sqrt(travelled[slot])
-            weights[slot] = round(weights[slot] - step, 4)
-    return UrlModel(tuple(weights))
+            squares[slot] += slope**2
+            speeds[slot] = _MOMENTUM * speeds[slot] + slope / math.sqrt(squares[slot])
+            weights[slot] = round(weights[slot] - speeds[slot], 3)
+    return UrlModel(tuple(weights), intercept)
 
 
 def judge_urls(
@@ -127,8 +131,9 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Where none fits,
     ``rule`` is null and the URL is blocked if its probability exceeds ``threshold``. A null, empty
-    or malformed URL has an empty host and path, and so a probability of 0.5. Every row is judged,
-    repeated ones too, and an empty table stays empty. Columns named like the new ones are replaced.
+    or malformed URL has an empty host and path, so the intercept alone decides. Every row is
+    judged, repeated ones too, and an empty table stays empty. Columns named like the new ones are
+    replaced.
     """
     host, path = F.col("host"), F.col("path")
     parsed = pages.withColumns(dict(zip(("host", "path"), host_and_path(F.col(url_col)))))
