@@ -14,7 +14,7 @@ from snapsight.columns import (
     TRACK_KEY,
 )
 from snapsight.operators.examples import is_complete
-from snapsight.operators.frames import precedes_snap, with_snap
+from snapsight.operators.frames import Facts, precedes_snap, with_snap
 from snapsight.operators.joins import lookup, union_all
 from snapsight.operators.tracks import eligible_tracks
 from snapsight.sources.season import Season
@@ -64,41 +64,26 @@ def repeated_key_audit(season: Season) -> DataFrame:
 
 
 def dropped_frame_audit(season: Season) -> DataFrame:
-    """Count each weekly file's rows by the first reason that keeps them from the features.
-
-    Only the snap is looked up frame by frame. The play list and the roster are consulted after the
-    frames of each track have been counted.
-    """
+    """Count each weekly file's rows by the first reason that keeps them from the features."""
     rules = season.rules
-    tallies = (
-        with_snap(season, season.frames())
-        .groupBy(
-            "file_week",
-            *PLAYER_PLAY_KEY,
-            F.col("play_date").isNotNull().alias("is_dated"),
-            rules.is_ball.alias("is_ball"),
-            precedes_snap().alias("precedes_snap"),
-        )
-        .count()
-    )
-    listed = season.plays().withColumn("is_listed", F.lit(True))
-    roster = season.roster().withColumn("is_on_roster", F.lit(True))
-    tallies = tallies.join(listed, list(PLAY_KEY), "left")
-    tallies = lookup(tallies, roster, ["player_id"], key_source=season.frames())
+    listed = Facts(season.plays().withColumn("is_listed", F.lit(True)), PLAY_KEY, "left")
+    roster = Facts(season.roster().withColumn("is_on_roster", F.lit(True)), ["player_id"], "left")
     outcome = (
-        F.when(~F.col("is_dated"), "no_time")
+        F.when(F.isnull("play_date"), "no_time")
         .when(F.isnull("is_listed"), "unknown_play")
-        .when(F.col("is_ball"), "ball")
-        .when(F.isnull("is_ball"), "no_club")
+        .when(rules.is_ball, "ball")
+        .when(F.isnull("club"), "no_club")
         .when(F.isnull("player_id"), "no_player_id")
         .when(F.isnull("is_on_roster"), "not_on_roster")
         .when(F.isnull("roster_position") | ~rules.is_eligible, "other_position")
-        .when(F.isnull("precedes_snap"), "no_snap")
-        .when(~F.col("precedes_snap"), "from_snap_on")
+        .when(precedes_snap().isNull(), "no_snap")
+        .when(~precedes_snap(), "from_snap_on")
         .otherwise("used")
     )
-    return tallies.groupBy("file_week", outcome.alias("outcome")).agg(
-        F.sum("count").alias("row_count")
+    return (
+        with_snap(season, season.frames(), listed, roster)
+        .groupBy("file_week", outcome.alias("outcome"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 

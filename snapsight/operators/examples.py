@@ -13,13 +13,14 @@ from snapsight.columns import (
     MOTION_FLAGS,
     OUTCOME_FLAGS,
     PLAY_CATEGORIES,
+    PLAY_KEY,
     PLAYER_PLAY_KEY,
     TRACK_KEY,
 )
 from snapsight.functions.flags import flag_to_double, is_true
-from snapsight.operators.frames import with_play_dates
+from snapsight.operators.frames import eligible_presnap_frames, with_play_dates
 from snapsight.operators.joins import lookup
-from snapsight.operators.tracks import eligible_tracks
+from snapsight.operators.tracks import summarize_tracks
 from snapsight.sources.season import Season
 from snapsight.workspace import materialize
 
@@ -34,9 +35,15 @@ def presnap_features(season: Season, *charted: str) -> DataFrame:
     Frames are reduced before any play or player facts are joined. No outcome is read unless
     ``charted`` asks for it; it names further ``player_play`` columns to bring along.
     """
-    tracks = eligible_tracks(season, *PLAY_CATEGORIES)
+    tracks = summarize_tracks(eligible_presnap_frames(season), "roster_position")
+    return features_of(season, tracks, *charted)
+
+
+def features_of(season: Season, tracks: DataFrame, *charted: str) -> DataFrame:
+    """The feature rows of those summaries of eligible tracks that belong to listed plays."""
+    listed = tracks.join(season.plays(*PLAY_CATEGORIES), list(PLAY_KEY))
     flags = season.player_plays(*MOTION_FLAGS, *charted)
-    return tracks.join(flags, list(PLAYER_PLAY_KEY), "left").select(*FEATURE_COLUMNS, *charted)
+    return listed.join(flags, list(PLAYER_PLAY_KEY), "left").select(*FEATURE_COLUMNS, *charted)
 
 
 def with_numeric_flags(features: DataFrame) -> DataFrame:
@@ -51,7 +58,11 @@ def with_numeric_flags(features: DataFrame) -> DataFrame:
 
 def labeled_examples(season: Season) -> DataFrame:
     """The feature table with outcomes and a 0/1 ``label``. An unknown outcome is a negative."""
-    features = presnap_features(season, *OUTCOME_FLAGS)
+    return with_label(season, presnap_features(season, *OUTCOME_FLAGS))
+
+
+def with_label(season: Season, features: DataFrame) -> DataFrame:
+    """Add ``got_ball``, the numeric flags and the ``label`` to feature rows with their outcomes."""
     judged = features.withColumn("got_ball", is_true(season.rules.got_ball))
     return with_numeric_flags(judged).withColumn("label", flag_to_double("got_ball"))
 

@@ -13,8 +13,7 @@ from snapsight.columns import (
 )
 from snapsight.functions.arithmetic import mean_where, value_range
 from snapsight.functions.kinematics import first_sighting, last_sighting, toward_attack
-from snapsight.operators.frames import before_snap
-from snapsight.operators.joins import lookup
+from snapsight.operators.frames import Facts, before_snap
 from snapsight.operators.ordered import exact_median
 from snapsight.operators.tracks import eligible_tracks
 from snapsight.sources.season import Season
@@ -51,10 +50,8 @@ def ball_relative_positions(season: Season) -> DataFrame:
 
 def play_directions(season: Season) -> DataFrame:
     """The ``play_direction`` that most of a play's frames state; ``right`` on a tie."""
-    direction = F.col("play_direction")
-    stated = season.table("tracking").where(direction.isin("left", "right"))
-    mostly_left = 2 * F.count_if(direction == "left") > F.count("*")
-    majority = F.when(mostly_left, "left").otherwise("right")
+    stated = season.tracks.where(F.col("left_rows") + F.col("right_rows") > 0)
+    majority = F.when(F.sum("left_rows") > F.sum("right_rows"), "left").otherwise("right")
     return stated.groupBy(*PLAY_KEY).agg(majority.alias("play_direction"))
 
 
@@ -144,14 +141,12 @@ def _line_up(season: Season, wanted: Column) -> DataFrame:
     over the frames.
     """
     rules = season.rules
-    frames = (
-        season.frames()
-        .where(rules.is_ball | rules.is_player)
-        .withColumn("player_id", F.when(~rules.is_ball, F.col("player_id")))
-    )
-    frames = lookup(frames, season.roster().where(wanted), ["player_id"])
+    positions = Facts(season.roster().where(wanted), ["player_id"], "left")
+    frames = before_snap(season, season.frames().where(rules.is_ball | rules.is_player), positions)
+    of_players = {n: F.when(~rules.is_ball, F.col(n)) for n in ("player_id", "roster_position")}
     tracks = materialize(
-        before_snap(season, frames.where(rules.is_ball | wanted))
+        frames.where(rules.is_ball | wanted)
+        .withColumns(of_players)
         .groupBy(*TRACK_KEY, "roster_position")
         .agg(
             first_sighting(rules.is_ball).alias("ball"),

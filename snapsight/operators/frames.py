@@ -1,10 +1,13 @@
 """Frame-level work: find each play's snap, and select the frames that came before it.
 
 A single play can hold a large share of all frames, for instance when a warm-up was recorded under
-it. Nothing here therefore uses a window over a play. Snaps are aggregated first and brought back
-to the frames with a skew-safe lookup.
+it. Nothing here therefore uses a window over a play. Snaps are aggregated first, and brought
+back to the frames together with all other facts by :func:`with_facts`.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,58 @@ from snapsight.columns import (
     TRACK_KEY,
 )
 from snapsight.operators.joins import lookup
+from snapsight.sizing import broadcast_limit, estimated_bytes
 from snapsight.sources.season import Season
 
 BEFORE_SNAP = "before_snap"
 
 
+class Facts(NamedTuple):
+    """A table to join frames with, ``inner`` or ``left``, on some of the columns of a track."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    how: str = "inner"
+
+
+def with_facts(season: Season, frames: DataFrame, *facts: Facts) -> DataFrame:
+    """Join some of the season's frames with all the facts.
+
+    In a large season, joins on player, play and date would each shuffle the frames and count their
+    hot keys. Instead the facts that cannot be broadcast meet on the table of tracks, which also
+    knows the hot tracks, and the frames are shuffled once, to their tracks.
+    """
+    limit = broadcast_limit(frames.sparkSession)
+    large = []
+    for fact in facts:
+        if season.is_large and estimated_bytes(fact.table) > limit:
+            large.append(fact)
+        else:
+            frames = lookup(frames, *fact, key_source=season.frames())
+    if not large:
+        return frames
+
+    # Inside a struct, a null player or date matches itself.
+    within_play = F.struct("player_id", "play_date")
+    tracks = season.tracks.withColumn("_track", within_play)
+    known = tracks.select(*TRACK_KEY, "_track")
+    for fact in large:
+        known = lookup(known, *fact, key_source=tracks)
+    return lookup(
+        frames.withColumn("_track", within_play),
+        known.drop("player_id", "play_date"),
+        [*PLAY_KEY, "_track"],
+        "inner" if any(fact.how == "inner" for fact in large) else "left",
+        key_source=tracks,
+        key_weight="row_count",
+    ).drop("_track")
+
+
+def eligible_players(season: Season) -> Facts:
+    """Keeps the frames of those who can be given the ball, and adds their ``roster_position``."""
+    return Facts(season.roster().where(season.rules.is_eligible), ["player_id"])
+
+
 def with_play_dates(season: Season, rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``play_date`` on which its play was tracked, or give it null."""
     return lookup(rows, season.frames().select(*DATED_PLAY_KEY).distinct(), PLAY_KEY)
@@ -29,8 +79,11 @@ def with_play_dates(season: Season, rows: DataFrame) -> DataFrame:
 
 def snap_frames(season: Season) -> DataFrame:
     """The lowest frame tagged as a snap, ``snap_frame``, of each dated play that has one."""
-    tagged = season.frames().where(season.rules.is_snap)
-    return tagged.groupBy(*DATED_PLAY_KEY).agg(F.min("frame_id").alias("snap_frame"))
+    if season.is_large:
+        tagged, frame = season.tracks.dropna(subset="first_snap"), "first_snap"
+    else:
+        tagged, frame = season.frames().where(season.rules.is_snap), "frame_id"
+    return tagged.groupBy(*DATED_PLAY_KEY).agg(F.min(frame).alias("snap_frame"))
 
 
 def precedes_snap() -> Column:
@@ -38,17 +91,17 @@ def precedes_snap() -> Column:
     return F.col("frame_id") < F.col("snap_frame")
 
 
-def with_snap(season: Season, frames: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``snap_frame`` to some of the season's frames. Undated frames have none.
+def with_snap(season: Season, frames: DataFrame, *facts: Facts, how: str = "left") -> DataFrame:
+    """Add the facts and ``snap_frame`` to some of the season's frames. Undated frames have no snap.
 
     Snaps are always sought in the whole season, because the tag may sit on the ball's row alone.
     """
-    return lookup(frames, snap_frames(season), DATED_PLAY_KEY, how, key_source=season.frames())
+    return with_facts(season, frames, *facts, Facts(snap_frames(season), DATED_PLAY_KEY, how))
 
 
-def before_snap(season: Season, frames: DataFrame) -> DataFrame:
-    """Keep those of ``frames`` that precede the snap of their dated play."""
-    return with_snap(season, frames, "inner").where(precedes_snap()).drop("snap_frame")
+def before_snap(season: Season, frames: DataFrame, *facts: Facts) -> DataFrame:
+    """Like :func:`with_snap`, keeping only the frames that precede the snap of their dated play."""
+    return with_snap(season, frames, *facts, how="inner").where(precedes_snap())
 
 
 def tag_presnap_frames(season: Season) -> DataFrame:
@@ -57,24 +110,17 @@ def tag_presnap_frames(season: Season) -> DataFrame:
     return frames.withColumn("frame_type", F.when(precedes_snap(), BEFORE_SNAP)).drop("snap_frame")
 
 
-def eligible_frames(season: Season) -> DataFrame:
-    """The frames of players who can be given the ball, with their ``roster_position``."""
-    rules = season.rules
-    roster = season.roster().where(rules.is_eligible)
-    return lookup(season.frames().where(rules.is_player), roster, ["player_id"], "inner")
-
-
-def in_listed_plays(season: Season, frames: DataFrame, *play_columns: str) -> DataFrame:
-    """Keep the frames whose play is in the play list, and add the given columns from there."""
-    plays = season.plays(*play_columns)
-    return lookup(frames, plays, PLAY_KEY, "inner", key_source=season.frames())
+def eligible_presnap_frames(season: Season, *facts: Facts) -> DataFrame:
+    """The pre-snap frames of players who can be given the ball, with position and the facts."""
+    players = season.frames().where(season.rules.is_player)
+    return before_snap(season, players, eligible_players(season), *facts)
 
 
 def offense_presnap_frames(season: Season) -> DataFrame:
     """Pre-snap frames of eligible players in listed plays, with play context and motion flags."""
-    frames = in_listed_plays(season, before_snap(season, eligible_frames(season)), *PLAY_CATEGORIES)
-    flags = season.player_plays(*MOTION_FLAGS)
-    return lookup(frames, flags, PLAYER_PLAY_KEY, key_source=season.frames()).select(
+    listed = Facts(season.plays(*PLAY_CATEGORIES), PLAY_KEY)
+    flags = Facts(season.player_plays(*MOTION_FLAGS), PLAYER_PLAY_KEY, "left")
+    return eligible_presnap_frames(season, listed, flags).select(
         *TRACK_KEY,
         "frame_id",
         "club",
@@ -92,9 +138,9 @@ def offense_presnap_frames(season: Season) -> DataFrame:
 
 def frames_per_position(season: Season) -> DataFrame:
     """Dated frames of each eligible position in listed plays: in all, and before the snap."""
-    dated = eligible_frames(season).where(F.col("play_date").isNotNull())
+    dated = season.frames().where(season.rules.is_player & F.col("play_date").isNotNull())
     per_play = (
-        with_snap(season, dated)
+        with_snap(season, dated, eligible_players(season))
         .groupBy(*PLAY_KEY, "roster_position")
         .agg(F.count("*").alias("frames"), F.count_if(precedes_snap()).alias("presnap_frames"))
     )

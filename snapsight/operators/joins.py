@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsight.sizing import broadcast_limit, estimated_bytes, measured_bytes
-from snapsight.workspace import materialize
+from snapsight.workspace import materialize, through_parquet
 
 # A key is hot when it would fill more than this fraction of an average shuffle partition.
 HOT_PARTITION_SHARE = 0.25
@@ -25,6 +25,7 @@ def lookup(
     how: str = "left",
     *,
     key_source: DataFrame | None = None,
+    key_weight: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` with the few ``facts`` known for each key.
 
@@ -40,12 +41,13 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         key_source: Where to look for hot keys instead of in ``rows``. Pass the plain table when
             ``rows`` is itself a join, to avoid running that join twice.
+        key_weight: The column of ``key_source`` that says for how many rows each of its own stands.
     """
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(facts) > limit:
-        facts = materialize(facts)
+        facts = through_parquet(facts)
         if measured_bytes(facts) > limit:
-            return salted_join(rows, facts, keys, how, key_source=key_source)
+            return salted_join(rows, facts, keys, how, key_source=key_source, key_weight=key_weight)
     return rows.join(F.broadcast(facts), list(keys), how)
 
 
@@ -56,6 +58,7 @@ def salted_join(
     how: str = "left",
     *,
     key_source: DataFrame | None = None,
+    key_weight: str | None = None,
 ) -> DataFrame:
     """Shuffle join that cuts each hot key of ``rows`` into pieces and copies its facts to each.
 
@@ -65,7 +68,7 @@ def salted_join(
     join, which can use bucketed input and pass its partitioning on.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_keys(rows if key_source is None else key_source, key_hash)
+    hot = _hot_keys(rows if key_source is None else key_source, key_hash, key_weight)
     if hot is None:
         return rows.join(facts, list(keys), how)
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -85,14 +88,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column, weight: str | None) -> DataFrame | None:
     """Hashes of the hot keys, with the number of pieces that each needs; None if no key is hot.
 
     The shares add up to at most 1, so the result has fewer than ``partitions /
     HOT_PARTITION_SHARE`` rows whatever the data. Hashing makes null a key like any other.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(key_hash.alias("_key_hash")).count())
+    count = F.count("*") if weight is None else F.sum(weight)
+    counts = materialize(rows.groupBy(key_hash.alias("_key_hash")).agg(count.alias("count")))
     total, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     piece_rows = max(1.0, HOT_PARTITION_SHARE * total / partitions)
     if largest <= piece_rows:

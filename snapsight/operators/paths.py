@@ -7,10 +7,10 @@ from snapsight.columns import DATED_PLAY_KEY, PLAY_KEY, PLAYER_PLAY_KEY, TRACK_K
 from snapsight.functions.arithmetic import ratio_or_zero
 from snapsight.functions.kinematics import first_sighting, last_sighting, toward_attack
 from snapsight.operators.formation import ball_position, play_directions
-from snapsight.operators.frames import before_snap
+from snapsight.operators.frames import Facts, before_snap
 from snapsight.operators.joins import lookup
 from snapsight.sources.season import Season
-from snapsight.workspace import materialize
+from snapsight.workspace import materialize, through_parquet
 
 WAYPOINTS = 6
 
@@ -48,19 +48,16 @@ def motion_paths(season: Season) -> DataFrame:
     and mirror images are the same path. A play without a ball position or a direction gives none.
     """
     rules = season.rules
-    movers = (
-        season.player_plays("in_motion_at_ball_snap")
-        .where("in_motion_at_ball_snap")
-        .join(season.plays(), list(PLAY_KEY))
-        .join(season.roster().where(rules.is_eligible), "player_id")
-        .select(*PLAYER_PLAY_KEY)
-    )
-    frames = lookup(season.frames().where(rules.is_player), movers, PLAYER_PLAY_KEY, "left_semi")
+    moving = season.player_plays("in_motion_at_ball_snap").where("in_motion_at_ball_snap")
+    eligible = lookup(moving, season.roster().where(rules.is_eligible), ["player_id"], "inner")
+    movers = eligible.join(season.plays(), list(PLAY_KEY))
+    movers = through_parquet(movers.select(*PLAYER_PLAY_KEY, "roster_position"))
+    only_movers = Facts(movers.select(*PLAYER_PLAY_KEY), PLAYER_PLAY_KEY)
     paths = (
-        resample_tracks(before_snap(season, frames))
+        resample_tracks(before_snap(season, season.frames().where(rules.is_player), only_movers))
         .join(ball_position(season).dropna(), list(DATED_PLAY_KEY))
         .join(play_directions(season), list(PLAY_KEY))
-        .join(season.roster(), "player_id")
+        .join(movers, list(PLAYER_PLAY_KEY))
     )
     side = F.when(F.col("y_path")[0] < F.col("ball_y"), -1.0).otherwise(1.0)
     return paths.select(

@@ -14,8 +14,7 @@ from snapsight.columns import (
 )
 from snapsight.functions.arithmetic import sum_or_zero
 from snapsight.functions.flags import is_true
-from snapsight.operators.frames import BEFORE_SNAP, precedes_snap, with_snap
-from snapsight.operators.joins import lookup
+from snapsight.operators.frames import BEFORE_SNAP, Facts, precedes_snap, with_snap
 from snapsight.operators.metrics import curve_areas
 from snapsight.sources.literals import small_table
 from snapsight.sources.season import Season
@@ -91,7 +90,7 @@ def feature_bin_edges(
 def speed_quantiles_by_position(season: Season) -> DataFrame:
     """Median, 90th and 99th percentile and maximum speed per position, before the snap and not."""
     measured = season.frames().where(F.col("s").isNotNull())
-    frames = with_snap(season, lookup(measured, season.roster(), ["player_id"], "inner"))
+    frames = with_snap(season, measured, Facts(season.roster(), ["player_id"]))
     phase = F.when(precedes_snap(), BEFORE_SNAP).otherwise("other")
     quantiles = F.percentile_approx("s", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return frames.groupBy("roster_position", phase.alias("phase")).agg(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from snapsight.columns import MOVEMENT_MEASURES, PLAY_KEY, TRACK_KEY
 from snapsight.functions.kinematics import last_sighting, movement_measures
-from snapsight.operators.frames import before_snap, eligible_frames
-from snapsight.operators.joins import lookup
+from snapsight.operators.frames import Facts, before_snap, eligible_presnap_frames
 from snapsight.sources.season import Season
 
 
@@ -29,21 +28,22 @@ def summarize_tracks(frames: DataFrame, *carried: str) -> DataFrame:
 
 def eligible_tracks(season: Season, *play_columns: str) -> DataFrame:
     """Pre-snap summaries of eligible players in listed plays, with the given play columns."""
-    tracks = summarize_tracks(before_snap(season, eligible_frames(season)), "roster_position")
+    tracks = summarize_tracks(eligible_presnap_frames(season), "roster_position")
     return tracks.join(season.plays(*play_columns), list(PLAY_KEY))
 
 
 def final_positions(season: Season) -> DataFrame:
     """Where every tracked player was last seen before the snap, on the roster or not."""
-    tracks = _player_tracks(season)
-    tracks = lookup(tracks, season.roster(), ["player_id"], key_source=season.frames())
+    frames = _players_before_snap(season, Facts(season.roster(), ["player_id"], "left"))
+    tracks = summarize_tracks(frames, "roster_position")
     return tracks.select(*TRACK_KEY, "final_frame", "final_x", "final_y", "roster_position")
 
 
 def movement_summary(season: Season) -> DataFrame:
     """How every tracked player, on either side, moved before the snap. Repeated rows all count."""
-    return _player_tracks(season).select(*TRACK_KEY, "frames", *MOVEMENT_MEASURES)
+    tracks = summarize_tracks(_players_before_snap(season))
+    return tracks.select(*TRACK_KEY, "frames", *MOVEMENT_MEASURES)
 
 
-def _player_tracks(season: Season) -> DataFrame:
-    return summarize_tracks(before_snap(season, season.frames().where(season.rules.is_player)))
+def _players_before_snap(season: Season, *facts: Facts) -> DataFrame:
+    return before_snap(season, season.frames().where(season.rules.is_player), *facts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsight.columns import DATED_PLAY_KEY, PLAY_CATEGORIES, TRACK_KEY
+from snapsight.columns import DATED_PLAY_KEY, PLAY_CATEGORIES, PLAY_KEY, TRACK_KEY
 from snapsight.operators import examples, frames, headings, tracks
 from snapsight.sources.season import Season
 
@@ -52,8 +52,8 @@ def movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def circular_heading_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible player's mean heading and turning range, measured on the circle."""
     season = Season.from_parquet(spark, data_dir)
-    presnap = frames.before_snap(season, frames.eligible_frames(season))
-    return frames.in_listed_plays(season, headings.circular_statistics(presnap, TRACK_KEY, "dir"))
+    turns = headings.circular_statistics(frames.eligible_presnap_frames(season), TRACK_KEY, "dir")
+    return turns.join(season.plays(), list(PLAY_KEY))
 
 
 def presnap_features(spark: SparkSession, data_dir: str) -> DataFrame:

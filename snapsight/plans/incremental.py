@@ -1,7 +1,8 @@
 """Jobs that build stored tables from arriving tracking rows and return their final state.
 
 Each keeps its tables in ``folder``. Run it again with the same folder to resume after a stop or to
-take in what has arrived since. Without one, it starts afresh inside the shared folder.
+take in what has arrived since. Without one, it starts afresh inside the shared folder. The streams
+work off a backlog in batches of ``files_per_batch`` files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,38 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from snapsight.functions.splits import in_training_weeks
 from snapsight.models.forest import RecipientModel, TrainingSet
 from snapsight.operators.examples import complete_examples_by_week
+from snapsight.sources.batches import BatchLog
 from snapsight.sources.season import Season, table_path
-from snapsight.sources.stored import BatchLog
 from snapsight.streaming.archive import TrackingArchive
 from snapsight.streaming.live_tables import LiveFeatures, LiveScores, LiveSnaps
 from snapsight.streaming.source import tracking_stream
 from snapsight.streaming.weekly import CorrectedTracking, WeeklyExamples
 from snapsight.workspace import new_folder
 
+FILES_PER_BATCH = 1_000
 
-def stream_tracking_append(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+
+def stream_tracking_append(
+    spark: SparkSession, data_dir: str, folder: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append arriving rows to a table exactly once, and count them by game and date."""
     archive = TrackingArchive(spark, folder or new_folder(spark, "tracking"))
-    archive.start(_arrivals(spark, data_dir)).awaitTermination()
+    archive.start(_arrivals(spark, data_dir, files_per_batch)).awaitTermination()
     return archive.contents()
 
 
-def stream_snap_frames(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_snap_frames(
+    spark: SparkSession, data_dir: str, folder: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each play's first snap frame up to date, however late a snap arrives."""
     snaps = LiveSnaps(spark, folder or new_folder(spark, "snaps"))
-    snaps.start(_arrivals(spark, data_dir)).awaitTermination()
+    snaps.start(_arrivals(spark, data_dir, files_per_batch)).awaitTermination()
     return snaps.read()
 
 
-def stream_presnap_features(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_presnap_features(
+    spark: SparkSession, data_dir: str, folder: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintain the feature table while frames and snaps arrive in any order."""
     season = Season.from_parquet(spark, data_dir)
     features = LiveFeatures(spark, folder or new_folder(spark, "features"), season)
-    features.start(_arrivals(spark, data_dir)).awaitTermination()
+    features.start(_arrivals(spark, data_dir, files_per_batch)).awaitTermination()
     return features.read()
 
 
-def stream_recipient_scores(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_recipient_scores(
+    spark: SparkSession, data_dir: str, folder: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Score players as their rows arrive, with a stored forest of the first seven weeks.
 
     The forest is fitted on the first run only, so that all scores in the table come from one model.
@@ -55,7 +66,7 @@ def stream_recipient_scores(spark: SparkSession, data_dir: str, folder: str = ""
 
     model = RecipientModel.load(spark, models.batches()[0].folder)
     scores = LiveScores(spark, folder, season, model)
-    scores.start(_arrivals(spark, data_dir)).awaitTermination()
+    scores.start(_arrivals(spark, data_dir, files_per_batch)).awaitTermination()
     return scores.read()
 
 
@@ -75,5 +86,5 @@ def tracking_merge_corrections(spark: SparkSession, data_dir: str, folder: str =
     return tracking.read()
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracking_stream(spark, table_path(data_dir, "tracking"))
+def _arrivals(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    return tracking_stream(spark, table_path(data_dir, "tracking"), files_per_batch)

@@ -27,6 +27,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its file system's scheme."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for the location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapsight.columns import PLAY_KEY, PLAYER_PLAY_KEY
+from snapsight.columns import PLAY_KEY, PLAYER_PLAY_KEY, TRACK_KEY
 from snapsight.functions.kinematics import play_date
 from snapsight.rules import Rules
+from snapsight.sizing import broadcast_limit, estimated_bytes
 from snapsight.sources.schemas import INPUT_TABLES
+from snapsight.workspace import through_parquet
+
+# A play's stored frames take at least this many times the space of one row about the play.
+_FRAME_BYTES_PER_PLAY_BYTE = 100
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,6 +54,28 @@ class Season:
         """All tracking rows, with their ``play_date``."""
         return self.table("tracking").withColumn("play_date", play_date())
 
+    @cached_property
+    def is_large(self) -> bool:
+        """Whether a row per tracked play is likely to be too much to broadcast."""
+        tracking = self.table("tracking")
+        limit = broadcast_limit(tracking.sparkSession)
+        return estimated_bytes(tracking) > _FRAME_BYTES_PER_PLAY_BYTE * limit
+
+    @cached_property
+    def tracks(self) -> DataFrame:
+        """One row per track, null players and dates included, stored by one narrow pass.
+
+        It has the track's ``row_count``, its ``first_snap`` tag, and how many of its rows state
+        each direction of play: ``left_rows`` and ``right_rows``.
+        """
+        direction = F.col("play_direction")
+        tallies = self.frames().groupBy(*TRACK_KEY).agg(
+            F.count("*").alias("row_count"),
+            F.min(F.when(self.rules.is_snap, F.col("frame_id"))).alias("first_snap"),
+            *(F.count_if(direction == side).alias(f"{side}_rows") for side in ("left", "right")),
+        )
+        return through_parquet(tallies)
+
     def plays(self, *columns: str) -> DataFrame:
         """One row per listed play. Rows that share a key are expected to be copies."""
         return self.table("plays").select(*PLAY_KEY, *columns).distinct()

@@ -1,124 +1,108 @@
-"""Parquet tables that grow batch by batch and can be resumed after a stop.
+"""Parquet tables to which each named batch is applied exactly once."""
 
-Each batch is written to a fresh folder and counts only once ``_commits`` holds a marker of the same
-name. A stopped run leaves at most an unmarked folder, which readers ignore. Nothing is overwritten
-or deleted, so readers are never disturbed. A table has one writer at a time.
-"""
-
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapsight.sources import files
-from snapsight.sources.literals import small_table
-
-_SNAPSHOT = "snapshot"
-
-
-class Batch(NamedTuple):
-    """A committed batch: its place in the order of commits, its name, and where it lies."""
-
-    number: int
-    name: str
-    folder: str
-
+from snapsight.sources.batches import Batch, BatchLog
+from snapsight.sources.bucketed import BucketedFolder, recorded_buckets
 
-class BatchLog:
-    """The committed batches in one folder."""
+_COMPACTED = "compacted"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
 
-    def batches(self) -> list[Batch]:
-        """The committed batches, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.folder}/_commits/*"):
-            label = marker.rpartition("/")[2]
-            number, _, name = label.split("-", 2)
-            found.append(Batch(int(number), name, f"{self.folder}/{label}"))
-        return sorted(found)
-
-    def names(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [batch.name for batch in self.batches()]
-
-    @contextmanager
-    def commit(self, name: str) -> Iterator[Batch]:
-        """Yield a new batch to write into. It is committed if the block ends without an error."""
-        number = max((batch.number for batch in self.batches()), default=-1) + 1
-        label = f"{number:06d}-{uuid.uuid4().hex[:8]}-{name}"
-        yield Batch(number, name, f"{self.folder}/{label}")
-        files.touch(self.spark, f"{self.folder}/_commits/{label}")
-
-    def read(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        """Read Parquet folders as one table, which is empty if there are none."""
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+class _CompactingTable:
+    """A table whose batches are merged in tiers, so that a read opens few folders.
 
+    Whenever ``TIER_BATCHES`` batches of one tier are live, they are rewritten as one batch of the
+    next, sorted by ``order``. A row is rewritten once per tier: five times in a million batches.
+    """
 
-class AppendTable:
-    """A table to which each named batch of rows is added exactly once."""
+    TIER_BATCHES = 16
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, order: Sequence[str]):
         self.log = BatchLog(spark, folder)
         self.schema = schema
+        self._order = order
+
+    def has(self, name: str) -> bool:
+        """Whether a batch of this name was applied."""
+        return self.log.find(name) is not None
+
+    def merged(self) -> list[str]:
+        """The names of all applied batches, oldest first."""
+        return [batch.name for batch in self.log.batches() if _span(batch)[0] == 0]
+
+    def live(self, before: int | None = None) -> list[Batch]:
+        """The batches that no compaction has replaced, newest first; or those before a number."""
+        live, earlier = [], self.log.newest_first(before)
+        while batch := next(earlier, None):
+            live.append(batch)
+            tier, first = _span(batch)
+            earlier = self.log.newest_first(before=first) if tier else earlier
+        return live
+
+    def _compact_full_tiers(self, rows_of: Callable[[list[Batch]], DataFrame]) -> None:
+        tier = 0
+        while len(full := [b for b in self.live() if _span(b)[0] <= tier]) >= self.TIER_BATCHES:
+            tier += 1
+            with self.log.commit(f"{_COMPACTED}-{tier}-{_span(full[-1])[1]}") as batch:
+                rows_of(full).orderBy(*self._order).write.parquet(batch.folder)
+
+
+class AppendTable(_CompactingTable):
+    """A table that only grows. Compaction sorts it by ``order``, by default by all columns."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, order: Sequence[str] = ()
+    ):
+        super().__init__(spark, folder, schema, order or schema.names)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of this name is there already."""
-        if name not in self.log.names():
+        if not self.has(name):
             with self.log.commit(name) as batch:
                 rows.select(*self.schema.names).write.parquet(batch.folder)
+            self._compact_full_tiers(self._rows_of)
 
     def read(self, name: str | None = None) -> DataFrame:
         """All committed rows, or those of the named batch."""
-        folders = [batch.folder for batch in self.log.batches() if name in (None, batch.name)]
-        return self.log.read(self.schema, folders)
+        return self._rows_of(self.live() if name is None else [self.log.find(name)])
+
+    def read_before(self, name: str) -> DataFrame:
+        """The rows that the table held before the named batch was added."""
+        return self._rows_of(self.live(before=self.log.find(name).number))
+
+    def _rows_of(self, batches: list[Batch]) -> DataFrame:
+        return self.log.read(self.schema, [batch.folder for batch in batches])
 
 
-class KeyedTable:
+class KeyedTable(_CompactingTable):
     """A table with one row per key, changed by batches of inserts, updates and deletes.
 
-    A batch stores only the rows it changes, and reading keeps each key's newest version. Once a
-    read would span ``MAX_LIVE_BATCHES`` batches, the table is compacted. Null is a key like any
-    other.
+    A batch stores only the rows it changes, and reading keeps each key's newest version. Null is a
+    key like any other.
     """
 
-    MAX_LIVE_BATCHES = 32
-
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        self.log = BatchLog(spark, folder)
-        self.schema = schema
+        super().__init__(spark, folder, schema, keys)
         self.keys = keys
 
-    def merged(self) -> list[str]:
-        """The names of the merged batches, oldest first."""
-        return [name for name in self.log.names() if name != _SNAPSHOT]
-
     def merge(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key, unless a batch of this name is there already.
 
         ``replacing`` holds the keys that the rows supersede; those without a new row are deleted.
         """
-        if name in self.merged():
+        if self.has(name):
             return
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if replacing is not None:
             deletions = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._commit(name, changes)
-        if len(self._live_folders()) >= self.MAX_LIVE_BATCHES:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the current rows as one snapshot. Earlier batches' folders are not read again."""
-        self._commit(_SNAPSHOT, self.read().withColumn("_deleted", F.lit(False)))
+        with self.log.commit(name) as batch:
+            changes.withColumn("_batch", F.lit(batch.number)).write.parquet(batch.folder)
+        self._compact_full_tiers(self._newest_versions)
 
     def read(self, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -126,23 +110,71 @@ class KeyedTable:
         ``among`` narrows a DataFrame to some of the keys. It is applied before versions are
         compared, so that the rest of the table is not shuffled for it.
         """
-        folders = self._live_folders()
+        versions = self._newest_versions(self.live(), among)
+        return versions.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def _newest_versions(self, batches: list[Batch], among: Callable | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_batch", "integer")
-        versions = self.log.read(schema, folders)
-        if among is not None:
+        versions = self.log.read(schema, [batch.folder for batch in batches])
+        if batches and among is not None:
             versions = among(versions)
-        if len(folders) > 1:
-            # Within a batch, a key's new row outranks the deletion of its old one.
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), "_deleted")
-            ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
-            versions = ranked.where(F.col("_rank") == 1)
-        return versions.where(~F.col("_deleted")).select(*self.schema.names)
+        if len(batches) <= 1:
+            return versions
+        # Within a batch, a key's new row outranks the deletion of its old one.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"), "_deleted")
+        ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+class CombiningTable:
+    """A table with one row per key, where ``combine`` merges a key's rows in any order.
+
+    All batches are bucketed alike by the key. A merge shuffles its own rows once and reads no
+    others, and a read combines the versions bucket by bucket, without a shuffle. It opens one
+    folder per batch, so it suits a few large batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        self.log = BatchLog(spark, folder)
+        self.schema = schema
+        self.keys = keys
+        self._combine = combine
+
+    def merged(self) -> list[str]:
+        """The names of the merged batches, oldest first."""
+        return [batch.name for batch in self.log.batches()]
+
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """Take in ``rows``, any number per key, unless a batch of this name is there already."""
+        if self.log.find(name) is None:
+            with self.log.commit(name) as batch:
+                stored = self._bucketed(batch.folder)
+                aligned = rows.select(*self.schema.names).repartition(stored.buckets, *self.keys)
+                stored.append(self._combined(aligned))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        labels = [batch.folder.rpartition("/")[2] for batch in self.log.batches()]
+        if not labels:
+            return self.log.read(self.schema, [])
+        return self._combined(self._bucketed(f"{self.log.folder}/{{{','.join(labels)}}}").read())
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self.schema.names)
+
+    def _bucketed(self, path: str) -> BucketedFolder:
+        buckets = recorded_buckets(self.log.spark, self.log.folder)
+        return BucketedFolder(self.log.spark, path, self.schema.toDDL(), self.keys, buckets)
 
-    def _commit(self, name: str, changes: DataFrame) -> None:
-        with self.log.commit(name) as batch:
-            changes.withColumn("_batch", F.lit(batch.number)).write.parquet(batch.folder)
 
-    def _live_folders(self) -> list[str]:
-        batches = self.log.batches()
-        start = max((batch.number for batch in batches if batch.name == _SNAPSHOT), default=0)
-        return [batch.folder for batch in batches if batch.number >= start]
+def _span(batch: Batch) -> tuple[int, int]:
+    """The batch's tier, and the number of the oldest batch that it stands for."""
+    kind, *numbers = batch.name.split("-")
+    return tuple(map(int, numbers)) if kind == _COMPACTED else (0, batch.number)

@@ -15,15 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from snapsight.columns import DATED_PLAY_KEY, TRACK_KEY
 from snapsight.functions.kinematics import play_date
 from snapsight.models.forest import RecipientModel
-from snapsight.operators.examples import presnap_features, scorable_features
+from snapsight.operators.examples import features_of, is_complete, with_numeric_flags
 from snapsight.rules import Rules
 from snapsight.sizing import use_all_cores
 from snapsight.sources import schemas
 from snapsight.sources.season import Season
-from snapsight.sources.stored import AppendTable, KeyedTable
-from snapsight.streaming.scope import TouchedPlays, with_keys_of
+from snapsight.sources.stored import KeyedTable
+from snapsight.streaming.scope import TouchedPlays
 from snapsight.streaming.source import start_query
-from snapsight.workspace import materialize
+from snapsight.streaming.track_state import TrackState
+from snapsight.workspace import materialize, through_parquet
 
 
 class LiveTable(ABC):
@@ -40,7 +41,7 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of tracking rows, unless that was done before."""
         name = f"batch-{batch_id}"
-        if name not in self.table.merged():
+        if not self.table.has(name):
             self._revise(name, batch)
 
     def read(self) -> DataFrame:
@@ -65,8 +66,8 @@ class LiveSnaps(LiveTable):
             .withColumn("play_date", play_date())
             .withColumnsRenamed({"frame_id": "snap_frame", "frame_time": "snap_time"})
         )
-        arrived = materialize(self._earliest(tagged))
-        known = self.table.read(among=with_keys_of(arrived, DATED_PLAY_KEY))
+        arrived = through_parquet(self._earliest(tagged))
+        known = self.table.read(among=TouchedPlays(arrived).rows_of)
         self.table.merge(name, self._earliest(arrived.unionByName(known)))
 
     @staticmethod
@@ -83,16 +84,15 @@ class LiveFeatures(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, season: Season):
         super().__init__(folder, KeyedTable(spark, f"{folder}/rows", self.schema, TRACK_KEY))
         self.season = season
-        self.frames = AppendTable(spark, f"{folder}/frames", schemas.TRACKING)
+        self.state = TrackState(spark, folder, season)
 
     def _revise(self, name: str, batch: DataFrame) -> None:
-        self.frames.append(name, batch)
-        touched = TouchedPlays(self.frames.read(name))
-        rows = self._derive(touched.season(self.season, self.frames.read()))
+        touched, tracks = self.state.absorb(name, batch)
+        rows = self._derive(features_of(touched.season(self.season), tracks))
         self.table.merge(name, rows, replacing=self.table.read(among=touched.rows_of))
 
-    def _derive(self, season: Season) -> DataFrame:
-        return presnap_features(season)
+    def _derive(self, features: DataFrame) -> DataFrame:
+        return features
 
 
 class LiveScores(LiveFeatures):
@@ -104,5 +104,6 @@ class LiveScores(LiveFeatures):
         super().__init__(spark, folder, season)
         self.model = model
 
-    def _derive(self, season: Season) -> DataFrame:
-        return self.model.score(use_all_cores(materialize(scorable_features(season))))
+    def _derive(self, features: DataFrame) -> DataFrame:
+        scorable = with_numeric_flags(features.where(is_complete()))
+        return self.model.score(use_all_cores(materialize(scorable)))

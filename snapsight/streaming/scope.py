@@ -1,6 +1,4 @@
-"""Confine the work on a batch of new rows to the plays or keys that it touches."""
-
-from collections.abc import Callable, Sequence
+"""Confine the work on a batch of new rows to the plays that it touches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +24,20 @@ def within_games_of(rows: DataFrame) -> Column:
     return F.col("game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
 
 
-def with_keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows whose key occurs in the batch. Null matches null."""
-    nearby = within_games_of(batch)
-    wanted = batch.select(*keys).distinct()
-
-    def narrow(table: DataFrame) -> DataFrame:
-        same_key = [table[key].eqNullSafe(wanted[key]) for key in keys]
-        return table.where(nearby).join(wanted, same_key, "left_semi")
-
-    return narrow
-
-
 class TouchedPlays:
-    """The plays of which a batch holds at least one row."""
+    """The plays of a batch, given by a small stored table with a row or a few for each."""
 
-    def __init__(self, batch: DataFrame):
-        self._plays = batch.select(*PLAY_KEY).distinct()
-        self._nearby = within_games_of(batch)
+    def __init__(self, plays: DataFrame):
+        self._plays = plays.select(*PLAY_KEY)
+        self._nearby = within_games_of(plays)
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The table's rows that belong to these plays."""
         return lookup(table.where(self._nearby), self._plays, PLAY_KEY, "left_semi")
 
-    def season(self, season: Season, tracking: DataFrame) -> Season:
-        """A season of these plays only, with all that ``tracking`` holds about them."""
+    def season(self, season: Season) -> Season:
+        """The season with its tables of plays narrowed to these plays' games."""
         return season.with_tables(
-            tracking=self.rows_of(tracking),
             plays=season.table("plays").where(self._nearby),
             player_play=season.table("player_play").where(self._nearby),
         )

@@ -5,13 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsight.columns import FRAME_KEY, TRACK_KEY
+from snapsight.columns import FRAME_KEY, OUTCOME_FLAGS, TRACK_KEY
 from snapsight.functions.flags import is_true
-from snapsight.operators.examples import labeled_examples
+from snapsight.operators.examples import features_of, with_label
 from snapsight.sources import schemas
 from snapsight.sources.season import Season
-from snapsight.sources.stored import AppendTable, KeyedTable
-from snapsight.streaming.scope import TouchedPlays, with_keys_of
+from snapsight.sources.stored import AppendTable, CombiningTable, KeyedTable
+from snapsight.streaming.track_state import TrackState
 
 # What a frame reports, in the order in which two versions of it are compared.
 _READING = ("file_week", "x", "y", "s", "a", "dis", "dir")
@@ -24,7 +24,7 @@ class WeeklyTable(ABC):
     stopped run carries on at the first file that is missing.
     """
 
-    def __init__(self, season: Season, table: KeyedTable):
+    def __init__(self, season: Season, table: KeyedTable | CombiningTable):
         self.season = season
         self.table = table
 
@@ -48,8 +48,8 @@ class WeeklyTable(ABC):
         """The current rows, one per key."""
         return self.table.read()
 
-    def _files(self, *weeks: int) -> DataFrame:
-        return self.season.table("tracking").where(F.col("file_week").isin(*weeks))
+    def _file(self, week: int) -> DataFrame:
+        return self.season.table("tracking").where(F.col("file_week") == week)
 
     @abstractmethod
     def _revise(self, name: str, week: int) -> None:
@@ -64,14 +64,17 @@ class WeeklyExamples(WeeklyTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, season: Season):
-        super().__init__(season, KeyedTable(spark, folder, schemas.WEEKLY_EXAMPLES, TRACK_KEY))
+        table = KeyedTable(spark, f"{folder}/rows", schemas.WEEKLY_EXAMPLES, TRACK_KEY)
+        super().__init__(season, table)
+        self.state = TrackState(spark, folder, season)
 
     def _revise(self, name: str, week: int) -> None:
         applied = self.applied_weeks()
         if applied and week < applied[-1]:
             raise ValueError(f"Week {week} cannot be applied after week {applied[-1]}.")
-        touched = TouchedPlays(self._files(week))
-        examples = labeled_examples(touched.season(self.season, self._files(*applied, week)))
+        touched, tracks = self.state.absorb(name, self._file(week))
+        features = features_of(touched.season(self.season), tracks, *OUTCOME_FLAGS)
+        examples = with_label(self.season, features)
         self.table.merge(
             name,
             examples.withColumn("last_file_week", F.lit(week)),
@@ -87,25 +90,22 @@ class CorrectedTracking(WeeklyTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, season: Season):
-        table = KeyedTable(spark, f"{folder}/rows", schemas.CORRECTED_TRACKING, FRAME_KEY)
-        super().__init__(season, table)
+        rows, schema = f"{folder}/rows", schemas.CORRECTED_TRACKING
+        super().__init__(season, CombiningTable(spark, rows, schema, FRAME_KEY, self._greatest))
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", schemas.TRACKING)
 
     def _revise(self, name: str, week: int) -> None:
-        delivered = self._files(week)
+        delivered = self._file(week)
         identified = F.col("player_id").isNotNull() | is_true(self.season.rules.is_ball)
         self.quarantine.append(name, delivered.where(~identified))
 
-        arrived = delivered.where(identified).select(
-            *FRAME_KEY, *_READING, F.col("file_week").alias("first_file_week")
-        )
-        known = self.table.read(among=with_keys_of(arrived, FRAME_KEY))
-        merged = (
-            arrived.unionByName(known)
-            .groupBy(*FRAME_KEY)
-            .agg(
-                F.max(F.struct(*_READING)).alias("reading"),
-                F.min("first_file_week").alias("first_file_week"),
-            )
+        arrived = delivered.where(identified).withColumn("first_file_week", F.col("file_week"))
+        self.table.merge(name, arrived)
+
+    @staticmethod
+    def _greatest(versions: DataFrame) -> DataFrame:
+        merged = versions.groupBy(*FRAME_KEY).agg(
+            F.max(F.struct(*_READING)).alias("reading"),
+            F.min("first_file_week").alias("first_file_week"),
         )
-        self.table.merge(name, merged.select(*FRAME_KEY, "reading.*", "first_file_week"))
+        return merged.select(*FRAME_KEY, "reading.*", "first_file_week")

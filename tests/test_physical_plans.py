@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from snapsight.plans import features, ingest, statistics
+from snapsight.plans import features, statistics
+from snapsight.sources.deliveries import Deliveries
 from tests.helpers import physical_plan
 from tests.samples import HAND_MADE, frame, write_tables
 
@@ -48,12 +49,12 @@ def test_features_read_no_outcome(spark, tiny_dir):
     assert "had_rush_attempt" not in physical_plan(features.presnap_features(spark, tiny_dir))
 
 
-def test_a_hot_track_is_salted_in_every_join_of_large_data(spark, tmp_path, like_large_data):
+def test_a_hot_track_is_salted_in_the_one_join_of_large_frames(spark, tmp_path, like_large_data):
     tables = {**HAND_MADE, "tracking": HAND_MADE["tracking"] + [frame(10, 2, 1)] * 100}
     plan = physical_plan(features.offense_presnap_frames(spark, write_tables(tmp_path, tables)))
     broadcast_keys = re.findall(r"BroadcastHashJoin \[([a-z_]+)#", plan)
     assert set(broadcast_keys) == {"_key_hash"}
-    assert all("_piece" in line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert ["_piece" in line for line in plan.splitlines() if "SortMergeJoin" in line] == [True]
 
 
 def test_the_preview_needs_no_global_sort(spark, tiny_dir):
@@ -61,7 +62,7 @@ def test_the_preview_needs_no_global_sort(spark, tiny_dir):
 
 
 def test_a_csv_line_is_split_once(spark, tiny_dir):
-    plan = physical_plan(ingest.tracking_csv_load(spark, tiny_dir))
+    plan = physical_plan(Deliveries.open(spark, tiny_dir).accepted("tracking"))
     lines, headers = plan.split("BroadcastExchange")
     assert lines.count("regexp_extract_all") == headers.count("regexp_extract_all") == 1
     assert "In(file_name" in lines and "Python" not in plan

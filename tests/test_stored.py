@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from snapsight.sources import batches
 from snapsight.sources.literals import small_table
 from snapsight.sources.stored import AppendTable, KeyedTable
 from tests.helpers import physical_plan, values
@@ -25,6 +26,19 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     assert values(table.read("b")) == [(7, 1)]
 
 
+def test_live_folders_and_listings_stay_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "TIER_BATCHES", 3)
+    monkeypatch.setattr(batches, "PAGE_SIZE", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for number in range(10):
+        table.append(f"batch-{number}", pairs(spark, {number: 0}))
+    assert len(table.live()) == 2
+    assert values(table.read(), "key") == [(number,) for number in range(10)]
+    assert values(table.read_before("batch-8"), "key") == [(number,) for number in range(8)]
+    folders = (path for path in (tmp_path / "_commits").rglob("*") if path.is_dir())
+    assert max(len(list(folder.glob("[!.]*"))) for folder in folders) == 3
+
+
 def test_a_failed_write_leaves_no_trace_in_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge("first", pairs(spark, {1: 1}))
@@ -37,8 +51,8 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, tmp_path):
     assert values(table.read()) == [(1, 2)]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_LIVE_BATCHES", 5)
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "TIER_BATCHES", 3)
     rng = random.Random(8)
     keys = [None, *range(7)]
     expected = {}

@@ -60,12 +60,12 @@ def parts(messy):
 
 
 @contextmanager
-def stopping_at_commit(committed: bool):
-    """Stop the run just before, or just after, it commits a batch of result rows."""
+def stopping_at_commit(committed: bool, table: str = "rows"):
+    """Stop the run just before, or just after, it commits a batch to one of its tables."""
     touch = files.touch
 
     def touch_and_stop(spark, location):
-        is_result = "/frames/" not in location and "/quarantine/" not in location
+        is_result = f"/{table}/_commits/" in location
         if committed or not is_result:
             touch(spark, location)
         if is_result:
@@ -131,6 +131,18 @@ def test_a_late_earlier_snap_revises_and_withdraws_rows(spark, inbox, folder):
         assert values(table.read(), "player_id", "final_x") == expected
 
 
+@pytest.mark.parametrize("table", ["frames", "partials"])
+def test_a_stop_between_the_state_tables_doubles_no_frame(spark, folder, table):
+    live = LiveFeatures(spark, folder, season_of(spark, plays=[play(1)], players=roster("QB")))
+    early = [frame(1, 1, 1, dis=1), frame(1, 1, 7, dis=10)]
+    live.apply(season_of(spark, tracking=early).table("tracking"), 0)
+    late = season_of(spark, tracking=[frame(1, 1, 2, dis=2), snap(1, 5)]).table("tracking")
+    with stopping_at_commit(committed=False, table=table):
+        live.apply(late, 1)
+    live.apply(late, 1)
+    assert values(live.read(), "total_distance") == [(3,)]
+
+
 def test_a_job_resumes_on_a_folder_that_grows_by_weekly_partitions(
     spark, tmp_path, folder, season, messy_dir
 ):
