@@ -1,22 +1,31 @@
-"""Jobs that read the raw CSV deliveries."""
+"""Jobs that read the raw CSV deliveries.
+
+Given a ``folder``, a job keeps its typed tables and rejected lines there.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsight.functions.kinematics import play_date
 from snapsight.operators.examples import labeled_examples
 from snapsight.sources.csv_inference import infer_column_types
-from snapsight.sources.deliveries import Deliveries, latest_lines
-from snapsight.sources.warehouse import load_afresh
+from snapsight.sources.deliveries import Deliveries, accepted_lines, latest_lines, rejected_lines
+from snapsight.sources.warehouse import load_warehouse
+from snapsight.workspace import through_parquet
+
+logger = logging.getLogger(__name__)
 
 
-def csv_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_tables(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load every file into five typed tables and a quarantine, and account for each line."""
-    return load_afresh(Deliveries.open(spark, data_dir)).ledger()
+    warehouse = load_warehouse(Deliveries.open(spark, data_dir), folder)
+    return warehouse.ledger().drop("fingerprint", "source")
 
 
-def tracking_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_csv_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The accepted lines of all weekly tracking files as one typed table, with the play date."""
-    accepted = Deliveries.open(spark, data_dir).accepted("tracking")
+    accepted = _accepted(spark, data_dir, "tracking", folder)
     return accepted.select(
         "delivery_id",
         "file_week",
@@ -39,14 +48,14 @@ def tracking_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plays_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_csv_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """One typed row per play, from its latest accepted line, with its whole description."""
-    return latest_lines(Deliveries.open(spark, data_dir).accepted("plays"), "plays")
+    return latest_lines(_accepted(spark, data_dir, "plays", folder), "plays")
 
 
-def player_play_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_play_csv_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """One typed row per player and play, with flags of any spelling as three-valued booleans."""
-    return latest_lines(Deliveries.open(spark, data_dir).accepted("player_play"), "player_play")
+    return latest_lines(_accepted(spark, data_dir, "player_play", folder), "player_play")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +68,17 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Deliveries.open(spark, data_dir))
 
 
-def csv_to_labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_labeled_examples(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """From the raw files to one labelled row per eligible player and play."""
-    return labeled_examples(load_afresh(Deliveries.open(spark, data_dir)).season())
+    return labeled_examples(load_warehouse(Deliveries.open(spark, data_dir), folder).season())
+
+
+def _accepted(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+    """Parse and store one table's lines, and count the rejected ones. ``folder`` keeps both."""
+    judged = Deliveries.open(spark, data_dir).judge(table)
+    judged = through_parquet(judged, folder and f"{folder}/{table}/judged")
+    rejected = rejected_lines(judged)
+    logger.info("Set aside %d rejected lines of %s.", rejected.count(), table)
+    if folder:
+        rejected.write.parquet(f"{folder}/{table}/rejected")
+    return accepted_lines(judged, table)

@@ -1,47 +1,58 @@
 """Land a folder of CSV files as a table of numbered lines."""
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsight.operators.joins import lookup
 from snapsight.sources import files
 from snapsight.sources.schemas import CSV_LINES
-from snapsight.workspace import new_folder
+from snapsight.workspace import through_parquet
+
+PLAIN_DELIVERY = 0
 
 _BLOCK_KEY = ("file_path", "file_block_start")
 
 
+class DeliveryClashError(ValueError):
+    """Two different folders claim the same delivery id, so their files cannot be told apart."""
+
+
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/*.csv`` and ``<folder>/<delivery_id>/*.csv``, numbering each file's lines.
+    """Read every ``*.csv`` file in the folder and below it, numbering each file's lines.
 
-    A file takes its delivery id from the folder it lies in, or 0 if that name is not a number.
+    The folder that a file lies in is its ``source`` and gives it its delivery id: the folder's name
+    if that is a number, else 0 for the given folder itself and :func:`id_of_source` for any other.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks. The places depend on how the files were cut, so they are
     written to the shared folder before they are counted and used. The numbered lines are written
     there too, so that later filters on file name and line number reach the scan.
+
+    Raises:
+        DeliveryClashError: If two folders have the same id.
     """
-    landing = new_folder(spark, "csv-lines")
-    placed = _through_parquet(_placed_lines(spark, folder), f"{landing}/placed")
-    numbered = lookup(placed, _blocks(placed), _BLOCK_KEY, "inner").withColumn(
+    placed = through_parquet(_placed_lines(spark, folder))
+    blocks = through_parquet(_blocks(placed, files.qualified(spark, folder)))
+    claims = blocks.groupBy("delivery_id").agg(F.min("source"), F.max("source"))
+    clash = claims.where(claims[1] != claims[2]).first()
+    if clash:
+        raise DeliveryClashError("Delivery {} lies in both {} and {}; rename one.".format(*clash))
+    numbered = lookup(placed, blocks, _BLOCK_KEY, "inner").withColumn(
         "line_no", F.col("place") + F.col("shift")
     )
-    return _through_parquet(numbered.select(*CSV_LINES.names), f"{landing}/numbered")
+    return through_parquet(numbered.select(*CSV_LINES.names, "source"))
 
 
-def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def id_of_source() -> Column:
+    """A delivery id made from the row's ``source``, with too many digits to meet a folder's name."""
+    return F.pmod(F.xxhash64("source"), F.lit(10**18)) + 10**18
 
 
 def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    numbered = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/[0-9]+$", path)]
-    folders = [path for path in (folder, *numbered) if files.exists(spark, f"{path}/*.csv")]
-    if not folders:
-        raise FileNotFoundError(f"No CSV files in {folder} or in its numbered subfolders.")
-    return spark.read.text(folders, pathGlobFilter="*.csv").select(
+    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if lines.isEmpty():
+        raise FileNotFoundError(f"No CSV files with any line in {folder} or in its subfolders.")
+    return lines.select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -50,17 +61,21 @@ def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block, its ``delivery_id`` and the ``shift`` that turns places into line numbers."""
+def _blocks(lines: DataFrame, root: str) -> DataFrame:
+    """For each block, its delivery and the ``shift`` that turns places into line numbers."""
     up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
     earlier_lines = F.sum("lines").over(up_to_block) - F.col("lines")
-    folder_number = F.regexp_extract("file_path", r"/(\d+)/[^/]+$", 1).try_cast("long")
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract("source", r"/(\d{1,18})$", 1).try_cast("long")
+    plain = F.when(F.col("source") == root, PLAIN_DELIVERY)
     return (
         lines.groupBy(*_BLOCK_KEY)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+        .withColumn("source", F.regexp_replace(path, "(?<=:)//(?=/)|/[^/]+$", ""))
         .select(
             *_BLOCK_KEY,
-            F.zeroifnull(folder_number).alias("delivery_id"),
+            "source",
+            F.coalesce(number, plain, id_of_source()).alias("delivery_id"),
             (earlier_lines - F.col("first_place") + 1).alias("shift"),
         )
     )

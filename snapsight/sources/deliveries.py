@@ -98,7 +98,8 @@ class Deliveries:
     """CSV files as rows of ``delivery_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     Attributes:
-        lines: The rows. Line 1 of each file is its header, and no record spans lines.
+        lines: The rows. Line 1 of each file is its header, and no record spans lines. A further
+            column ``source`` may say where each delivery came from.
         layout: How the files are written.
         skipped_files: ``delivery_id`` and ``file_name`` of files to pass over, if any.
     """
@@ -112,12 +113,25 @@ class Deliveries:
         """The deliveries in a folder, in whichever of two forms it holds them.
 
         That is either a ``csv_lines.parquet`` table of lines, or the CSV files themselves: directly
-        in the folder, or in one numbered subfolder for each delivery.
+        in the folder, or in one subfolder for each delivery.
         """
-        landed = files.exists(spark, table_path(folder, "csv_lines"))
-        lines = read_table(spark, folder, "csv_lines") if landed else read_csv_lines(spark, folder)
+        table = table_path(folder, "csv_lines")
+        if files.exists(spark, table):
+            source = F.lit(files.qualified(spark, table))
+            lines = read_table(spark, folder, "csv_lines").withColumn("source", source)
+        else:
+            lines = read_csv_lines(spark, folder)
         return cls(lines, layout or CsvLayout())
 
+    def manifest(self) -> DataFrame:
+        """One row per file of the five tables, with its ``source`` and a ``fingerprint`` of it."""
+        source = F.col("source") if "source" in self.lines.columns else F.lit(None).cast("string")
+        return (
+            self.lines.where(self.layout.belongs_to(*SEASON_TABLES))
+            .groupBy(*FILE_KEY, source.alias("source"))
+            .agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint"))
+        )
+
     def headers(self, *tables: str) -> DataFrame:
         """One row per file of the tables, with the ``header`` fields as an array."""
         first_lines = self.lines.where(self.layout.belongs_to(*tables) & (F.col("line_no") == 1))
@@ -166,13 +180,21 @@ class Deliveries:
 
     def accepted(self, table: str) -> DataFrame:
         """One typed row per accepted line of the table, led by the line's address."""
-        accepted = self.judge(table).where(F.col("reason").isNull())
-        return accepted.select(*LINE_KEY, *SEASON_TABLES[table].names)
+        return accepted_lines(self.judge(table), table)
 
     def rejected(self, *tables: str) -> DataFrame:
         """The lines that cannot be loaded, with reason and column; by default of all tables."""
-        verdicts = (self.judge(name).select(*REJECTION_COLUMNS) for name in tables or SEASON_TABLES)
-        return union_all(verdicts).where(F.col("reason").isNotNull())
+        return union_all(rejected_lines(self.judge(name)) for name in tables or SEASON_TABLES)
+
+
+def accepted_lines(judged: DataFrame, table: str) -> DataFrame:
+    """The addresses and typed values of those judged lines of a table that were accepted."""
+    return judged.where(F.col("reason").isNull()).select(*LINE_KEY, *SEASON_TABLES[table].names)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines that were rejected, unchanged, with reason and column at fault."""
+    return judged.where(F.col("reason").isNotNull()).select(*REJECTION_COLUMNS)
 
 
 def latest_lines(accepted: DataFrame, table: str) -> DataFrame:

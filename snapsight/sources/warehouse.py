@@ -3,17 +3,19 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from snapsight.operators.joins import lookup
 from snapsight.rules import Rules
 from snapsight.sources import files
+from snapsight.sources.batches import Batch, BatchLog
+from snapsight.sources.csv_folder import PLAIN_DELIVERY, DeliveryClashError, id_of_source
 from snapsight.sources.deliveries import FILE_KEY, LINE_KEY, TABLE_KEYS, Deliveries, latest_lines
 from snapsight.sources.schemas import CSV_LINES, SEASON_TABLES
 from snapsight.sources.season import Season
-from snapsight.sources.stored import BatchLog
-from snapsight.workspace import new_folder, run_concurrently
+from snapsight.workspace import new_folder, run_concurrently, through_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -23,15 +25,21 @@ _QUARANTINE = StructType(
     _ADDRESS + [StructField(name, StringType()) for name in ("reason", "column_name", "line_text")]
 )
 _LEDGER = StructType(
-    [CSV_LINES[name] for name in FILE_KEY] + [StructField(name, LongType()) for name in _COUNTS]
+    [CSV_LINES[name] for name in FILE_KEY]
+    + [StructField(name, LongType()) for name in (*_COUNTS, "fingerprint")]
+    + [StructField("source", StringType())]
 )
+# The names of loads that only add files, and of those that also replace some.
+_ADDITION, _REPLACEMENT = "load", "replacement"
 
 
 class Warehouse:
     """The folder into which deliveries are loaded.
 
-    One load commits its five tables, its quarantine and its ledger together. Files that the ledger
-    lists are skipped, so a load can be rerun after a stop, or when more deliveries have come.
+    One load commits its five tables, its quarantine and its ledger together, so it can be rerun
+    after a stop, or when more deliveries have come. A file that the ledger lists with the same
+    content is skipped, and one whose content has changed replaces its old version. The first plain
+    folder is delivery 0, and each further one gets an id from its path.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,35 +47,49 @@ class Warehouse:
         self.log = BatchLog(spark, folder)
 
     def load(self, deliveries: Deliveries) -> None:
-        """Judge each line of the files not yet loaded, and store it as a row or as a rejection."""
+        """Judge each line of the new and changed files, and store it as a row or as a rejection.
+
+        Raises:
+            DeliveryClashError: If a delivery brings such files under the number of another source.
+        """
+        kind = _ADDITION
         if self.log.batches():
-            deliveries = replace(deliveries, skipped_files=self.ledger().select(*FILE_KEY))
-            if deliveries.headers(*SEASON_TABLES).isEmpty():
+            held = through_parquet(self.ledger())
+            deliveries = _with_own_plain_id(deliveries, held)
+            offered, version = through_parquet(deliveries.manifest()), [*FILE_KEY, "fingerprint"]
+            fresh = offered.join(held, version, "left_anti")
+            if fresh.isEmpty():
                 logger.info("%s holds all of these files already.", self.log.folder)
                 return
+            _refuse_clashes(fresh, held)
+            if not fresh.join(held, list(FILE_KEY), "left_semi").isEmpty():
+                kind = _REPLACEMENT
+            unchanged = offered.join(held, version, "left_semi").select(*FILE_KEY)
+            deliveries = replace(deliveries, skipped_files=through_parquet(unchanged))
 
-        with self.log.commit("load") as batch:
+        with self.log.commit(kind) as batch:
 
             def write(table: str) -> None:
-                judged = deliveries.judge(table).withColumn("accepted", F.col("reason").isNull())
+                marks = {"load_no": F.lit(batch.number), "accepted": F.col("reason").isNull()}
+                judged = deliveries.judge(table).withColumns(marks)
                 judged.write.partitionBy("accepted").parquet(f"{batch.folder}/{table}")
 
             run_concurrently(self.spark, write, SEASON_TABLES, parallelism=len(SEASON_TABLES))
-            self._account(deliveries, batch.folder).write.parquet(f"{batch.folder}/ledger")
+            self._account(deliveries, batch).write.parquet(f"{batch.folder}/ledger")
         logger.info("Wrote typed tables, rejected lines and a ledger to %s.", batch.folder)
 
     def table(self, name: str) -> DataFrame:
         """The accepted lines of one table, typed, each with its delivery, file and line number."""
         schema = StructType(_ADDRESS + SEASON_TABLES[name].fields)
-        return self._read(schema, f"{name}/accepted=true")
+        return self._current(schema, f"{name}/accepted=true")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all tables, unchanged, with reason and column at fault."""
-        return self._read(_QUARANTINE, "*/accepted=false")
+        return self._current(_QUARANTINE, "*/accepted=false")
 
     def ledger(self) -> DataFrame:
-        """One row per loaded file, with the numbers of its data, accepted and rejected lines."""
-        return self._read(_LEDGER, "ledger")
+        """Per file: its data, accepted and rejected lines, its ``fingerprint`` and ``source``."""
+        return self._current(_LEDGER, "ledger")
 
     def season(self, rules: Rules | None = None) -> Season:
         """Everything loaded so far as one season. Tracking lines all count, repeats included."""
@@ -78,29 +100,64 @@ class Warehouse:
 
         return Season(current_rows, rules)
 
-    def _account(self, deliveries: Deliveries, folder: str) -> DataFrame:
+    def _account(self, deliveries: Deliveries, batch: Batch) -> DataFrame:
         """Count what was written for each file, so that the ledger vouches for the stored rows."""
-        written = self.log.read(_QUARANTINE, files.glob(self.spark, f"{folder}/*/accepted=*"))
+        written = self.log.read(_QUARANTINE, files.glob(self.spark, f"{batch.folder}/*/accepted=*"))
         counts = written.groupBy(*FILE_KEY).agg(
             F.count("*").alias("data_lines"),
             F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
             F.count("reason").alias("rejected_lines"),
         )
-        ledger = deliveries.headers(*SEASON_TABLES).join(counts, list(FILE_KEY), "left")
-        return ledger.select(*FILE_KEY, *_COUNTS).fillna(0)
-
-    def _read(self, schema: StructType, pattern: str) -> DataFrame:
-        parts = (files.glob(self.spark, f"{load.folder}/{pattern}") for load in self.log.batches())
-        return self.log.read(schema, [path for part in parts for path in part])
-
-
-def load_afresh(deliveries: Deliveries) -> Warehouse:
-    """Load deliveries into a new warehouse inside the shared folder.
+        loaded = deliveries.manifest().join(deliveries.headers(*SEASON_TABLES), list(FILE_KEY))
+        ledger = loaded.join(counts, list(FILE_KEY), "left").fillna(0)
+        return ledger.select(*_LEDGER.names, F.lit(batch.number).alias("load_no"))
+
+    def _current(self, schema: StructType, pattern: str) -> DataFrame:
+        """The stored rows, without those of files that a later load has replaced."""
+        loads = self.log.batches()
+        rows = self._read(loads, schema, pattern)
+        if any(load.name == _REPLACEMENT for load in loads):
+            latest = F.max("load_no").over(Window.partitionBy(*FILE_KEY)).alias("latest")
+            versions = self._read(loads, _LEDGER, "ledger").select(*FILE_KEY, "load_no", latest)
+            replaced = versions.where(F.col("load_no") < F.col("latest"))
+            rows = lookup(rows, replaced, [*FILE_KEY, "load_no"], "left_anti")
+        return rows.select(*schema.names)
+
+    def _read(self, loads: list[Batch], schema: StructType, pattern: str) -> DataFrame:
+        parts = (files.glob(self.spark, f"{load.folder}/{pattern}") for load in loads)
+        numbered = StructType(list(schema)).add("load_no", "integer")
+        return self.log.read(numbered, [path for part in parts for path in part])
+
+
+def load_warehouse(deliveries: Deliveries, folder: str = "") -> Warehouse:
+    """Load deliveries into the warehouse in ``folder``, or into a new one inside the shared folder.
 
     Parsing costs far more than reading Parquet, so this pays off for any job that reads the frames
     twice, and it keeps the rejected lines for inspection.
     """
     spark = deliveries.lines.sparkSession
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
     warehouse.load(deliveries)
     return warehouse
+
+
+def _with_own_plain_id(deliveries: Deliveries, held: DataFrame) -> Deliveries:
+    """Give a plain folder an id from its path if another one was loaded as delivery 0."""
+    is_plain = F.col("delivery_id") == PLAIN_DELIVERY
+    first = held.where(is_plain).first()
+    if first is None or "source" not in deliveries.lines.columns:
+        return deliveries
+    own_id = F.when(is_plain & (F.col("source") != first.source), id_of_source())
+    lines = deliveries.lines.withColumn("delivery_id", F.coalesce(own_id, "delivery_id"))
+    return replace(deliveries, lines=lines)
+
+
+def _refuse_clashes(fresh: DataFrame, held: DataFrame) -> None:
+    owners = held.select("delivery_id", F.col("source").alias("owner")).distinct()
+    clash = fresh.join(owners, "delivery_id").where(F.col("source") != F.col("owner")).first()
+    if clash:
+        raise DeliveryClashError(
+            f"Delivery {clash.delivery_id} was loaded from {clash.owner}, but {clash.source} has "
+            f"a {clash.file_name} of its own. Give that delivery another number, or put a repaired "
+            "file in the old place."
+        )

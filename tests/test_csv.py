@@ -14,14 +14,15 @@ from pyspark.sql.types import DataType, StringType
 
 from snapsight.functions.csv_text import parse_value, split_fields
 from snapsight.operators.examples import labeled_examples
+from snapsight.plans import ingest
 from snapsight.sources import files
-from snapsight.sources.csv_folder import read_csv_lines
+from snapsight.sources.csv_folder import DeliveryClashError, read_csv_lines
 from snapsight.sources.csv_inference import infer_column_types
 from snapsight.sources.csv_scan import read_csv, read_csv_shards
 from snapsight.sources.deliveries import CAMEL_CASE_HEADERS, CsvLayout, Deliveries, latest_lines
 from snapsight.sources.literals import small_table
 from snapsight.sources.schemas import CSV_LINES, PLAYERS, SEASON_TABLES
-from snapsight.sources.warehouse import Warehouse, load_afresh
+from snapsight.sources.warehouse import Warehouse, load_warehouse
 from tests.helpers import assert_same_rows, rows_by, values
 from tests.samples import HAND_MADE, as_csv_lines, csv_file, damaged, season_of
 
@@ -128,7 +129,7 @@ def test_the_last_accepted_line_of_a_key_wins_whole(spark):
 
 
 def test_tables_survive_any_column_order_quoting_and_spelling(spark):
-    loaded = load_afresh(deliveries_of(spark, as_csv_lines(HAND_MADE, random.Random(1)))).season()
+    loaded = load_warehouse(deliveries_of(spark, as_csv_lines(HAND_MADE, random.Random(1)))).season()
     for name in SEASON_TABLES:
         assert_same_rows(loaded.table(name), season_of(spark, **HAND_MADE).table(name))
 
@@ -139,7 +140,7 @@ def test_camel_case_headers_give_the_same_examples(spark):
     for line in lines:
         if line["line_no"] == 1:
             line["line_text"] = ",".join(camel_case.get(n, n) for n in line["line_text"].split(","))
-    loaded = load_afresh(deliveries_of(spark, lines, header_aliases=CAMEL_CASE_HEADERS)).season()
+    loaded = load_warehouse(deliveries_of(spark, lines, header_aliases=CAMEL_CASE_HEADERS)).season()
     assert_same_rows(labeled_examples(loaded), labeled_examples(season_of(spark, **HAND_MADE)))
 
 
@@ -173,8 +174,58 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(
     lines = csv_file("plays.csv", *long_file, delivery_id=7) + csv_file("games.csv", "header only")
     lines += csv_file("plays.csv", *long_file[:2_000], delivery_id=12)
     folder = write_files(tmp_path / "with space", lines, line_end)
-    write_files(Path(folder), csv_file("plays.csv", "ignored", delivery_id="7 old"))
-    assert_same_rows(read_csv_lines(spark, folder), small_table(spark, lines, CSV_LINES))
+    found = read_csv_lines(spark, folder).drop("source")
+    assert_same_rows(found, small_table(spark, lines, CSV_LINES))
+
+
+def test_every_subfolder_is_a_delivery_of_its_own(spark, tmp_path):
+    inbox = tmp_path / "a+b c"
+    for player, name in enumerate([".", "1", "west", "1 old", "east/late"]):
+        write_files(inbox, csv_file("players.csv", "player_id", str(player), delivery_id=name))
+    accepted = Deliveries.open(spark, str(inbox)).accepted("players")
+    ids = [delivery for _, delivery in values(accepted, "player_id", "delivery_id")]
+    assert ids[:2] == [0, 1] and len(set(ids)) == 5
+
+    write_files(inbox, csv_file("players.csv", "player_id", delivery_id="01"))
+    with pytest.raises(DeliveryClashError, match="Delivery 1 lies in both"):
+        Deliveries.open(spark, str(inbox))
+
+
+def test_a_warehouse_takes_a_second_league_and_a_repaired_file(spark, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    warehouse = Warehouse(spark, folder)
+
+    def load(league, *lines):
+        write_files(tmp_path, csv_file("players.csv", "player_id", *lines, delivery_id=league))
+        ledger = ingest.csv_load_tables(spark, str(tmp_path / league), folder)
+        return [row[1:] for row in values(ledger, "delivery_id", "loaded_rows", "rejected_lines")]
+
+    assert load("league_a", "1", "two") == [(1, 1)]
+    assert load("league_b", "7") == [(1, 1), (1, 0)]
+    assert values(warehouse.quarantine(), "line_text") == [("two",)]
+    assert load("league_a", "1", "2", "3") == load("league_b", "7") == [(3, 0), (1, 0)]
+    assert values(warehouse.table("players"), "player_id") == [(1,), (2,), (3,), (7,)]
+    assert warehouse.quarantine().count() == 0 and len(warehouse.log.batches()) == 3
+
+
+def test_a_number_that_another_source_has_taken_is_refused(spark, tmp_path):
+    north, south = (
+        write_files(tmp_path / name, csv_file("players.csv", "player_id", player))
+        for name, player in (("north", "1"), ("south", "2"))
+    )
+    ingest.csv_load_tables(spark, north, str(tmp_path / "warehouse"))
+    with pytest.raises(DeliveryClashError, match="Delivery 1 was loaded from .*north"):
+        ingest.csv_load_tables(spark, south, str(tmp_path / "warehouse"))
+
+
+@pytest.mark.parametrize("table", ["tracking", "plays", "player_play"])
+def test_rejected_lines_are_counted_and_kept(spark, messy_dir, tmp_path, caplog, table):
+    with caplog.at_level("INFO", "snapsight"):
+        getattr(ingest, f"{table}_csv_load")(spark, messy_dir, str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/{table}/rejected")
+    assert_same_rows(rejected, Deliveries.open(spark, messy_dir).rejected(table))
+    assert f"Set aside {rejected.count()} rejected lines" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/{table}/judged").count() > rejected.count()
 
 
 def test_a_plain_folder_is_one_delivery(spark, tmp_path):
