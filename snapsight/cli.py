@@ -8,16 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsight.columns import PLAY_KEY, TRACK_KEY
+from snapsight.functions.vectors import apply_threshold
 from snapsight.models.forest import DEFAULT_FOREST, RecipientModel, settings_grid
-from snapsight.models.training import train
+from snapsight.models.training import ROC_AREA, TUNING_METRICS, train
 from snapsight.operators.examples import labeled_examples, scorable_features
 from snapsight.plans.catalog import JOBS
 from snapsight.sources import files
 from snapsight.sources.deliveries import CAMEL_CASE_HEADERS, CsvLayout, Deliveries
 from snapsight.sources.season import Season
-from snapsight.sources.warehouse import Warehouse, load_afresh
+from snapsight.sources.warehouse import Warehouse, load_warehouse
 
-_TUNABLE_SETTINGS = ("num_trees", "max_depth", "max_bins", "min_child_rows")
+_TUNABLE_SETTINGS = ("num_trees", "max_depth", "max_bins", "min_child_rows", "feature_subset")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +45,7 @@ def run_job(arguments: argparse.Namespace) -> None:
 
 
 def load_deliveries(arguments: argparse.Namespace) -> None:
-    """Load the CSV files that a warehouse doesn't hold yet, and show its ledger."""
+    """Load new and changed CSV files into a warehouse, and show its ledger."""
     warehouse = Warehouse(_spark(), arguments.warehouse)
     warehouse.load(_deliveries(arguments))
     warehouse.ledger().orderBy("rejected_lines", ascending=False).show(truncate=False)
@@ -56,7 +57,7 @@ def train_model(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.model} is not empty; name a new folder for the model.")
     grid = settings_grid(**{name: getattr(arguments, name) for name in _TUNABLE_SETTINGS})
     split_keys = PLAY_KEY if arguments.whole_plays else TRACK_KEY
-    run = train(labeled_examples(_season(arguments)), grid, split_keys)
+    run = train(labeled_examples(_season(arguments)), grid, split_keys, metric=arguments.metric)
     if arguments.model:
         run.model.save(_spark(), arguments.model)
     run.summary().show()
@@ -69,6 +70,9 @@ def score_season(arguments: argparse.Namespace) -> None:
     """Score every complete feature row with a stored model. Outcomes need not be known."""
     model = RecipientModel.load(_spark(), arguments.model)
     scores = model.score(scorable_features(_season(arguments)))
+    if arguments.threshold is not None:
+        called = apply_threshold(scores["probability"], arguments.threshold)
+        scores = scores.withColumn("prediction", called)
     columns = (*TRACK_KEY, "roster_position", "probability", "prediction")
     _deliver(scores.select(*columns), arguments.out)
 
@@ -85,7 +89,7 @@ def _deliveries(arguments: argparse.Namespace) -> Deliveries:
 
 def _season(arguments: argparse.Namespace) -> Season:
     if arguments.format == "csv":
-        return load_afresh(_deliveries(arguments)).season()
+        return load_warehouse(_deliveries(arguments)).season()
     if arguments.format == "warehouse":
         return Warehouse(_spark(), arguments.source).season()
     return Season.from_parquet(_spark(), arguments.source)
@@ -123,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     running = add("run", run_job, output)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    running.add_argument("--state", help="folder in which an incremental job keeps its tables")
+    running.add_argument("--state", help="folder in which the job keeps its tables or model")
 
     loading = add("load", load_deliveries, source)
     loading.add_argument("warehouse", help="folder for the typed tables, quarantine and ledger")
@@ -131,11 +135,15 @@ def _parser() -> argparse.ArgumentParser:
     training = add("train", train_model, season)
     training.add_argument("--model", help="new folder in which to store the model")
     training.add_argument("--whole-plays", action="store_true", help="split by play, not by row")
+    training.add_argument(
+        "--metric", choices=TUNING_METRICS, default=ROC_AREA, help="area that chooses from the grid"
+    )
     for name in _TUNABLE_SETTINGS:
-        default = [getattr(DEFAULT_FOREST, name)]
+        default = getattr(DEFAULT_FOREST, name)
         option = f"--{name.replace('_', '-')}"
-        training.add_argument(option, type=int, nargs="+", default=default, metavar="N")
+        training.add_argument(option, type=type(default), nargs="+", default=[default], metavar="X")
 
     scoring = add("score", score_season, season, output)
     scoring.add_argument("model", help="folder of a stored model")
+    scoring.add_argument("--threshold", type=float, help="predict 1 from this probability on")
     return parser

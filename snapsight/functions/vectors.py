@@ -1,7 +1,5 @@
 """Expressions that build model inputs and read model outputs."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,14 +8,13 @@ DEFAULT_THRESHOLD = 0.5
 RECALL_THRESHOLD = 0.3
 
 
-def one_hot(column: str, categories: Sequence[str]) -> Column:
-    """An array with one slot per category: 1.0 for the row's value, all zeros if it has none."""
-    known = F.lit(list(categories)).cast("array<string>")
-    slot = F.zeroifnull(F.array_position(known, F.col(column))).cast("int")
+def one_hot(index: Column, width: int) -> Column:
+    """An array of ``width`` slots with 1.0 at ``index``; all zeros if that is null."""
+    slot = F.zeroifnull(index + 1)
     return F.concat(
         F.array_repeat(F.lit(0.0), slot - 1),
         F.array_repeat(F.lit(1.0), F.least(slot, F.lit(1))),
-        F.array_repeat(F.lit(0.0), len(categories) - slot),
+        F.array_repeat(F.lit(0.0), width - slot),
     )
 
 

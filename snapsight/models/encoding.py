@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsight.columns import CATEGORIES, COMPARED_DECIMALS, NUMERIC_FEATURES
 from snapsight.functions.vectors import one_hot
+from snapsight.operators.joins import lookup
 from snapsight.operators.ordered import running_totals
 from snapsight.sources.literals import small_table
+from snapsight.workspace import through_parquet
 
-# Every row carries one slot per category value. A vocabulary beyond this size means that an id or
-# free text was passed as a category, and is refused rather than cut short.
-MAX_CATEGORY_SLOTS = 65_536
+# Up to this many values are fetched and numbered in one job. More are numbered where they are.
+FETCHED_VALUES = 1_000
+
+_VOCABULARY = "column_name string, category string, category_index int"
 
 
 def category_index(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -34,15 +39,9 @@ def category_index(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> Data
         _category_counts(rows, columns)
         .unionByName(null_slots)
         .groupBy("column_name", "category")
-        .agg(F.sum("examples").alias("examples"), F.lit(1).alias("slots"))
-    )
-    order = [F.isnull("category"), *_most_frequent_first()]
-    return running_totals(counts, ["column_name"], order, ["slots"]).select(
-        "column_name",
-        "category",
-        F.col("slots_before").cast("int").alias("category_index"),
-        "examples",
+        .agg(F.sum("examples").alias("examples"))
     )
+    return _numbered(counts)
 
 
 @dataclass(frozen=True)
@@ -51,12 +50,14 @@ class Encoding:
 
     Attributes:
         numeric: The columns of the leading slots.
-        vocabularies: For each category column, its known values in slot order. Null and unknown
-            values leave the column's block at zero.
+        widths: For each category column, the number of its known values.
+        vocabulary: The ``category_index`` of each ``column_name`` and known ``category``: its slot
+            in that column's block. Null and unknown values leave the block at zero.
     """
 
     numeric: list[str]
-    vocabularies: dict[str, list[str]]
+    widths: dict[str, int]
+    vocabulary: DataFrame = field(compare=False)
 
     @classmethod
     def learn(
@@ -65,55 +66,103 @@ class Encoding:
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORIES,
     ) -> Encoding:
-        """Learn all vocabularies in one pass, in the order of :func:`category_index`."""
+        """Learn vocabularies of any size, in the order of :func:`category_index`."""
         counts = _category_counts(rows, categorical).where(F.col("category").isNotNull())
-        known = counts.orderBy(*_most_frequent_first()).take(MAX_CATEGORY_SLOTS + 1)
-        if len(known) > MAX_CATEGORY_SLOTS:
-            raise ValueError(
-                f"Columns {list(categorical)} hold more than {MAX_CATEGORY_SLOTS} distinct values, "
-                "too many for one slot each."
-            )
-        vocabularies = {name: [] for name in categorical}
-        for entry in known:
-            vocabularies[entry.column_name].append(entry.category)
-        return cls(list(numeric), vocabularies)
+        fetched = counts.orderBy(*_most_frequent_first()).take(FETCHED_VALUES + 1)
+        if len(fetched) > FETCHED_VALUES:
+            vocabulary = through_parquet(_numbered(counts).drop("examples"))
+            widths = Counter(dict(vocabulary.groupBy("column_name").count().collect()))
+        else:
+            widths, entries = Counter(), []
+            for entry in fetched:
+                entries.append({**entry.asDict(), "category_index": widths[entry.column_name]})
+                widths[entry.column_name] += 1
+            vocabulary = small_table(rows.sparkSession, entries, _VOCABULARY)
+        return cls(list(numeric), {name: widths[name] for name in categorical}, vocabulary)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the encoding in a folder that holds none yet."""
+        document = {"value": json.dumps({"numeric": self.numeric, "widths": self.widths})}
+        small_table(spark, [document], "value string").write.text(f"{folder}/layout")
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Encoding:
+        """Read an encoding that :meth:`save` stored."""
+        layout = json.loads(spark.read.text(f"{folder}/layout").first().value)
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{folder}/vocabulary")
+        return cls(**layout, vocabulary=vocabulary)
 
     @property
     def features(self) -> list[str]:
         """The input columns, in vector order."""
-        return [*self.numeric, *self.vocabularies]
+        return [*self.numeric, *self.widths]
 
     @property
-    def slot_features(self) -> list[str]:
-        """For each slot of the vector, the input column that it comes from."""
-        return self.numeric + [name for name, known in self.vocabularies.items() for _ in known]
+    def width(self) -> int:
+        """The number of slots."""
+        return len(self.numeric) + sum(self.widths.values())
+
+    @cached_property
+    def slots(self) -> dict[str, range]:
+        """For each input column, its slots in the vector."""
+        slots, start = {}, 0
+        for name in self.features:
+            slots[name] = range(start, start + self.widths.get(name, 1))
+            start = slots[name].stop
+        return slots
+
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
+        """Add each category's ``<column>_index``, which :meth:`block` and :attr:`array` read."""
+        indexed = rows
+        for name in self.widths:
+            known = self.vocabulary.where(F.col("column_name") == name)
+            known = known.select("category", "category_index").toDF(name, f"{name}_index")
+            indexed = lookup(indexed, known, [name], key_source=rows)
+        return indexed
 
     def block(self, column: str) -> Column:
         """The one-hot slots of one category column, as an array."""
-        return one_hot(column, self.vocabularies[column])
+        return one_hot(F.col(f"{column}_index"), self.widths[column])
 
     @property
     def array(self) -> Column:
         """All slots as an array of doubles. A null number is an error; drop or fill it first."""
-        return self._assemble([_required(name) for name in self.numeric])
+        numbers = F.array(*map(_required, self.numeric)).cast("array<double>")
+        return F.concat(numbers, *map(self.block, self.widths))
 
-    @cached_property
-    def vector(self) -> Column:
-        """The MLlib vector ``features``, with its one-hot slots declared as binary.
+    def with_vector(self, indexed: DataFrame) -> DataFrame:
+        """Add the MLlib vector ``features`` to rows that have their indexes. Its blocks are sparse.
 
         Numbers are rounded, because a tree would otherwise take sums that differ in their last
         bit for different values, and the forest would depend on the order of the frames.
         """
-        numbers = [F.round(_required(name), COMPARED_DECIMALS) for name in self.numeric]
-        slots = [{"idx": slot} for slot in range(len(self.slot_features))]
-        kinds = {"numeric": slots[: len(numbers)], "binary": slots[len(numbers) :]}
-        attributes = {kind: group for kind, group in kinds.items() if group}
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return array_to_vector(self._assemble(numbers)).alias("features", metadata=metadata)
-
-    def _assemble(self, numbers: list[Column]) -> Column:
-        blocks = map(self.block, self.vocabularies)
-        return F.concat(F.array(*numbers).cast("array<double>"), *blocks)
+        names = [name for name, width in self.widths.items() if width]
+        inputs, blocks = self._vector_inputs, [f"_{name}_block" for name in names]
+        prepared = indexed.select("*", *(inputs[name] for name in self.numeric + names))
+        if names:
+            encoder = OneHotEncoder(inputCols=[f"_{name}" for name in names], outputCols=blocks)
+            prepared = encoder.fit(prepared).transform(prepared)
+        parts = [f"_{name}" for name in self.numeric] + blocks
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(prepared)
+        return assembled.select(*indexed.columns, "features")
+
+    @cached_property
+    def _vector_inputs(self) -> dict[str, Column]:
+        inputs = {n: F.round(_required(n), COMPARED_DECIMALS).alias(f"_{n}") for n in self.numeric}
+        for name, width in self.widths.items():
+            # The last value stands for null and unknown ones; the encoder drops its slot.
+            values = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+            index = F.coalesce(f"{name}_index", F.lit(width))
+            inputs[name] = index.alias(f"_{name}", metadata=values)
+        return inputs
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    order = [F.isnull("category"), *_most_frequent_first()]
+    placed = running_totals(counts.withColumn("slots", F.lit(1)), ["column_name"], order, ["slots"])
+    index = F.col("slots_before").cast("int").alias("category_index")
+    return placed.select("column_name", "category", index, "examples")
 
 
 def _required(column: str) -> Column:

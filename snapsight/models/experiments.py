@@ -123,7 +123,7 @@ def compare_feature_sets(
         quality = evaluate(training.fit(settings), test_rows)
         return {
             "feature_set": name,
-            "width": len(training.encoding.slot_features),
+            "width": training.encoding.width,
             "train_rows": training.classes.total,
             "test_rows": quality["n"],
             "test_auc": quality["roc_auc"],

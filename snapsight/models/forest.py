@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +17,6 @@ from snapsight.functions.vectors import class_probability, likelier_class
 from snapsight.models.balance import ClassCounts, ClassWeights
 from snapsight.models.encoding import Encoding
 from snapsight.models.layout import in_fixed_layout
-from snapsight.sources.literals import small_table
 from snapsight.workspace import materialize
 
 # Declaring the number of classes spares MLlib a pass over the labels.
@@ -111,27 +109,24 @@ class RecipientModel:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the Gini decrease, with the slots of a category added up."""
-        totals = dict.fromkeys(self.encoding.features, 0.0)
-        shares = self.forest.featureImportances.toArray().tolist()
-        for feature, share in zip(self.encoding.slot_features, shares, strict=True):
-            totals[feature] += share
-        return totals
+        shares = self.forest.featureImportances.toArray()
+        return {name: float(shares[slots].sum()) for name, slots in self.encoding.slots.items()}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store forest and encoding in a folder that holds no model yet."""
         self.forest.write().session(spark).save(f"{folder}/forest")
-        document = {"value": json.dumps(asdict(self.encoding))}
-        small_table(spark, [document], "value string").write.text(f"{folder}/encoding")
+        self.encoding.save(spark, f"{folder}/encoding")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RecipientModel:
         """Read a model that :meth:`save` stored."""
-        encoding = Encoding(**json.loads(spark.read.text(f"{folder}/encoding").first().value))
+        encoding = Encoding.load(spark, f"{folder}/encoding")
         forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
         return cls(encoding, forest)
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*_SIMILARITY_ORDER).select("*", self.encoding.vector)
+        indexed = self.encoding.with_indexes(rows)
+        return self.encoding.with_vector(indexed.sortWithinPartitions(*_SIMILARITY_ORDER))
 
 
 class TrainingSet:
@@ -149,9 +144,10 @@ class TrainingSet:
         if not self.classes.has_both:
             raise SingleClassError(f"Training needs both classes, but found {self.classes}.")
         self.encoding = Encoding.learn(examples, numeric)
-        arranged = in_fixed_layout(examples, self.classes.total, TRACK_KEY, _SIMILARITY_ORDER)
+        indexed = self.encoding.with_indexes(examples)
+        arranged = in_fixed_layout(indexed, self.classes.total, TRACK_KEY, _SIMILARITY_ORDER)
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-        self._vectors = materialize(arranged.select(self.encoding.vector, label))
+        self._vectors = materialize(self.encoding.with_vector(arranged).select("features", label))
 
     def fit(
         self, settings: ForestSettings = DEFAULT_FOREST, weights: ClassWeights | None = None

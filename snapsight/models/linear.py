@@ -1,12 +1,14 @@
 """A linear stand-in for the forest, with effects whose sign and size can be read."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapsight.models.balance import ClassCounts
 from snapsight.models.encoding import Encoding
-from snapsight.models.scaling import standardized
+from snapsight.models.scaling import slot_scales
 from snapsight.sources.literals import small_table
 
 INTERCEPT_SLOT = -1
@@ -22,17 +24,21 @@ def logistic_coefficients(examples: DataFrame, penalty: float = 0.005) -> DataFr
     classes = ClassCounts.of(examples)
     coefficients = []
     if classes.has_both:
-        slots = standardized(examples, Encoding.learn(examples).array)
-        weighted = examples.select(
-            array_to_vector(slots).alias("features"),
+        encoding = Encoding.learn(examples)
+        rows = encoding.with_vector(encoding.with_indexes(examples)).select(
+            F.col("features").alias("slots"),
             "label",
             classes.balanced_weights().of_label().alias("class_weight"),
         )
+        means, factors = map(DenseVector, slot_scales(rows, F.col("slots")))
+        scaling = ElementwiseProduct(scalingVec=factors, inputCol="slots", outputCol="features")
         # MLlib halves its penalty, and would scale the slots again by their weighted deviations.
         fitted = LogisticRegression(
             weightCol="class_weight", regParam=2 * penalty, standardization=False, maxIter=500
-        ).fit(weighted)
-        coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        ).fit(scaling.transform(rows))
+        # Centring would fill the sparse blocks, and only moves the intercept.
+        intercept = fitted.intercept + fitted.coefficients.dot(means * factors)
+        coefficients = [intercept, *fitted.coefficients.toArray().tolist()]
     return small_table(
         examples.sparkSession,
         [

@@ -1,4 +1,4 @@
-"""Bring the slots of an array column to a common scale."""
+"""Bring the slots of vectors to a common scale."""
 
 import math
 
@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from snapsight.columns import COMPARED_DECIMALS
 
 
-def standardized(rows: DataFrame, values: Column) -> Column:
-    """The array ``values`` with each slot centred and divided by its population deviation.
+def slot_scales(rows: DataFrame, vector: Column) -> tuple[list[float], list[float]]:
+    """Each slot's mean, and the inverse of its population deviation; 0 for a constant slot.
 
-    The statistics are taken from ``rows`` now, in one pass; there must be at least one row. A
-    constant slot becomes 0.
+    They are taken from ``rows`` now, in one pass; there must be at least one row.
     """
     metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-    summary = rows.agg(metrics.summary(array_to_vector(values))).first()[0]
+    summary = rows.agg(metrics.summary(vector)).first()[0]
     to_population = (summary["count"] - 1) / summary["count"]
     factors = [
         1 / math.sqrt(variance * to_population) if round(high - low, COMPARED_DECIMALS) else 0.0
         for variance, low, high in zip(summary["variance"], summary["min"], summary["max"])
     ]
-    means, factors = F.lit(summary["mean"].toArray().tolist()), F.lit(factors)
+    return summary["mean"].toArray().tolist(), factors
+
+
+def standardized(rows: DataFrame, values: Column) -> Column:
+    """The short array ``values`` with each slot centred and scaled by :func:`slot_scales`."""
+    means, factors = map(F.lit, slot_scales(rows, array_to_vector(values)))
     return F.transform(values, lambda value, slot: (value - means[slot]) * factors[slot])

@@ -1,5 +1,10 @@
-"""Jobs that train, tune, apply and explain the model of who gets the ball."""
+"""Jobs that train, tune, apply and explain the model of who gets the ball.
 
+A job that takes a ``folder`` stores its final model in the subfolder ``model``, and any scores in
+``scores``.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +41,10 @@ from snapsight.operators.usage import usage_baseline_scores
 from snapsight.sizing import use_all_cores
 from snapsight.sources.deliveries import Deliveries
 from snapsight.sources.season import Season
-from snapsight.sources.warehouse import load_afresh
-from snapsight.workspace import new_folder
+from snapsight.sources.warehouse import load_warehouse
+from snapsight.workspace import new_folder, through_parquet
+
+logger = logging.getLogger(__name__)
 
 
 def csv_to_model_report(
@@ -49,7 +56,7 @@ def csv_to_model_report(
     aside, and the class balance of the training rows is logged. Of several ``grid`` points, the one
     with the best ROC area on a holdout from the training rows is fitted on all of them.
     """
-    season = load_afresh(Deliveries.open(spark, data_dir)).season()
+    season = load_warehouse(Deliveries.open(spark, data_dir)).season()
     return train(labeled_examples(season), grid).report()
 
 
@@ -79,16 +86,21 @@ def forest_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*TRACK_KEY, "label", "probability", "prediction", custom)
 
 
-def forest_holdout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_tuning(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Try two sizes and two depths on a holdout from the training rows, and refit the best."""
     grid = settings_grid(num_trees=[50, 200], max_depth=[5, 10])
-    return _train(spark, data_dir, grid).tuning_report()
+    run = _train(spark, data_dir, grid)
+    if folder:
+        run.model.save(spark, f"{folder}/model")
+    return run.tuning_report().drop("feature_subset", "validation_pr_auc")
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_cross_validation(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Choose the depth by precision-recall area over three folds of whole plays, and refit it."""
     examples = complete_examples(Season.from_parquet(spark, data_dir))
     validation = experiments.cross_validate(examples, settings_grid(max_depth=[5, 10]))
+    if folder:
+        validation.model.save(spark, f"{folder}/model")
     return validation.report.drop("num_trees", "max_bins", "min_child_rows")
 
 
@@ -131,17 +143,14 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.logistic_coefficients(complete_examples(Season.from_parquet(spark, data_dir)))
 
 
-def saved_model_scores_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_scores_new_weeks(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store a model of the first seven weeks, load it, and write its scores of the later weeks."""
     examples = complete_examples_by_week(Season.from_parquet(spark, data_dir))
-    folder = new_folder(spark, "scoring")
-    TrainingSet(examples.where(in_training_weeks())).fit().save(spark, f"{folder}/model")
-
-    later = use_all_cores(examples.where(~in_training_weeks()))
-    scores = RecipientModel.load(spark, f"{folder}/model").score(later)
+    folder = folder or new_folder(spark, "scoring")
+    model = _stored(spark, TrainingSet(examples.where(in_training_weeks())).fit(), folder)
+    scores = model.score(use_all_cores(examples.where(~in_training_weeks())))
     scores = scores.select(*TRACK_KEY, "week_no", "label", "probability", "prediction")
-    scores.write.parquet(f"{folder}/scores")
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    return through_parquet(scores, f"{folder}/scores")
 
 
 def likely_recipient_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +168,13 @@ def forest_vs_usage_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_areas(scores, "value", ["scorer"])
 
 
+def _stored(spark: SparkSession, model: RecipientModel, folder: str) -> RecipientModel:
+    """Save the model, and return it as it is loaded from there."""
+    model.save(spark, f"{folder}/model")
+    logger.info("Stored the model in %s/model.", folder)
+    return RecipientModel.load(spark, f"{folder}/model")
+
+
 def _score_later_weeks(season: Season) -> DataFrame:
     examples = complete_examples_by_week(season)
     model = TrainingSet(examples.where(in_training_weeks())).fit()

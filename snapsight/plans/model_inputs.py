@@ -28,7 +28,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     is_training = is_true(in_training_weeks()).alias("is_training")
     rows = materialize(tracks.select(*TRACK_KEY, *CATEGORIES, is_training))
     learnt = encoding.Encoding.learn(rows.where(F.col("is_training")))
-    return rows.select(
+    return learnt.with_indexes(rows).select(
         *TRACK_KEY,
         "is_training",
         learnt.block("offense_formation").alias("formation_vec"),
@@ -40,8 +40,8 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for every complete example: eleven numbers and three one-hot blocks."""
     examples = complete_examples(Season.from_parquet(spark, data_dir))
-    features = encoding.Encoding.learn(examples).array
-    return examples.select(*TRACK_KEY, features.alias("features"), "label")
+    learnt = encoding.Encoding.learn(examples)
+    return learnt.with_indexes(examples).select(*TRACK_KEY, learnt.array.alias("features"), "label")
 
 
 def row_split(spark: SparkSession, data_dir: str) -> DataFrame:

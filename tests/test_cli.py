@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from snapsight.cli import main
+from snapsight.models.forest import RecipientModel
 from snapsight.plans import features_sql
 from snapsight.plans.catalog import JOBS
 from tests.helpers import assert_same_rows, run_sql
@@ -26,7 +27,7 @@ def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(out), run_sql(features_sql.SNAP_FRAMES, tiny_dir))
 
 
-def test_only_incremental_jobs_take_a_state_folder(spark, tiny_dir, tmp_path):
+def test_only_jobs_that_store_something_take_a_state_folder(spark, tiny_dir, tmp_path):
     main(["run", "stream_snap_frames", tiny_dir, "--state", str(tmp_path)])
     assert (tmp_path / "rows").is_dir()
     with pytest.raises(SystemExit, match="keeps no state"):
@@ -37,12 +38,17 @@ def test_load_then_train_then_score(spark, tiny_dir, small_dir, tmp_path, capsys
     warehouse, model, scores = (str(tmp_path / name) for name in ("warehouse", "model", "scores"))
     main(["load", small_dir, warehouse])
     training = ["train", warehouse, "--format", "warehouse", "--model", model]
-    main([*training, "--num-trees", "3", "--max-depth", "1", "2", "--min-child-rows", "5"])
+    grid = "--num-trees 3 --max-depth 1 2 --min-child-rows 5 --feature-subset onethird"
+    main([*training, *grid.split(), "--metric", "pr_auc"])
+    assert RecipientModel.load(spark, model).settings.feature_subset == "onethird"
     printed = capsys.readouterr().out
     assert all(name in printed for name in ("rejected_lines", "percentage", "is_best", "roc_auc"))
 
-    main(["score", tiny_dir, model, "--format", "parquet", "--out", scores])
+    main(["score", tiny_dir, model, "--format", "parquet", "--threshold", "0.3", "--out", scores])
     complete = run_sql(features_sql.COMPLETE_EXAMPLES, tiny_dir)
-    assert spark.read.parquet(scores).where("probability BETWEEN 0 AND 1").count() == len(complete)
+    scored = spark.read.parquet(scores).toPandas()
+    assert scored.probability.between(0, 1).sum() == len(complete)
+    assert scored.probability.between(0.3, 0.5).any()
+    assert (scored.prediction == (scored.probability >= 0.3)).all()
     with pytest.raises(SystemExit, match="not empty"):
         main(training)

@@ -5,6 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from snapsight import Season
 from snapsight.columns import CATEGORIES, NUMERIC_FEATURES, PLAY_KEY, TRACK_KEY
@@ -14,6 +16,7 @@ from snapsight.models.balance import ClassCounts, ClassWeights, with_class_weigh
 from snapsight.models.encoding import Encoding
 from snapsight.operators.examples import complete_examples, labeled_examples
 from snapsight.plans import features, model_inputs
+from snapsight.sources.literals import small_table
 from tests.helpers import assert_same_rows, values
 from tests.samples import HAND_MADE, season_of
 
@@ -27,14 +30,19 @@ def assert_share(chosen: int, total: int, share: float):
     assert abs(chosen - share * total) <= 2 * math.sqrt(total) + 1
 
 
-def test_vocabularies_fall_by_frequency_then_rise_by_name(examples):
+@pytest.mark.parametrize("fetched", [7, 8])
+def test_vocabularies_fall_by_frequency_then_rise_by_name(examples, monkeypatch, fetched):
+    monkeypatch.setattr(encoding, "FETCHED_VALUES", fetched)
     learnt = Encoding.learn(examples)
-    assert learnt.vocabularies == {
+    expected = {
         "offense_formation": ["SHOTGUN", "I_FORM"],
         "receiver_alignment": ["2x2", "2x1"],
         "roster_position": ["WR", "RB", "TE", "QB"],
     }
-    assert len(learnt.slot_features) == 19
+    assert values(learnt.vocabulary, "column_name", "category_index", "category") == [
+        (name, *entry) for name, known in expected.items() for entry in enumerate(known)
+    ]
+    assert learnt.width == 19 and learnt.slots["roster_position"] == range(15, 19)
 
 
 def test_vectors_equal_those_of_the_stock_mllib_stages(spark, small_dir):
@@ -54,27 +62,34 @@ def test_vectors_equal_those_of_the_stock_mllib_stages(spark, small_dir):
 
 def test_null_and_unseen_categories_are_all_zeros(spark):
     rows = spark.sql("SELECT * FROM VALUES (''), ('b'), ('new'), (NULL) AS rows (kind)")
-    slots = Encoding([], {"kind": ["b", ""]}).block("kind")
-    assert values(rows.withColumn("slots", slots)) == [
-        (None, [0, 0]),
-        ("", [0, 1]),
-        ("b", [1, 0]),
-        ("new", [0, 0]),
-    ]
-    assert rows.select(Encoding([], {"kind": []}).block("kind")).distinct().first()[0] == []
+
+    def slots(*known):
+        seen = small_table(spark, [{"kind": kind} for kind in (*known, None)], "kind string")
+        learnt = Encoding.learn(seen, [], ["kind"])
+        return values(learnt.with_indexes(rows).select("kind", learnt.block("kind")))
+
+    assert slots("b", "b", "") == [(None, [0, 0]), ("", [0, 1]), ("b", [1, 0]), ("new", [0, 0])]
+    assert [block for _, block in slots()] == [[]] * 4
 
 
 def test_a_null_number_is_an_error_unless_it_is_filled(examples):
-    slots = Encoding.learn(examples).array
+    learnt = Encoding.learn(examples)
     with pytest.raises(PySparkException, match="Feature mean_direction is null"):
-        examples.select(slots).collect()
-    assert len(examples.fillna(0.0).select(slots).collect()) == 8
+        learnt.with_indexes(examples).select(learnt.array).collect()
+    assert len(learnt.with_indexes(examples.fillna(0.0)).select(learnt.array).collect()) == 8
+
 
+def test_a_large_vocabulary_is_learnt_stored_and_encoded_sparsely(spark, tmp_path, like_large_data):
+    kind = F.format_string("%05d", F.least("id", F.lit(69_999)))
+    rows = spark.range(100_000).select(F.col("id").cast("double"), kind.alias("kind"))
+    Encoding.learn(rows, ["id"], ["kind"]).save(spark, str(tmp_path))
+    loaded = Encoding.load(spark, str(tmp_path))
+    assert loaded.widths == {"kind": 70_000}
 
-def test_an_oversized_vocabulary_is_refused_rather_than_cut(examples, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_SLOTS", 7)
-    with pytest.raises(ValueError, match="more than 7 distinct values"):
-        Encoding.learn(examples)
+    indexed = loaded.with_indexes(rows)
+    assert indexed.where("kind_index = (int(kind) + 1) % 70000").count() == 100_000
+    (vector,) = loaded.with_vector(indexed.where("id = 66000")).select("features").first()
+    assert isinstance(vector, SparseVector) and vector == SparseVector(70_001, {0: 66e3, 66_002: 1})
 
 
 def test_each_class_weighs_half_of_the_total(examples):

@@ -1,5 +1,6 @@
 """Training, tuning and explaining, with small forests on made-up examples."""
 
+import re
 from collections import defaultdict
 from dataclasses import replace
 from itertools import product
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapsight.columns import NUMERIC_FEATURES, PLAY_KEY, TRACK_KEY
 from snapsight.functions.splits import train_or_test
-from snapsight.models import experiments
+from snapsight.models import experiments, training
 from snapsight.models.balance import ClassCounts
 from snapsight.models.encoding import Encoding
 from snapsight.models.explain import explain_scores, feature_importance
@@ -22,9 +23,9 @@ from snapsight.models.forest import (
     settings_grid,
 )
 from snapsight.models.linear import logistic_coefficients
-from snapsight.models.training import best_settings, train
+from snapsight.models.training import Candidate, best_settings, train
 from snapsight.workspace import materialize
-from tests.helpers import assert_same_rows, pairwise_auc, rows_by, values
+from tests.helpers import assert_same_rows, pairwise_auc, physical_plan, rows_by, values
 
 SMALL = ForestSettings(num_trees=12, max_depth=4, min_child_rows=10)
 ROWS = 3_000
@@ -81,6 +82,10 @@ def share_of_positives(node) -> float:
     return node.impurityStats[1] / sum(node.impurityStats)
 
 
+def feature_at(encoding: Encoding, slot: int) -> str:
+    return next(name for name, slots in encoding.slots.items() if slot in slots)
+
+
 def weighted_gini(node) -> float:
     return sum(node.impurityStats) * 2 * share_of_positives(node) * (1 - share_of_positives(node))
 
@@ -127,6 +132,7 @@ def test_neither_test_rows_nor_partitioning_affect_the_model(run):
     )
     other = train(altered.repartition(5), [SMALL]).model
     assert other.encoding == run.model.encoding
+    assert_same_rows(other.encoding.vocabulary, run.model.encoding.vocabulary)
     assert_same_rows(other.score(run.examples), run.scores())
 
 
@@ -147,12 +153,21 @@ def test_tuning_refits_the_best_point_on_all_training_rows(examples):
     assert [point for point, row in report.items() if row.is_best] == [(12, 4)]
     assert report[12, 4].validation_auc == max(row.validation_auc for row in report.values())
     assert report[1, 0].validation_auc == 0.5
+    assert report[12, 4].validation_pr_auc > report[1, 0].validation_pr_auc
     ((fit_rows, validation_rows),) = {(r.fit_rows, r.validation_rows) for r in report.values()}
     assert fit_rows + validation_rows == tuned.classes.total
     assert fit_rows / tuned.classes.total == pytest.approx(0.8, abs=0.04)
     assert_same_rows(tuned.scores(), train(examples, [SMALL]).scores())
 
 
+@pytest.mark.parametrize(("metric", "depth"), [("roc_auc", 1), ("pr_auc", 2)])
+def test_the_chosen_metric_decides_the_tuning(examples, monkeypatch, metric, depth):
+    shallow, deep = settings_grid(num_trees=[1], max_depth=[1, 2])
+    results = [Candidate(shallow, 8, 2, 0.9, 0.4), Candidate(deep, 8, 2, 0.8, 0.5)]
+    monkeypatch.setattr(training, "try_on_holdout", lambda *_: results)
+    assert train(examples, [shallow, deep], metric=metric).model.settings.max_depth == depth
+
+
 def test_ties_go_to_fewer_trees_and_then_to_less_depth():
     small, deep, large, both = settings_grid(num_trees=[50, 200], max_depth=[5, 10])
     assert best_settings({both: 0.7, large: 0.7, deep: 0.7, small: None}) == deep
@@ -192,7 +207,7 @@ def test_importance_equals_the_mean_share_of_the_gini_decrease(spark, run, trees
             for n in splits
         ]
         for node, decrease in zip(splits, decreases):
-            feature = encoding.slot_features[node.split.featureIndex]
+            feature = feature_at(encoding, node.split.featureIndex)
             expected[feature] += decrease / sum(decreases) / len(trees)
     ranking = feature_importance(spark, run.model)
     assert dict(values(ranking, "feature", "importance")) == pytest.approx(expected)
@@ -203,7 +218,8 @@ def test_importance_equals_the_mean_share_of_the_gini_decrease(spark, run, trees
 def test_contributions_equal_a_walk_of_each_row_down_each_tree(run, trees):
     encoding = run.model.encoding
     expected = defaultdict(float)
-    rows = run.examples.select("play_id", "player_id", encoding.vector).collect()
+    vectors = encoding.with_vector(encoding.with_indexes(run.examples))
+    rows = vectors.select("play_id", "player_id", "features").collect()
     for (play_id, player_id, slots), tree in product(rows, trees):
         node = tree[0]
         while node.leftChild >= 0:
@@ -211,7 +227,7 @@ def test_contributions_equal_a_walk_of_each_row_down_each_tree(run, trees):
             goes_left = slots[slot] in border if categories > 0 else slots[slot] <= border[0]
             child = tree[node.leftChild if goes_left else node.rightChild]
             step = share_of_positives(child) - share_of_positives(node)
-            expected[play_id, player_id, encoding.slot_features[slot]] += step / len(trees)
+            expected[play_id, player_id, feature_at(encoding, slot)] += step / len(trees)
             node = child
     found = rows_by(explain_scores(run.model, run.examples), "play_id", "player_id", "feature")
     assert expected.keys() <= found.keys()
@@ -236,6 +252,14 @@ def test_contributions_add_up_to_each_probability(run):
     assert (parts[parts.feature == "shift_numeric"].contribution == 0).all()
 
 
+def test_contributions_are_the_same_without_broadcasts(run, request):
+    expected = explain_scores(run.model, run.examples).drop("contribution_rank").toArrow()
+    request.getfixturevalue("like_large_data")
+    parts = explain_scores(run.model, run.examples)
+    assert not re.search(r"BroadcastHashJoin \[tree|Join \[game_id", physical_plan(parts))
+    assert_same_rows(parts.drop("contribution_rank"), expected)
+
+
 def test_a_forest_without_splits_credits_nothing(spark, examples):
     stumps = TrainingSet(examples).fit(replace(SMALL, min_child_rows=ROWS))
     assert set(stumps.importances().values()) == {0}
@@ -276,7 +300,8 @@ def test_a_backtest_learns_from_earlier_weeks_only(examples):
 
 
 def test_logistic_coefficients_equal_those_of_newtons_method(examples):
-    table = examples.select(Encoding.learn(examples).array.alias("slots"), "label").toPandas()
+    learnt = Encoding.learn(examples)
+    table = learnt.with_indexes(examples).select(learnt.array.alias("slots"), "label").toPandas()
     slots, labels = np.stack(table.slots), table.label.to_numpy()
     spread = slots.std(axis=0)
     scaled = (slots - slots.mean(axis=0)) / np.where(spread > 0, spread, np.inf)
