@@ -61,12 +61,7 @@ class Trees:
         by_depth = np.argsort(depth, kind="stable")
         self.levels = np.split(by_depth, run_starts(depth[by_depth]))[2:]
 
-        @cache
-        def features(names: tuple[str, ...], context: tuple[str, ...]) -> list[int]:
-            own = [vocabulary[name] for name in names if name in vocabulary]
-            return own + [vocabulary[name] + 1 for name in context if name in vocabulary]
-
-        named = list(map(features, forest.names, _contexts(forest)))
+        named = _name_features(forest, vocabulary)
         bands = self._measure_bands(forest) + np.arange(0, _MEASURE_FEATURES, _BANDS)
         name_features = np.fromiter(chain.from_iterable(named), np.int64)
         self.feature = np.concatenate([name_features, bands.ravel()])
@@ -205,13 +200,23 @@ def _fit(pages: list[str], texts: list[str], steps: int, penalty: float) -> Cont
     return ContentModel(vocabulary, weights, transitions)
 
 
-def _contexts(forest: Forest) -> list[tuple[str, ...]]:
-    """Per node, the names of its nearest ancestor that is more than a bare box or running text."""
-    contexts = []
-    for parent in forest.parent:
-        names = forest.names[parent] if parent >= 0 else ()
-        contexts.append(contexts[parent] if len(names) == 1 and names[0] in _BARE else names)
-    return contexts
+def _name_features(forest: Forest, vocabulary: dict[str, int]) -> list[list[int]]:
+    """Per node, the rows of its known names and of its nearest telling ancestor's.
+
+    An ancestor tells something if it is known as more than a bare box or running text.
+    """
+
+    @cache
+    def rows(names: tuple[str, ...]) -> tuple[list[int], list[int]]:
+        known = [name for name in names if name in vocabulary]
+        return [vocabulary[n] for n in known], [vocabulary[n] + 1 for n in known if n not in _BARE]
+
+    features, passed_down = [], []
+    for parent, names in zip(forest.parent, forest.names):
+        (own, as_context), context = rows(names), passed_down[parent] if parent >= 0 else []
+        features.append(own + context)
+        passed_down.append(as_context or context)
+    return features
 
 
 def _true_states(forest: Forest, trees: Trees, texts: list[str]) -> np.ndarray:

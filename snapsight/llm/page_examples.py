@@ -16,13 +16,13 @@ FRAME_NAMES = "col container content inner layout main page row site wrap wrappe
 MENU_NAMES = """breadcrumb breadcrumbs links menu nav navbar navigation pager pagination
     recommended related related-posts share social tags toc""".split()
 NOTICE_NAMES = """ad ads advert advertisement alert banner byline complementary consent contentinfo
-    cookie cookie-banner cookies copyright disclaimer foot footer header legal login masthead modal
-    newsletter notice popup promo side sidebar site-footer site-header sponsor sponsored subscribe
-    teaser topbar widget""".split()
+    cookie cookie-banner cookies copyright dialog disclaimer foot footer header legal login masthead
+    modal newsletter notice popup promo side sidebar site-footer site-header sponsor sponsored
+    subscribe teaser topbar widget""".split()
 COMMENT_NAMES = "comment comment-list comments discussion replies responses".split()
 
 
-def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """Made-up pages in many layouts: ``html`` and its main ``text``."""
     writer = _PageWriter(random.Random(seed))
     return small_table(spark, (writer.page() for _ in range(count)), "html string, text string")
@@ -32,42 +32,51 @@ class _PageWriter:
     def __init__(self, chance: random.Random):
         self._chance = chance
         self._main_text: list[str] = []
+        self._uses_names = True
 
     def page(self) -> dict[str, str]:
         self._main_text = []
-        body = self._article() if self._chance.random() < 0.96 else ""
-        for _ in range(self._chance.choice((0, 0, 0, 1, 4))):
+        pick = self._chance.choice
+        self._uses_names = self._chance.random() < 0.75
+        body = self._article() if self._chance.random() < 0.97 or not self._uses_names else ""
+        for _ in range(pick((0, 0, 0, 1, 4))):
             body = self._element("div", body) if body else ""
-        for _ in range(self._chance.choice((0, 0, 1, 2))):
-            frame = self._chance.choice(("main", "div", "section", *FRAME_NAMES))
+        for _ in range(pick((0, 0, 1, 2))):
+            frame = pick(("main", "div", "section", *FRAME_NAMES))
             body = self._element(frame, self._clutter(1) + body + self._clutter(1))
+        if self._chance.random() < 0.08:
+            cells = self._words(4), self._links(), body, self._words(12)
+            body = "<table><tr><td>{}<tr><td>{}<td>{}</td><tr><td>{}</table>".format(*cells)
         body = self._clutter(3) + body + self._clutter(3)
         page = f"<html><head><title>{self._words(6)}</title></head><body>{body}</body></html>"
         is_fragment = self._chance.random() < 0.25
         return {"html": body if is_fragment else page, "text": " ".join(self._main_text)}
 
     def _article(self) -> str:
-        name = self._chance.choice((*["article"] * 6, *["div"] * 4, "main", *ARTICLE_NAMES))
+        pick = self._chance.choice
+        name = pick((*["article"] * 6, "div", "div", "", "", "main", *ARTICLE_NAMES))
         # Without a telling name, only its length sets an article apart.
-        longest = self._chance.choice((30, 60, 150) if name == "div" else (1, 3, 15, 60, 150))
-        blocks = []
-        if self._chance.random() < 0.7:
-            blocks.append(f"<h1>{self._content(min(longest, 10))}</h1>")
-        for _ in range(self._chance.randint(2 if name == "div" else 1, 6)):
-            blocks.append(self._article_block(longest))
-            if self._chance.random() < 0.15:
-                blocks.append(self._boilerplate(named=True))
-        return self._element(name, "".join(blocks))
-
-    def _article_block(self, longest: int) -> str:
+        is_named = self._uses_names and name not in ("div", "")
+        longest = pick((1, 3, 15, 60, 150) if is_named else (30, 60, 150))
+        title = f"<h1>{self._content(min(longest, 10))}</h1>" if pick((1, 1, 1, 0)) else ""
+        paragraph, blocks = pick((*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br><br>")), ""
+        for _ in range(self._chance.randint(1 if is_named else 2, 6)):
+            blocks += self._article_block(paragraph, longest)
+            if self._uses_names and self._chance.random() < 0.15:
+                blocks += self._boilerplate(named=True)
+        if self._chance.random() < 0.3:
+            blocks = self._element(pick(("div", "section", *ARTICLE_NAMES)), blocks)
+            blocks += self._boilerplate(named=True) if self._uses_names and pick((0, 1)) else ""
+        return self._element(name, title + blocks) if name else title + blocks
+
+    def _article_block(self, paragraph: str, longest: int) -> str:
         shapes = (
-            *["<p>{}</p>"] * 10,
+            *[paragraph] * 14,
             '<p>{} <a href="/">{}</a> {}</p>',
             '<p>{} <span class="term">{}</span></p>',
             "<h2>{}</h2>",
             "<h3>{}</h3>",
             "<pre>{}</pre>",
-            "<div>{}</div>",
             "<blockquote><p>{}</p></blockquote>",
             "<ul><li>{}</li><li>{}</li></ul>",
             "<ol><li>{}</li><li>{}</li></ol>",
@@ -75,7 +84,6 @@ class _PageWriter:
             "<section><h2>{}</h2><p>{}</p></section>",
             "<figure><figcaption>{}</figcaption></figure>",
             "<table><thead><tr><th>{}</th></tr></thead><tbody><tr><td>{}</td></tr></tbody></table>",
-            "{}<br>{}<br>",
         )
         shape = self._chance.choice(shapes)
         return shape.format(*(self._content(longest) for _ in range(shape.count("{}"))))
@@ -87,26 +95,36 @@ class _PageWriter:
         pick, unnamed = self._chance.choice, () if named else ("div", "div")
         kind = self._chance.random()
         if kind < 0.3:
-            links = [f'<a href="/">{self._words(4)}</a>' for _ in range(self._chance.randint(1, 5))]
-            listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
             name = pick(("nav", "nav", "nav", "header", "footer", "aside", *unnamed, *MENU_NAMES))
-            return self._element(name, pick((listed, " | ".join(links))))
+            shape = pick(("{0}", "{0}", "<h3>{1}</h3>{0}", "<h3>{1}</h3>{0}<p>{2}</p>"))
+            return self._element(name, shape.format(self._links(), self._words(3), self._words(20)))
         if kind < 0.8:
             name = pick((*["header", "footer", "aside"] * 4, "hidden", *unnamed, *NOTICE_NAMES))
-            shape = pick(("{}", "{}", "<p>{}</p>", "<h1>{}</h1>", "<h3>{}</h3><p>{}</p>"))
-            longest = 6 if name == "div" else pick((8, 25, 80))
-            return self._element(name, shape.format(self._words(longest), self._words(longest)))
+            shape = pick(("{0}", "{0}", "<p>{0}</p>", "<h1>{1}</h1>", "<h3>{1}</h3><p>{0}</p>"))
+            longest = pick((8, 25, 80) if self._uses_names and name != "div" else (6, 25))
+            return self._element(name, shape.format(self._words(longest), self._words(4)))
         if kind < 0.86:
             shape = "<p>{}</p><label>{}</label><select><option>{}</select><button>{}</button>"
             fields = shape.format(*(self._words(most) for most in (20, 4, 2, 2)))
             return pick((f"<form>{fields}</form>", f"<button>{self._words(2)}</button>"))
-        reply = pick(("comment", "article", "div", "p"))
-        texts = (self._words(100) for _ in range(self._chance.randint(1, 4)))
-        replies = (self._element(reply, t if reply == "p" else f"<p>{t}</p>") for t in texts)
-        return self._element(pick(COMMENT_NAMES), "".join(replies))
+        reply, replies = pick(("comment", "article", "div", "p")), f"<h3>{self._words(2)}</h3>"
+        for _ in range(self._chance.randint(1, 4)):
+            text = self._words(100 if self._uses_names else 40)
+            author = f'<a href="/">{self._words(1)}</a> {self._words(3)}' if pick((1, 1, 0)) else ""
+            replies += self._element(reply, text if reply == "p" else f"{author}<p>{text}</p>")
+        return self._element(pick(COMMENT_NAMES), replies)
+
+    def _links(self) -> str:
+        links = [f'<a href="/">{self._words(4)}</a>' for _ in range(self._chance.randint(1, 5))]
+        listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
+        return self._chance.choice((listed, " | ".join(links)))
 
     def _element(self, name: str, inner: str) -> str:
-        """An element with that tag if there is one, mostly, and otherwise with that class or id."""
+        """An element with that tag if there is one, mostly, and otherwise with that class.
+
+        Pages that don't use names stand for sites whose class names are made by a machine.
+        """
+        name = name if self._uses_names else "div"
         has_tag = name in ("article", "footer", "header", "main", "nav")
         if name in ("aside", "div", "p", "section") or has_tag and self._chance.random() < 0.8:
             return f"<{name}>{inner}</{name}>"
