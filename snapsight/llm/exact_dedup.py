@@ -6,9 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsight.llm.buckets import BucketedFolder, default_buckets
 from snapsight.operators.joins import salted_join
-from snapsight.sources import files
+from snapsight.sources.bucketed import BucketedFolder, recorded_buckets
 from snapsight.workspace import materialize
 
 DIGEST = "text_sha256"
@@ -39,14 +38,8 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        existing = files.glob(spark, f"{path}/buckets-*")
-        if existing:
-            buckets = int(existing[0].rpartition("-")[2])
-        else:
-            buckets = buckets or default_buckets(spark)
-            files.touch(spark, f"{path}/buckets-{buckets}/_INDEX")
-        schema = f"{DIGEST} string, keep_id long"
-        self._folder = BucketedFolder(spark, f"{path}/buckets-{buckets}", schema, DIGEST, buckets)
+        schema, buckets = f"{DIGEST} string, keep_id long", recorded_buckets(spark, path, buckets)
+        self._folder = BucketedFolder(spark, path, schema, [DIGEST], buckets)
 
     def entries(self) -> DataFrame:
         """The ``text_sha256`` and ``keep_id`` of every admitted text."""

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsight.llm.arrays import find
-from snapsight.llm.buckets import BucketedFolder, default_buckets
 from snapsight.llm.parcels import PARCELS, Entries, Router, gather
+from snapsight.sources.bucketed import BucketedFolder, default_buckets
 from snapsight.workspace import ScratchFolder
 
 # Rows are megabytes long and compressed already.
@@ -30,7 +30,7 @@ class Shelf:
         self._folder = ScratchFolder(spark, "shelf")
         schema = rows.schema.toNullable().toDDL()
         stored = BucketedFolder(
-            spark, self._folder.path, schema, "bucket", default_buckets(spark), _PARQUET_OPTIONS
+            spark, self._folder.path, schema, ["bucket"], default_buckets(spark), _PARQUET_OPTIONS
         )
         with _releasing_shuffles(spark):
             stored.append(rows)
