@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from snapsight.functions.arithmetic import value_range
 
+STRETCH_FRAMES = 4096
+
 
 def play_date() -> Column:
     """The calendar day of ``frame_time``. That has no zone, so the session's plays no part."""
     return F.col("frame_time").cast("date")
 
 
+def stretch_of_track() -> Column:
+    """Numbers the runs of ``STRETCH_FRAMES`` frame ids, into which ordered work cuts a track."""
+    return F.floor(F.col("frame_id") / STRETCH_FRAMES)
+
+
 def last_sighting(where: Column | None = None) -> Column:
     """Aggregate: ``frame_id``, ``x`` and ``y`` of the latest frame, as a struct.
 

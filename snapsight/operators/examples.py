@@ -18,8 +18,9 @@ from snapsight.columns import (
     TRACK_KEY,
 )
 from snapsight.functions.flags import flag_to_double, is_true
-from snapsight.operators.frames import eligible_presnap_frames, with_play_dates
+from snapsight.operators.frames import Facts, eligible_presnap_frames, with_play_dates
 from snapsight.operators.joins import lookup
+from snapsight.operators.partials import running_partials, with_measures
 from snapsight.operators.tracks import summarize_tracks
 from snapsight.sources.season import Season
 from snapsight.workspace import materialize
@@ -61,6 +62,16 @@ def labeled_examples(season: Season) -> DataFrame:
     return with_label(season, presnap_features(season, *OUTCOME_FLAGS))
 
 
+def examples_by_frame(season: Season) -> DataFrame:
+    """Each labelled example as it stood in each of its pre-snap frames, with ``frames_to_snap``."""
+    listed = Facts(season.plays(*PLAY_CATEGORIES), PLAY_KEY)
+    flags = Facts(season.player_plays(*MOTION_FLAGS, *OUTCOME_FLAGS), PLAYER_PLAY_KEY, "left")
+    frames = eligible_presnap_frames(season, listed, flags)
+    running = running_partials(frames, "snap_frame", *CATEGORIES, *MOTION_FLAGS, *OUTCOME_FLAGS)
+    timed = running.withColumn("frames_to_snap", F.col("snap_frame") - F.col("frame_id"))
+    return with_label(season, with_measures(timed))
+
+
 def with_label(season: Season, features: DataFrame) -> DataFrame:
     """Add ``got_ball``, the numeric flags and the ``label`` to feature rows with their outcomes."""
     judged = features.withColumn("got_ball", is_true(season.rules.got_ball))

@@ -67,9 +67,9 @@ def with_facts(season: Season, frames: DataFrame, *facts: Facts) -> DataFrame:
     ).drop("_track")
 
 
-def eligible_players(season: Season) -> Facts:
-    """Keeps the frames of those who can be given the ball, and adds their ``roster_position``."""
-    return Facts(season.roster().where(season.rules.is_eligible), ["player_id"])
+def eligible_players(season: Season, how: str = "inner") -> Facts:
+    """The ``roster_position`` of those who can be given the ball."""
+    return Facts(season.roster().where(season.rules.is_eligible), ["player_id"], how)
 
 
 def with_play_dates(season: Season, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsight.columns import DATED_PLAY_KEY, PLAY_CATEGORIES, PLAY_KEY, TRACK_KEY
-from snapsight.operators import examples, frames, headings, tracks
+from snapsight.operators import defenders, examples, frames, headings, tracks
 from snapsight.sources.season import Season
 
 PREVIEW_ROWS = 10
@@ -61,6 +61,12 @@ def presnap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.presnap_features(Season.from_parquet(spark, data_dir))
 
 
+def nearest_defender_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much room the nearest opponent gives each eligible player, and how often they change."""
+    season = Season.from_parquet(spark, data_dir)
+    return defenders.defender_features(defenders.nearest_defenders(season))
+
+
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten feature rows with the lowest keys: a quick look that is the same on every run."""
     return presnap_features(spark, data_dir).orderBy(*TRACK_KEY).limit(PREVIEW_ROWS)

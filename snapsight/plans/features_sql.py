@@ -154,3 +154,37 @@ SELECT game_id, play_id, player_id, play_date, roster_position, label,
         max_acceleration, total_distance, mean_direction, change_in_direction]) AS value
 FROM ({LABELED_EXAMPLES})
 """
+
+NEAREST_DEFENDER_FEATURES = f"""
+WITH kept AS (
+    FROM ({TAG_PRESNAP_FRAMES})
+    WHERE frame_type = 'before_snap' AND club <> 'football'
+      AND player_id IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY game_id, play_id, play_date, player_id, frame_id
+        ORDER BY file_week DESC, x DESC, y DESC, club DESC
+    )
+),
+nearest AS (
+    SELECT game_id, play_id, own.player_id, play_date, frame_id, other.player_id AS defender_id,
+           (other.x - own.x) * (other.x - own.x) + (other.y - own.y) * (other.y - own.y) AS squared
+    FROM kept own JOIN kept other USING (game_id, play_id, play_date, frame_id)
+    WHERE own.club <> other.club
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY game_id, play_id, play_date, own.player_id, frame_id
+        ORDER BY round(squared, 6), other.player_id
+    )
+),
+compared AS (
+    SELECT *, sqrt(squared) AS cushion, defender_id <> lag(defender_id) OVER (
+        PARTITION BY game_id, play_id, play_date, player_id ORDER BY frame_id
+    ) AS changed
+    FROM nearest
+)
+SELECT game_id, play_id, player_id, play_date, count(cushion) AS frames,
+       avg(cushion) AS mean_cushion, min(cushion) AS min_cushion,
+       arg_max(cushion, frame_id) AS final_cushion, arg_max(defender_id, frame_id) AS defender_id,
+       count(*) FILTER (changed) AS defender_changes
+FROM ({PRESNAP_FEATURES}) LEFT JOIN compared USING (game_id, play_id, player_id, play_date)
+GROUP BY game_id, play_id, player_id, play_date
+"""

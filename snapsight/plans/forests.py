@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from snapsight.columns import (
     DATED_PLAY_KEY,
+    MEASURES,
     NUMERIC_FEATURES,
     PLAYER_PLAY_KEY,
     TEAM_MEASURES,
     TRACK_KEY,
 )
 from snapsight.functions.splits import TEST, in_training_weeks
-from snapsight.functions.vectors import apply_threshold
+from snapsight.functions.vectors import RECALL_THRESHOLD, apply_threshold
 from snapsight.models import experiments, explain, linear
 from snapsight.models.forest import (
     DEFAULT_FOREST,
@@ -27,10 +28,12 @@ from snapsight.models.forest import (
     TrainingSet,
     settings_grid,
 )
-from snapsight.models.training import TrainingRun, train
+from snapsight.models.training import PR_AREA, TrainingRun, compare_settings, divide, train
 from snapsight.operators.examples import (
     complete_examples,
     complete_examples_by_week,
+    examples_by_frame,
+    is_complete,
     labeled_examples,
     set_aside_incomplete,
 )
@@ -60,6 +63,46 @@ def csv_to_model_report(
     return train(labeled_examples(season), grid).report()
 
 
+def csv_to_recipient_scores(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str = "",
+    *,
+    csv_dir: str = "",
+    grid: Sequence[ForestSettings] = tuple(settings_grid(feature_subset=["sqrt", "onethird"])),
+    metric: str = PR_AREA,
+    threshold: float = RECALL_THRESHOLD,
+) -> DataFrame:
+    """Tune and store a forest on the loaded season, and flag likely recipients in raw CSV files.
+
+    The grid point with the best holdout ``metric``, or the first of equals, is refitted on all
+    complete examples. The files lie in ``csv_dir``, by default in ``data_dir``, and never affect
+    the model. Their rejected lines and incomplete examples are set aside and counted.
+    """
+    examples = complete_examples(Season.from_parquet(spark, data_dir))
+    fit_rows, validation_rows = divide(examples, TRACK_KEY)
+    candidates = compare_settings(TrainingSet(fit_rows), validation_rows, grid)
+    winner, *others = sorted(candidates, key=lambda trial: -(trial.area(metric) or 0))
+    folder = folder or new_folder(spark, "scoring")
+    model = _stored(spark, TrainingSet(examples).fit(winner.settings), folder)
+
+    warehouse = load_warehouse(Deliveries.open(spark, csv_dir or data_dir), f"{folder}/warehouse")
+    logger.info("Set aside %d rejected lines.", warehouse.quarantine().count())
+    areas = {
+        "validation_pr_auc": winner.validation_pr_auc,
+        "runner_up_pr_auc": others[0].validation_pr_auc if others else None,
+    }
+    scores = model.score(use_all_cores(complete_examples(warehouse.season()))).select(
+        *TRACK_KEY,
+        "label",
+        "probability",
+        apply_threshold(F.col("probability"), threshold).alias("custom_prediction"),
+        F.lit(winner.settings.feature_subset).alias("feature_subset"),
+        *(F.lit(area).cast("double").alias(name) for name, area in areas.items()),
+    )
+    return through_parquet(scores, f"{folder}/scores")
+
+
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, grid: Sequence[ForestSettings] = (DEFAULT_FOREST,)
 ) -> DataFrame:
@@ -79,6 +122,11 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*TRACK_KEY, "label", "split", "raw_score", "probability", "prediction")
 
 
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's probabilities, band by band, against how often players really got the ball."""
+    return _train(spark, data_dir).calibration()
+
+
 def forest_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test examples, also called positive from a probability of 0.3 so as to miss fewer."""
     custom = apply_threshold(F.col("probability")).alias("custom_prediction")
@@ -158,6 +206,17 @@ def likely_recipient_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return likely_recipients(_score_later_weeks(Season.from_parquet(spark, data_dir)))
 
 
+def recipient_probability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each eligible player's chance develops frame by frame, by a model of seven weeks."""
+    season = Season.from_parquet(spark, data_dir)
+    model = TrainingSet(complete_examples_by_week(season).where(in_training_weeks())).fit()
+    moments = through_parquet(examples_by_frame(season))
+    scored = model.score(use_all_cores(moments.where(is_complete())))
+    timeline = scored.unionByName(moments.where(~is_complete()), allowMissingColumns=True)
+    moment = "frame_id", "frames_to_snap"
+    return timeline.select(*TRACK_KEY, *moment, *MEASURES, "label", "probability")
+
+
 def forest_vs_usage_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest beats a player's past usage, both measured on the same later examples."""
     season = Season.from_parquet(spark, data_dir)

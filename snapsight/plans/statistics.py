@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsight.operators import profiles
-from snapsight.operators.examples import is_complete
+from snapsight.operators import drift, profiles
+from snapsight.operators.examples import complete_examples_by_week, is_complete
 from snapsight.plans.features import labeled_examples
 from snapsight.sources.season import Season, read_table
 
@@ -36,3 +36,9 @@ def speed_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame
 def weekly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many plays, players and tracks each weekly file and the whole season hold."""
     return profiles.weekly_distinct_counts(read_table(spark, data_dir, "tracking"))
+
+
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from the first seven weeks, to tell when to refit."""
+    examples = complete_examples_by_week(Season.from_parquet(spark, data_dir))
+    return drift.weekly_feature_drift(examples)

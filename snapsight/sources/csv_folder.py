@@ -44,7 +44,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_of_source() -> Column:
-    """A delivery id made from the row's ``source``, with too many digits to meet a folder's name."""
+    """A delivery id made from the row's ``source``, longer than any folder's number."""
     return F.pmod(F.xxhash64("source"), F.lit(10**18)) + 10**18
 
 

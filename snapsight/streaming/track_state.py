@@ -5,41 +5,26 @@ tracks' *partials*. Only when the snap of a play that was seen before arrives, o
 its earlier frames read again. A batch therefore costs about its own size.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsight.columns import DATED_PLAY_KEY, FRAME_KEY, TRACK_KEY
-from snapsight.functions.kinematics import last_sighting
 from snapsight.operators.frames import Facts, eligible_players, precedes_snap, with_facts
 from snapsight.operators.joins import lookup, union_all
+from snapsight.operators.partials import PARTIAL_FIELDS, merge_partials, to_partials, with_measures
 from snapsight.sources.season import Season
 from snapsight.sources.stored import AppendTable, KeyedTable
 from snapsight.streaming.scope import TouchedPlays, within_games_of
 from snapsight.workspace import through_parquet
 
 _TRACK = "game_id long, play_id long, player_id long, play_date date, roster_position string"
-_SIGHTING = "frame_id long, file_week int, x double, y double"
-_FRAMES = f"{_TRACK}, {_SIGHTING}, s double, a double, dis double, dir double, snap_frame long"
-_PARTIALS = (
-    f"{_TRACK}, snap_frame long, last struct<{_SIGHTING}>, "
-    "count_s long, sum_s double, max_s double, count_a long, sum_a double, max_a double, "
-    "sum_dis double, count_dir long, sum_dir double, min_dir double, max_dir double"
+_FRAMES = (
+    f"{_TRACK}, snap_frame long, frame_id long, file_week int, "
+    "x double, y double, s double, a double, dis double, dir double"
 )
-# The statistics kept of each reading.
-_STATISTICS = {
-    "s": ("count", "sum", "max"),
-    "a": ("count", "sum", "max"),
-    "dis": ("sum",),
-    "dir": ("count", "sum", "min", "max"),
-}
-# For each statistic, the aggregate that takes it from frames and the one that merges partials.
-_AGGREGATES = {
-    "count": (F.count, F.sum),
-    "sum": (F.sum, F.sum),
-    "min": (F.min, F.min),
-    "max": (F.max, F.max),
-}
+_PARTIALS = f"{_TRACK}, snap_frame long, {PARTIAL_FIELDS}"
+_BY_TRACK = (*TRACK_KEY, "roster_position")
 
 
 class TrackState:
@@ -47,7 +32,7 @@ class TrackState:
 
     ``partials`` has a row per eligible player's track with frames before the snap, and a row
     without a player for each dated play that was seen, which holds its ``snap_frame`` if known.
-    ``frames`` keeps those players' frames, except the ones that were already known to come too late.
+    ``frames`` keeps those players' frames, except those already known to be from the snap on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, season: Season):
@@ -67,7 +52,8 @@ class TrackState:
         touched = TouchedPlays(seen)
         if not self.partials.has(name):
             self._revise(name, arrivals, seen, self.partials.read(among=touched.rows_of))
-        return touched, _summaries(self.partials.read(among=touched.rows_of))
+        tracks = self.partials.read(among=touched.rows_of).dropna(subset="player_id")
+        return touched, with_measures(tracks)
 
     def _revise(self, name: str, arrivals: Season, seen: DataFrame, known: DataFrame) -> None:
         is_first_batch = not self.partials.live()
@@ -80,60 +66,24 @@ class TrackState:
             arrivals, dated, eligible_players(arrivals), Facts(current, DATED_PLAY_KEY, "left")
         )
         self.frames.append(name, placed.where(F.isnull("snap_frame") | precedes_snap()))
-        parts = [_partials(self.frames.read(name).where(precedes_snap()))]
+        parts = [to_partials(self.frames.read(name).where(precedes_snap()), _BY_TRACK)]
 
         if not is_first_batch:
             moved = snaps.where("moved").drop("moved")
             earlier = self.frames.read_before(name).drop("snap_frame").where(within_games_of(moved))
             recounted = lookup(earlier, moved, DATED_PLAY_KEY, "inner").where(precedes_snap())
             standing = known.dropna(subset="player_id").join(moved, [*DATED_PLAY_KEY], "left_anti")
-            parts += _partials(recounted), standing.drop("snap_frame")
-        rows = _merged(union_all(parts)).unionByName(current, allowMissingColumns=True)
+            parts += to_partials(recounted, _BY_TRACK), standing.drop("snap_frame")
+        tracks = merge_partials(union_all(parts), _BY_TRACK)
+        rows = tracks.unionByName(current, allowMissingColumns=True)
         self.partials.merge(name, rows, replacing=known)
 
 
 def _snaps(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``snap_frame`` of each touched dated play, and whether it has ``moved`` for a known one."""
+    """The ``snap_frame`` of each touched dated play, and whether a known play's has ``moved``."""
     before = known.where(F.isnull("player_id")).withColumn("was_seen", F.lit(True))
     both = seen.dropna(subset="play_date").unionByName(before, allowMissingColumns=True)
     old = F.min("snap_frame")
     new = F.least(old, F.min("tagged"))
     moved = (F.count("was_seen") > 0) & ~new.eqNullSafe(old)
     return both.groupBy(*DATED_PLAY_KEY).agg(new.alias("snap_frame"), moved.alias("moved"))
-
-
-def _partials(frames: DataFrame) -> DataFrame:
-    return frames.groupBy(*TRACK_KEY, "roster_position").agg(
-        last_sighting().alias("last"),
-        *(_AGGREGATES[kind][0](of).alias(f"{kind}_{of}") for kind, of in _statistics()),
-    )
-
-
-def _merged(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*TRACK_KEY, "roster_position").agg(
-        F.max("last").alias("last"),
-        *(_AGGREGATES[kind][1](f"{kind}_{of}").alias(f"{kind}_{of}") for kind, of in _statistics()),
-    )
-
-
-def _summaries(partials: DataFrame) -> DataFrame:
-    def mean(reading: str) -> Column:
-        return F.try_divide(f"sum_{reading}", f"count_{reading}")
-
-    return partials.dropna(subset="player_id").withColumns(
-        {
-            "final_x": F.col("last.x"),
-            "final_y": F.col("last.y"),
-            "mean_speed": mean("s"),
-            "max_speed": F.col("max_s"),
-            "mean_acceleration": mean("a"),
-            "max_acceleration": F.col("max_a"),
-            "total_distance": F.col("sum_dis"),
-            "mean_direction": mean("dir"),
-            "change_in_direction": F.col("max_dir") - F.col("min_dir"),
-        }
-    )
-
-
-def _statistics() -> list[tuple[str, str]]:
-    return [(kind, reading) for reading, kinds in _STATISTICS.items() for kind in kinds]

@@ -129,7 +129,8 @@ def test_the_last_accepted_line_of_a_key_wins_whole(spark):
 
 
 def test_tables_survive_any_column_order_quoting_and_spelling(spark):
-    loaded = load_warehouse(deliveries_of(spark, as_csv_lines(HAND_MADE, random.Random(1)))).season()
+    lines = as_csv_lines(HAND_MADE, random.Random(1))
+    loaded = load_warehouse(deliveries_of(spark, lines)).season()
     for name in SEASON_TABLES:
         assert_same_rows(loaded.table(name), season_of(spark, **HAND_MADE).table(name))
 

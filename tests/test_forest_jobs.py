@@ -1,12 +1,16 @@
 """The model jobs, with their full-size forests, judged on rows they did not learn from."""
 
+from functools import cache
+
 import numpy as np
 import pytest
 
-from snapsight.columns import DATED_PLAY_KEY, TRACK_KEY
+from snapsight.columns import DATED_PLAY_KEY, MEASURES, TRACK_KEY
+from snapsight.models.forest import DEFAULT_FOREST, RecipientModel
 from snapsight.plans import forests, incremental
 from snapsight.plans.baseline_sql import USAGE_BASELINE_SCORES
 from snapsight.plans.features_sql import COMPLETE_EXAMPLES
+from snapsight.plans.ingest_sql import CSV_TO_LABELED_EXAMPLES
 from tests.helpers import pairwise_auc, rows_by, run_sql
 
 KEY = list(TRACK_KEY)
@@ -16,20 +20,39 @@ def as_pandas(table):
     return table.to_pandas().sort_values(KEY, ignore_index=True)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_fits():
+    """Jobs that begin by training the same grid on the same season share one run."""
+    train = cache(forests._train)
+
+    def train_once(spark, data_dir, grid=(DEFAULT_FOREST,)):
+        return train(spark, data_dir, tuple(grid))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forests, "_train", train_once)
+        yield
+
+
+@pytest.fixture(scope="module")
+def scoring_folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("scoring"))
+
+
 @pytest.fixture(scope="module")
-def examples(small_dir):
+def examples(large_dir):
     with_weeks = f"FROM ({COMPLETE_EXAMPLES}) LEFT JOIN games USING (game_id)"
-    return as_pandas(run_sql(with_weeks, small_dir))
+    return as_pandas(run_sql(with_weeks, large_dir))
 
 
 @pytest.fixture(scope="module")
-def scores(spark, small_dir):
-    return as_pandas(forests.forest_scores(spark, small_dir).toArrow())
+def scores(spark, large_dir):
+    return as_pandas(forests.forest_scores(spark, large_dir).toArrow())
 
 
 @pytest.fixture(scope="module")
-def later_scores(spark, small_dir):
-    return as_pandas(forests.saved_model_scores_new_weeks(spark, small_dir).toArrow())
+def later_scores(spark, large_dir, scoring_folder):
+    scores = forests.saved_model_scores_new_weeks(spark, large_dir, scoring_folder)
+    return as_pandas(scores.toArrow())
 
 
 def test_a_full_season_gives_a_good_model(spark, large_dir):
@@ -54,61 +77,80 @@ def test_every_complete_example_is_scored(scores, examples):
     assert scores.probability.between(0, 1).all()
     np.testing.assert_allclose(scores.raw_score, 200 * scores.probability)
     test = scores[scores.split == "test"]
-    assert pairwise_auc(test.probability, test.label) >= 0.6
+    assert pairwise_auc(test.probability, test.label) >= 0.73
 
 
-def test_training_summary(spark, small_dir, scores):
-    summary = rows_by(forests.training_summary(spark, small_dir), "label")
+def test_training_summary(spark, large_dir, scores):
+    summary = rows_by(forests.training_summary(spark, large_dir), "label")
     sizes = scores[scores.split == "train"].label.value_counts().to_dict()
     assert {label: row.examples for label, row in summary.items()} == sizes
 
 
-def test_the_lower_threshold_changes_calls_but_no_probability(spark, small_dir, scores):
-    eager = as_pandas(forests.forest_recall_threshold(spark, small_dir).toArrow())
+def test_the_lower_threshold_changes_calls_but_no_probability(spark, large_dir, scores):
+    eager = as_pandas(forests.forest_recall_threshold(spark, large_dir).toArrow())
     np.testing.assert_allclose(eager.probability, scores[scores.split == "test"].probability)
     assert (eager.custom_prediction == (eager.probability >= 0.3)).all()
     assert eager[eager.label == 1].custom_prediction.mean() >= 0.75
+    assert (eager.custom_prediction == 0).mean() >= 0.1
 
 
-def test_explanations_rebuild_the_scores(spark, small_dir, scores):
-    parts = forests.forest_prediction_explanations(spark, small_dir).toPandas().groupby(KEY)
+def test_explanations_rebuild_the_scores(spark, large_dir, scores):
+    parts = forests.forest_prediction_explanations(spark, large_dir).toPandas().groupby(KEY)
     rebuilt = parts.base_probability.first() + parts.contribution.sum()
     np.testing.assert_allclose(rebuilt, scores.probability)
 
 
-def test_holdout_tuning(spark, small_dir, scores):
-    report = rows_by(forests.forest_holdout_tuning(spark, small_dir), "num_trees", "max_depth")
+def test_calibration_shows_the_inflated_probabilities(spark, large_dir, scores):
+    report = forests.forest_calibration(spark, large_dir).toPandas().sort_values("band_no")
+    for split, own in scores.groupby("split"):
+        bands, edges = report[report.split == split], np.arange(11) / 10
+        assert bands.n.tolist() == np.histogram(own.probability, edges)[0].tolist()
+        assert bands.positives.sum() == own.label.sum() and (bands.n > 0).sum() >= 5
+        assert (bands.gap.isna() == (bands.n == 0)).all()
+        gap = (bands.gap * bands.n).sum() / len(own)
+        assert gap == pytest.approx((own.probability - own.label).mean()) and gap > 0.1
+        low, high = (half.positives.sum() / half.n.sum() for half in (bands[:5], bands[5:]))
+        assert high >= 2.5 * low
+
+
+def test_holdout_tuning(spark, large_dir, scores, tmp_path):
+    tuning = forests.forest_holdout_tuning(spark, large_dir, str(tmp_path))
+    report = rows_by(tuning, "num_trees", "max_depth")
     assert set(report) == {(50, 5), (50, 10), (200, 5), (200, 10)}
     (best,) = (row for row in report.values() if row.is_best)
-    assert best.validation_auc == max(row.validation_auc for row in report.values()) >= 0.55
+    assert best.validation_auc == max(row.validation_auc for row in report.values()) >= 0.73
+    stored = RecipientModel.load(spark, f"{tmp_path}/model").settings
+    assert (stored.num_trees, stored.max_depth) == (best.num_trees, best.max_depth)
     assert best.fit_rows + best.validation_rows == (scores.split == "train").sum()
 
 
-def test_cross_validation(spark, small_dir, examples):
-    report = forests.forest_cross_validation(spark, small_dir).toPandas()
+def test_cross_validation(spark, large_dir, examples, tmp_path):
+    report = forests.forest_cross_validation(spark, large_dir, str(tmp_path)).toPandas()
+    stored = RecipientModel.load(spark, f"{tmp_path}/model").settings
+    assert (report.is_best == (report.max_depth == stored.max_depth)).all()
     assert report.groupby("max_depth").n.sum().to_dict() == {5: len(examples), 10: len(examples)}
-    assert report.is_best.sum() == 3 and (report.roc_auc >= 0.6).all()
+    assert report.is_best.sum() == 3 and (report.roc_auc >= 0.72).all()
     assert (report[report.is_best].mean_pr_auc == report.mean_pr_auc.max()).all()
 
 
-def test_weekly_backtest(spark, small_dir, examples):
-    report = forests.forest_weekly_backtest(spark, small_dir).toPandas().set_index("week_no")
+def test_weekly_backtest(spark, large_dir, examples):
+    report = forests.forest_weekly_backtest(spark, large_dir).toPandas().set_index("week_no")
     sizes = examples.groupby("week_no").size()
     assert report.test_rows.to_dict() == sizes[1:].to_dict()
     assert report.train_rows.to_dict() == (sizes.cumsum() - sizes)[1:].to_dict()
-    assert report[report.train_rows >= 500].roc_auc.mean() >= 0.6
+    assert report.query("train_rows >= 1000 and test_rows >= 1000").roc_auc.min() >= 0.68
 
 
-def test_formation_features_add_nine_slots_and_lose_no_example(spark, small_dir, examples):
-    player, team = sorted(forests.forest_with_formation_features(spark, small_dir).collect())
+def test_formation_features_add_nine_slots_and_lose_no_example(spark, large_dir, examples):
+    player, team = sorted(forests.forest_with_formation_features(spark, large_dir).collect())
     assert team.width == player.width + 9
     assert (team.train_rows, team.test_rows) == (player.train_rows, player.test_rows)
     assert team.train_rows + team.test_rows == len(examples)
-    assert min(player.test_auc, team.test_auc) >= 0.6
+    assert min(player.test_auc, team.test_auc) >= 0.73
 
 
-def test_class_weights_raise_recall(spark, small_dir):
-    balanced, plain = sorted(forests.forest_class_weight_effect(spark, small_dir).collect())
+def test_class_weights_raise_recall(spark, large_dir):
+    balanced, plain = sorted(forests.forest_class_weight_effect(spark, large_dir).collect())
     assert balanced.recall > plain.recall
     assert (balanced.n, balanced.tp + balanced.fn) == (plain.n, plain.tp + plain.fn)
     for row in (balanced, plain):
@@ -116,44 +158,66 @@ def test_class_weights_raise_recall(spark, small_dir):
         assert row.roc_auc >= 0.6
 
 
-def test_position_matters_more_than_the_place_on_the_field(spark, small_dir):
-    ranking = rows_by(forests.forest_feature_importance(spark, small_dir), "feature")
+def test_position_matters_more_than_the_place_on_the_field(spark, large_dir):
+    ranking = rows_by(forests.forest_feature_importance(spark, large_dir), "feature")
     assert sorted(row.importance_rank for row in ranking.values()) == list(range(1, 15))
-    assert ranking["roster_position"].importance > ranking["final_x"].importance
+    for place in ("final_x", "final_y"):
+        assert ranking["roster_position"].importance > ranking[place].importance
 
 
-def test_logistic_coefficients_cover_every_slot(spark, small_dir, examples):
+def test_logistic_coefficients_cover_every_slot(spark, large_dir, examples):
     categories = examples[["offense_formation", "receiver_alignment", "roster_position"]]
-    found = rows_by(forests.logistic_coefficients(spark, small_dir), "slot")
+    found = rows_by(forests.logistic_coefficients(spark, large_dir), "slot")
     assert sorted(found) == list(range(-1, 11 + categories.nunique().sum()))
 
 
-def test_the_stored_model_scores_the_later_weeks(later_scores, examples):
+def test_the_stored_model_scores_the_later_weeks(spark, later_scores, examples, scoring_folder):
+    assert as_pandas(spark.read.parquet(f"{scoring_folder}/scores").toArrow()).equals(later_scores)
+    assert RecipientModel.load(spark, f"{scoring_folder}/model").settings == DEFAULT_FOREST
     later = examples[examples.week_no > 7].reset_index(drop=True)
     assert later_scores[[*KEY, "week_no", "label"]].equals(later[[*KEY, "week_no", "label"]])
-    assert pairwise_auc(later_scores.probability, later_scores.label) >= 0.6
+    assert pairwise_auc(later_scores.probability, later_scores.label) >= 0.73
+
+
+def test_a_timeline_ends_with_the_stored_models_score(spark, large_dir, later_scores):
+    timeline = forests.recipient_probability_timeline(spark, large_dir).toArrow().to_pandas()
+    assert (timeline.probability.isna() == timeline[list(MEASURES)].isna().any(axis=1)).all()
+    last = timeline.loc[timeline.groupby(KEY).frame_id.idxmax()]
+    np.testing.assert_allclose(later_scores[KEY].merge(last).probability, later_scores.probability)
+
+
+def test_a_tuned_model_flags_recipients_in_csv_files(spark, large_dir, tmp_path):
+    flagged = forests.csv_to_recipient_scores(spark, large_dir, str(tmp_path)).toPandas()
+    expected = run_sql(CSV_TO_LABELED_EXAMPLES, large_dir).to_pandas().dropna(subset=MEASURES)
+    assert len(flagged) == len(expected) == len(flagged.merge(expected))
+    assert pairwise_auc(flagged.probability, flagged.label) >= 0.72
+    assert (flagged.custom_prediction == (flagged.probability >= 0.3)).all()
+    assert flagged[flagged.label == 1].custom_prediction.mean() >= 0.75
+    assert (flagged.validation_pr_auc >= flagged.runner_up_pr_auc).all()
+    stored = RecipientModel.load(spark, f"{tmp_path}/model").settings
+    assert set(flagged.feature_subset) == {stored.feature_subset}
 
 
-def test_the_pick_is_the_stored_models_favourite(spark, small_dir, later_scores):
-    picks = as_pandas(forests.likely_recipient_per_play(spark, small_dir).toArrow())
+def test_the_pick_is_the_stored_models_favourite(spark, large_dir, later_scores):
+    picks = as_pandas(forests.likely_recipient_per_play(spark, large_dir).toArrow())
     favourites = later_scores.groupby(list(DATED_PLAY_KEY)).probability.idxmax()
     assert picks.player_id.tolist() == later_scores.player_id[favourites].tolist()
     assert picks.candidates.sum() == len(later_scores)
     assert picks.label.mean() > later_scores.label.mean()
 
 
-def test_forest_and_baseline_are_measured_on_the_same_rows(spark, small_dir, later_scores):
-    usage = run_sql(USAGE_BASELINE_SCORES, small_dir).to_pandas().drop(columns="label")
+def test_forest_and_baseline_are_measured_on_the_same_rows(spark, large_dir, later_scores):
+    usage = run_sql(USAGE_BASELINE_SCORES, large_dir).to_pandas().drop(columns="label")
     both = later_scores.merge(usage, how="left").fillna({"score": 0})
-    report = rows_by(forests.forest_vs_usage_baseline(spark, small_dir), "scorer")
+    report = rows_by(forests.forest_vs_usage_baseline(spark, large_dir), "scorer")
     for scorer, score in [("forest", both.probability), ("usage_baseline", both.score)]:
         assert report[scorer].n == len(both)
         assert report[scorer].roc_auc == pytest.approx(pairwise_auc(score, both.label))
 
 
-def test_streamed_scores_equal_batch_scores(spark, small_dir, later_scores, examples, tmp_path):
+def test_streamed_scores_equal_batch_scores(spark, large_dir, later_scores, examples, tmp_path):
     def stream():
-        table = incremental.stream_recipient_scores(spark, small_dir, str(tmp_path))
+        table = incremental.stream_recipient_scores(spark, large_dir, str(tmp_path))
         return as_pandas(table.toArrow())
 
     streamed = stream()
