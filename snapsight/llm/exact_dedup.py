@@ -51,7 +51,7 @@ class DigestIndex:
         return aligned.join(self.entries().select(DIGEST).hint("merge"), DIGEST, "left_anti")
 
     def admit(self, candidates: DataFrame) -> None:
-        """Append the unseen ones of distinct digests. Repeating a call, or a failed one, is safe."""
+        """Append the unseen ones of distinct digests. Repeating any call is safe."""
         self._folder.append(self.unseen(candidates.select(DIGEST, "keep_id")))
 
 

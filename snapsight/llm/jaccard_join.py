@@ -156,7 +156,7 @@ class JaccardJoin:
         )
         postings = salted_join(postings, contested, ["token"], "inner")
         side = F.struct((F.col("component") == F.col("largest")).alias("is_largest"), "component")
-        postings = through_parquet(postings.select("token", "cell", "size", "rest", side.alias("side")))
+        postings = through_parquet(postings.withColumn("side", side).drop("component", "largest"))
 
         smaller = postings.where(~F.col("side.is_largest"))
         others = smaller.select("token", F.struct("cell", "size", "rest", "side").alias("other"))
@@ -165,7 +165,7 @@ class JaccardJoin:
         return passed.select("cell", "other.cell").toDF("left", "right").distinct()
 
     def _may_match(self) -> Column:
-        """The length and position filters: can the sets link if this is their first common token?"""
+        """Length and position filters: can the sets link if this is their first common token?"""
         return self._links(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"))
 
     def _links(self, overlap: Column, both_sizes: Column) -> Column:
@@ -174,8 +174,8 @@ class JaccardJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of different originals that link, with their ``jaccard``."""
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        pairs = through_parquet(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
-        loaded = pairs
+        different = pairs.where(F.col("left") != F.col("right"))
+        loaded = pairs = through_parquet(different.select(*ends).distinct())
         for end in ("left", "right"):
             own = F.struct("size", "tokens", "weights").alias(f"{end}_set")
             sets = self._originals.select(F.col("id").alias(end), own)
@@ -193,7 +193,8 @@ class JaccardJoin:
         """Give each document the id ``name`` of its content, or else its own id."""
         content = F.coalesce("content", F.col("id").cast("string")).alias("content")
         joined = salted_join(self._documents.select("id", "size", content), by_content, ["content"])
-        return joined.select("id", "size", F.coalesce(name, "id")).toDF("doc_id", "n_shingles", name)
+        described = joined.select("id", "size", F.coalesce(name, "id"))
+        return described.toDF("doc_id", "n_shingles", name)
 
 
 def _expand(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -94,6 +94,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
 
 
+JOBS = (
+    temperature_mix,
+    url_verdicts,
+    quality_scores,
+    packed_pieces,
+    page_texts,
+    embedding_duplicates,
+    language_model_scores,
+    exact_duplicates,
+    near_duplicates,
+)
+
+
 def score_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``score`` and ``predicted``, learnt from the folder's labels but for a held-out fifth."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, of=5))

@@ -85,7 +85,7 @@ class Trees:
             message = factor.sum(axis=2)
             joint[level] = factor / message[:, :, None]
             np.add.at(inside, self.parent[level], np.log(message))
-        # So far ``joint`` is conditional on the parent, whose marginal now comes down from the root.
+        # So far ``joint`` is conditional on the parent, whose marginal comes down from the root.
         single = _softmax(inside)
         for level in self.levels:
             joint[level] *= single[self.parent[level]][:, :, None]

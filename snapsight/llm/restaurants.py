@@ -30,7 +30,7 @@ class Prior:
             raise ValueError("The discount must lie between 0 and 1, and the strength above 0.")
 
     def predict(self, customers, tables, all_customers, all_tables, parent) -> np.ndarray:
-        """The probability that the next customer orders a dish which the parent gives ``parent``."""
+        """The chance that the next customer orders a dish to which the parent gives ``parent``."""
         new_table = self.strength + self.discount * all_tables
         weight = customers - self.discount * tables + new_table * parent
         return weight / (self.strength + all_customers)

@@ -243,7 +243,7 @@ def _range_join(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
 
 
 def _verify(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
-    """Check the tile's candidates exactly. A pair counts in the first block that has it in range."""
+    """Check the candidates exactly. A pair counts in the first block that has it in range."""
     tile = tile.sort_by("id")
     left, right, linked = _candidates(tile, join)
     points = _matrix(tile["point"])

@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from snapsight.llm import jobs, jobs_sql
+from snapsight.llm.__main__ import main
 from snapsight.llm.exact_dedup import DigestIndex, deduplicate
 from tests.helpers import assert_same_rows, physical_plan, values
 from tests.llm.helpers import ODD_TEXTS, query_documents, table
@@ -10,10 +11,11 @@ from tests.llm.helpers import ODD_TEXTS, query_documents, table
 DECISION = "doc_id", "keep_id", "group_size", "kept"
 
 
-def test_job_matches_its_sql(spark, small_dir):
+def test_job_matches_its_sql_from_the_command_line(spark, small_dir, tmp_path):
+    main(["exact_duplicates", small_dir, f"{tmp_path}/out"])
     docs = jobs.read_table(spark, small_dir, "documents")
     expected = query_documents(jobs_sql.EXACT_DUPLICATES, docs)
-    assert_same_rows(jobs.exact_duplicates(spark, small_dir), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
 def test_odd_texts_and_a_hot_one(spark, tmp_path):

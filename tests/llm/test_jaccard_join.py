@@ -46,7 +46,8 @@ def rows():
 
 @pytest.mark.parametrize("width, percent, hot_frequency", [(5, 75, 10_000), (3, 85, 6)])
 def test_pairs_and_components_match_brute_force(spark, rows, width, percent, hot_frequency):
-    join = JaccardJoin(table(spark, rows), width=width, percent=percent, hot_frequency=hot_frequency)
+    docs = table(spark, rows)
+    join = JaccardJoin(docs, width=width, percent=percent, hot_frequency=hot_frequency)
     sets = shingle_sets(rows, width)
     links = all_links(sets, percent)
     roots = least_reachable(sets, links)

@@ -63,7 +63,8 @@ def test_draws_fill_each_budget_epoch_by_epoch_on_any_partitioning(spark, like_l
 
 def test_odd_rows(spark):
     rows = [(own, "a", text) for own, text in enumerate(ODD_TEXTS)] + [(None, "a", "no id")]
-    docs = table(spark, [*rows, rows[4], (99, "mute", "")], "doc_id long, source string, text string")
+    schema = "doc_id long, source string, text string"
+    docs = table(spark, [*rows, rows[4], (99, "mute", "")], schema)
     drawn = values(mix_sources(docs, word_count("text")), "doc_id", "n_tokens", "epoch")
     assert Counter(drawn) == Counter((own, len(words_of(text)), 0) for own, _, text in rows)
     assert mix_sources(docs.limit(0), word_count("text")).count() == 0

@@ -84,7 +84,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     ):
         restored[doc] += sequences[sequence][4 * at : 4 * (at + length)]
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    assert restored == {doc: ids_of(tokenizer, text, 2) * rows.count((doc, text)) for doc, text in rows}
+    expected = {doc: ids_of(tokenizer, text, 2) * rows.count((doc, text)) for doc, text in rows}
+    assert restored == expected
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
@@ -109,7 +110,8 @@ def test_job_covers_every_id_once_with_little_padding(spark, small_dir):
 
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, 4 * piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
+        assert piece.start == covered[piece.doc_id]
+        assert 4 * piece.doc_tokens == len(ids[piece.doc_id])
         covered[piece.doc_id] += piece.length
         own = ids[piece.doc_id][4 * piece.start : 4 * covered[piece.doc_id]]
         assert piece.ids_crc32 == zlib.crc32(own)

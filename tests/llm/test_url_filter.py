@@ -1,5 +1,3 @@
-import pytest
-
 from snapsight.llm import jobs
 from snapsight.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
 from tests.helpers import physical_plan, values
@@ -48,7 +46,8 @@ def test_the_model_tells_host_from_path(spark):
         return table(spark, [*rows, (None, None)], "url string, blocked boolean")
 
     judged = judge_urls(labelled(range(500, 520)), fit_url_model(labelled(range(50)), steps=5))
-    assert set(values(judged, "blocked", "verdict")) == {(True, BLOCK), (False, ALLOW), (None, ALLOW)}
+    outcomes = set(values(judged, "blocked", "verdict"))
+    assert outcomes == {(True, BLOCK), (False, ALLOW), (None, ALLOW)}
     assert not any(fit_url_model(labelled([]), steps=1).weights)
 
 
