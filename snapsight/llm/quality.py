@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsight.llm.arrays import byte_spans, lists, mix, offsets, owners
+from snapsight.llm.arrays import byte_spans, lists, mix, owners, ranks
 from snapsight.llm.words import RUN_BYTES, Words, sequence_hashes, split_words
 
 # The terms are hashed into this many slots per kind: words, shapes and pairs of shapes.
@@ -73,7 +73,7 @@ def fit_quality_model(
     label_col: str = "quality",
     max_examples: int = 8192,
     dimensions: int = 48,
-    neighbours: int = 15,
+    neighbours: int = 9,
 ) -> QualityModel:
     """Fit the latent space to labelled documents by a truncated singular value decomposition.
 
@@ -133,10 +133,10 @@ def with_quality(
 def term_frequencies(texts: pa.Array) -> np.ndarray:
     """Texts by terms: the square root of each term's occurrences per word of the text."""
     words = split_words(texts)
-    row, hashes, shapes = owners(words.counts), words.hashes(), _shapes(words)
-    firsts = offsets(words.counts)[:-1][words.counts > 0]
-    previous = np.roll(shapes, 1)
-    previous[firsts] = 0
+    row, hashes = owners(words.counts), words.hashes()
+    follows = ranks(words.counts) > 0
+    shapes = _shapes(words) << 1 | follows & (hashes == np.roll(hashes, 1))
+    previous = np.roll(shapes, 1) * follows
 
     blocks = []
     for slots, terms in zip(_SLOTS, (hashes, mix(shapes), mix(previous << 32 | shapes))):
