@@ -49,11 +49,15 @@ def least_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndar
     return root
 
 
+def stars(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
+    """Inside a task: each id that reaches a smaller one through the links, and the smallest."""
+    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    smallest = ids[least_connected(*ends.reshape(2, -1), len(ids))]
+    return [ids[smallest < ids], smallest[smallest < ids]]
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        lower = ids[least_connected(*ends.reshape(2, -1), len(ids))]
-        yield pa.record_batch({"id": ids, "lower": lower}).filter(lower < ids)
+    return (pa.record_batch(stars(*batch.columns), ["id", "lower"]) for batch in batches)
 
 
 def _step(edges: DataFrame) -> DataFrame:

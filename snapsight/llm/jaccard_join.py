@@ -4,6 +4,9 @@ Order all shingles from the rarest to the commonest. Two sets can only be simila
 first few shingles, their *prefixes*, overlap. Documents with the same prefix and size have the same
 candidates, so they are filtered as one *group*; the members of the surviving pairs of groups are
 then compared in full (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
+
+Candidate pairs never become rows. The members that may link through a token meet in tiles of
+bounded size, and a tile reports only what it has verified.
 """
 
 import numpy as np
@@ -12,12 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsight.llm.arrays import mix
-from snapsight.llm.components import connected_components, with_component
+from snapsight.llm.arrays import offsets
+from snapsight.llm.components import connected_components, stars, with_component
 from snapsight.llm.shingles import HOT_FREQUENCY, shingle_sets
-from snapsight.operators.joins import salted_join
+from snapsight.operators.joins import lookup, salted_join
 from snapsight.workspace import through_parquet
 
+# One side of a tile holds about this many shingles, and no more than this many documents.
+TILE_SHINGLES = 1 << 18
+_TILE_DOCUMENTS = 1 << 10
+
 
 class JaccardJoin:
     """The documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
@@ -55,7 +62,7 @@ class JaccardJoin:
         self._documents = through_parquet(self._with_prefix(sets))
         self._originals = through_parquet(
             self._documents.where(F.col("content").isNotNull())
-            .groupBy("content", "size", "tokens", "weights", "prefix")
+            .groupBy("content", "size", "private", "tokens", "weights", "prefix")
             .agg(F.min("id").alias("id"))
             .withColumn("group", F.xxhash64("size", "prefix"))
         )
@@ -70,10 +77,8 @@ class JaccardJoin:
 
         The result grows with the square of a family of near copies; :meth:`components` does not.
         """
-        members = self._originals.withColumns({"cell": F.col("group"), "component": F.col("group")})
-        inside = members.select(F.col("cell").alias("left"), F.col("cell").alias("right"))
-        cells = self._cell_pairs(members).unionByName(inside.distinct())
-        links = self._verify(_expand(cells, members))
+        members = self._originals.withColumns({"cell": F.col("group"), "component": F.col("id")})
+        links = self._verify(self._candidates(members), all_links=True).distinct()
         return links.withColumnsRenamed({"left": "left_id", "right": "right_id"})
 
     def components(self) -> DataFrame:
@@ -83,14 +88,12 @@ class JaccardJoin:
         first compared with a few leaders, which connects a family of near copies in linear time,
         and the join then considers every pair of groups that is still apart.
         """
-        early = connected_components(self._verify(self._leader_pairs()))
+        early = connected_components(self._verify(self._leaders_and_followers()))
         members = with_component(self._originals.drop("tokens", "weights"), early)
         members = through_parquet(members.withColumn("cell", F.xxhash64("group", "component")))
 
-        links = self._verify(_expand(self._cell_pairs(members), members))
-        known = members.select(F.col("id").alias("left"), F.col("component").alias("right"))
-        final = connected_components(links.select("left", "right").unionByName(known))
-        roots = with_component(members.select("id", "content"), final)
+        late = connected_components(self._verify(self._candidates(members)))
+        roots = with_component(members.select("content", "component"), late, "component")
         roots = roots.select("content", F.col("component").alias("component_id"))
         return self._per_document(roots, "component_id")
 
@@ -117,77 +120,95 @@ class JaccardJoin:
             "content": F.when(private == 0, all_shared).otherwise(F.col("id").cast("string")),
         }
         may_link = (size > 0) & (100 * (size - private) >= self._percent * size)
-        return sets.select(
-            "id", "size", *(F.when(may_link, value).alias(name) for name, value in columns.items())
-        )
+        linkable = (F.when(may_link, value).alias(name) for name, value in columns.items())
+        return sets.select("id", "size", "private", *linkable)
 
-    def _leader_pairs(self) -> DataFrame:
-        """Each member with its group's first, and that with the leader of each prefix token.
+    def _leaders_and_followers(self) -> DataFrame:
+        """Entries for :meth:`_verify` that pair each group's members with its tokens' leaders.
 
-        A token's leader has the fewest shingles ahead of it: the most typical of its holders.
+        A token's leader has the least share of private shingles: the most typical of its holders.
         """
-        groups = self._originals.groupBy("group", "size", "prefix").agg(F.min("id").alias("first"))
-        groups = through_parquet(groups)
-        members = self._originals.select("id", "group")
-        inside = salted_join(members, groups.select("group", "first"), ["group"], "inner")
-
-        postings = groups.select("first", "size", F.inline("prefix"))
-        standing = F.struct((F.col("size") - F.col("rest")).alias("ahead"), "first", "size", "rest")
-        leaders = postings.groupBy("token").agg(F.min(standing).alias("other"))
-        across = salted_join(postings, leaders, ["token"], "inner").where(self._may_match())
-        pairs = inside.select("id", "first").union(across.select("first", "other.first"))
-        return pairs.toDF("left", "right")
-
-    def _cell_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs of cells, in different components, that pass the filters.
-
-        A *cell* is the members of one group in one component. For each token, the component with
-        the most cells is never paired with itself, so it costs nothing however large it is.
+        groups = self._originals.groupBy("group", "size", "private", "prefix")
+        postings = groups.agg(F.min("id").alias("id")).select("*", F.inline("prefix"))
+        oddity = F.col("private") / F.col("size"), F.col("size") - F.col("rest")
+        standing = F.struct(*oddity, "id", "size", "rest")
+        leaders = postings.groupBy("token").agg(F.min(standing).alias("leader"))
+        followed = (
+            salted_join(postings, leaders, ["token"], "inner")
+            .where(self._may_match(F.col("leader")))
+            .select("group", F.col("leader.id").alias("meeting"))
+            .distinct()
+        )
+        members = self._originals.select("group", "id", "size")
+        followers = salted_join(members, followed, ["group"], "inner").where("id != meeting")
+        followers = through_parquet(followers)
+        heads = members.withColumn("meeting", F.col("id"))
+        heads = heads.join(followers.select("meeting").distinct(), "meeting")
+        is_follower = F.col("id") != F.col("meeting")
+        return followers.unionByName(heads).withColumns(
+            {"rest": F.col("size"), "component": F.col("id"), "is_passive": is_follower}
+        )
+
+    def _candidates(self, members: DataFrame) -> DataFrame:
+        """Entries for :meth:`_verify`: the members of the cells that pass a token's filters.
+
+        A ``cell`` is some members of one group. It passes if a cell with another ``component`` may
+        match it. The token's largest component is passive, so its inner pairs cost nothing.
         """
-        cells = members.select("cell", "component", "size", "prefix").distinct()
-        postings = cells.select("cell", "component", "size", F.inline("prefix"))
+        span = F.min("low").alias("low"), F.max("high").alias("high")
+        cells = members.groupBy("cell", "size", "prefix").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        postings = cells.select("cell", "size", "low", "high", F.inline("prefix"))
         contested = (
-            postings.groupBy("token", "component")
+            postings.groupBy("token", "low", "high")
             .count()
             .groupBy("token")
-            .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("sides"))
-            .where(F.col("sides") > 1)
-            .select("token", F.col("most.component").alias("largest"))
+            .agg(F.max(F.struct("count", "low"))["low"].alias("largest"), *span)
+            .where("low < high")
         )
-        postings = salted_join(postings, contested, ["token"], "inner")
-        side = F.struct((F.col("component") == F.col("largest")).alias("is_largest"), "component")
-        postings = through_parquet(postings.withColumn("side", side).drop("component", "largest"))
-
-        smaller = postings.where(~F.col("side.is_largest"))
-        others = smaller.select("token", F.struct("cell", "size", "rest", "side").alias("other"))
-        met = salted_join(postings, others, ["token"], "inner")
-        passed = met.where((F.col("other.side") < F.col("side")) & self._may_match())
-        return passed.select("cell", "other.cell").toDF("left", "right").distinct()
+        postings = salted_join(postings, contested.select("token", "largest"), ["token"], "inner")
+        is_passive = (F.col("low") == F.col("largest")) & (F.col("high") == F.col("largest"))
+        postings = through_parquet(postings.withColumn("is_passive", is_passive))
+
+        def may_match(other: Column) -> Column:
+            apart = (other["low"] != F.col("high")) | (other["high"] != F.col("low"))
+            return apart & self._may_match(other)
+
+        # Of the cells with one size, the one with the longest rest stands for all.
+        rivals = (
+            postings.groupBy("token", "size", "is_passive")
+            .agg(F.max("rest").alias("rest"), *span)
+            .groupBy("token")
+            .agg(F.collect_list(F.struct("size", "rest", "low", "high")).alias("rivals"))
+        )
+        passed = salted_join(postings, rivals, ["token"]).where(F.exists("rivals", may_match))
+        passed = passed.select("cell", F.col("token").alias("meeting"), "rest", "is_passive")
+        members = members.select("cell", "id", "size", "component")
+        return salted_join(members, passed, ["cell"], "inner")
 
-    def _may_match(self) -> Column:
+    def _may_match(self, other: Column) -> Column:
         """Length and position filters: can the sets link if this is their first common token?"""
-        return self._links(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"))
-
-    def _links(self, overlap: Column, both_sizes: Column) -> Column:
-        return 100 * overlap >= self._percent * (both_sizes - overlap)
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of different originals that link, with their ``jaccard``."""
-        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        different = pairs.where(F.col("left") != F.col("right"))
-        loaded = pairs = through_parquet(different.select(*ends).distinct())
-        for end in ("left", "right"):
-            own = F.struct("size", "tokens", "weights").alias(f"{end}_set")
-            sets = self._originals.select(F.col("id").alias(end), own)
-            loaded = salted_join(loaded, sets, [end], "inner", key_source=pairs)
-        # Declared non-deterministic so that the optimiser doesn't evaluate it for each use.
-        common_weight = F.arrow_udf(_common_weight, "long").asNondeterministic()
-        overlap = common_weight("left_set.tokens", "left_set.weights", "right_set.tokens")
-        both_sizes = F.col("left_set.size") + F.col("right_set.size")
-        measured = loaded.select("left", "right", overlap.alias("common"), both_sizes.alias("both"))
-        common, both = F.col("common"), F.col("both")
-        linked = measured.where(self._links(common, both))
-        return linked.select("left", "right", (common / (both - common)).alias("jaccard"))
+        most = F.least("rest", other["rest"])
+        return _links(most, F.col("size") + other["size"], self._percent)
+
+    def _verify(self, entries: DataFrame, all_links: bool = False) -> DataFrame:
+        """Compare the entries of each ``meeting``, except two passive ones or two of a component.
+
+        Returns links between their components: all, with their ``jaccard``, or just enough of them
+        to connect the same ones.
+        """
+        percent = self._percent
+
+        def compare(tile: pa.Table) -> pa.Table:
+            links = _tile_links(tile, percent)
+            return links if all_links else pa.table(stars(*links.columns[:2]), ["left", "right"])
+
+        sets = self._originals.select("id", "tokens", "weights")
+        tiles = _tiles(through_parquet(entries)).join(sets, "id")
+        schema = "left long, right long" + ", jaccard double" * all_links
+        by_tile = tiles.groupBy("meeting", "low_part", "high_part")
+        return through_parquet(by_tile.applyInArrow(compare, schema))
 
     def _per_document(self, by_content: DataFrame, name: str) -> DataFrame:
         """Give each document the id ``name`` of its content, or else its own id."""
@@ -197,23 +218,56 @@ class JaccardJoin:
         return described.toDF("doc_id", "n_shingles", name)
 
 
-def _expand(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn pairs of cells into pairs of their members."""
-    pairs = cell_pairs
-    for end, other_end in (("left", "right"), ("right", "left")):
-        own = members.select(F.col("cell").alias(end), "id")
-        pairs = salted_join(own, pairs, [end], "inner").select(F.col("id").alias(end), other_end)
-    return pairs
-
-
-def _common_weight(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
-    """Per row, the summed weights of the tokens that both lists hold."""
-
-    def tagged(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        row = pc.list_parent_indices(sets).to_numpy()
-        return row, sets.flatten().to_numpy().view(np.uint64) ^ mix(mix(row))
-
-    row, own = tagged(tokens)
-    common = pc.is_in(own, pa.array(tagged(other_tokens)[1])).to_numpy(zero_copy_only=False)
-    sums = np.bincount(row[common], weights.flatten().to_numpy()[common], len(tokens))
-    return pa.array(sums.astype(np.int64))
+def _links(overlap, both_sizes, percent: int):
+    """Whether sets with this overlap are similar enough; for columns or arrays."""
+    return 100 * overlap >= percent * (both_sizes - overlap)
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Cut each meeting's active and passive entries into parts; pair the active ones with all."""
+    load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / _TILE_DOCUMENTS))
+    is_passive = F.col("is_passive")
+
+    def parts_for(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.least(load, F.lit(1.0))).otherwise(0)))
+
+    sizes = entries.groupBy("meeting").agg(
+        parts_for(~is_passive).alias("active"), parts_for(is_passive).alias("passive")
+    )
+    active, passive, draw = F.col("active"), F.col("passive"), F.xxhash64("id")
+    part = F.when(is_passive, active + F.pmod(draw, passive)).otherwise(F.pmod(draw, active))
+    partners = F.when(is_passive, active).otherwise(active + passive)
+    # A meeting that fits into one tile is not cut at all.
+    return (
+        lookup(entries, sizes.where("active > 1 OR passive > 1"), ["meeting"])
+        .where(~active.eqNullSafe(0))
+        .withColumn("part", F.zeroifnull(part))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.zeroifnull(partners - 1))))
+        .withColumn("low_part", F.least("part", "partner"))
+        .withColumn("high_part", F.greatest("part", "partner"))
+    )
+
+
+def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
+    """The links between the tile's two parts, or within its only one."""
+    names = "size", "rest", "component", "is_passive", "part", "low_part", "high_part"
+    size, rest, component, is_passive, part, low, high = (tile[name].to_numpy() for name in names)
+    distinct, codes = np.unique(pc.list_flatten(tile["tokens"]), return_inverse=True)
+    weights = pc.list_flatten(tile["weights"]).to_numpy()
+    starts = offsets(pc.list_value_length(tile["tokens"]).to_numpy())
+
+    found = [(component[:0], component[:0], np.zeros(0))]
+    waiting = part == high
+    for row in np.flatnonzero((part == low) & ~is_passive):
+        waiting[row] = False
+        both = size[row] + size
+        chosen = waiting & (component != component[row])
+        chosen &= _links(np.minimum(rest[row], rest), both, percent)
+        if chosen.any():
+            held = np.zeros(len(distinct), bool)
+            held[codes[starts[row] : starts[row + 1]]] = True
+            overlap = np.add.reduceat(weights * held[codes], starts[:-1])
+            chosen &= _links(overlap, both, percent)
+            ends = (pick(component[row], component[chosen]) for pick in (np.minimum, np.maximum))
+            found.append((*ends, (overlap / (both - overlap))[chosen]))
+    return pa.table([*map(np.concatenate, zip(*found))], ["left", "right", "jaccard"])

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from snapsight.llm import jobs, jobs_sql
+from snapsight.llm import jaccard_join, jobs, jobs_sql
 from snapsight.llm.jaccard_join import JaccardJoin
 from tests.helpers import assert_same_rows, values
 from tests.llm.helpers import ODD_TEXTS, least_reachable, prose, query_documents, table, words_of
@@ -44,8 +44,14 @@ def rows():
     return [*enumerate(texts, -50), *shared_id, (None, passage)]
 
 
-@pytest.mark.parametrize("width, percent, hot_frequency", [(5, 75, 10_000), (3, 85, 6)])
-def test_pairs_and_components_match_brute_force(spark, rows, width, percent, hot_frequency):
+@pytest.mark.parametrize(
+    ("width", "percent", "hot_frequency", "tile_shingles"),
+    [(5, 75, 10_000, 100_000), (3, 85, 6, 400)],
+)
+def test_pairs_and_components_match_brute_force(
+    spark, rows, monkeypatch, width, percent, hot_frequency, tile_shingles
+):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", tile_shingles)
     docs = table(spark, rows)
     join = JaccardJoin(docs, width=width, percent=percent, hot_frequency=hot_frequency)
     sets = shingle_sets(rows, width)
