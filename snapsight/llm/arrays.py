@@ -65,9 +65,12 @@ def lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
-def byte_spans(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut texts into runs that exceed ``max_bytes`` by less than their last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def byte_spans(texts: pa.Array, max_bytes: int, least_bytes: int = 0) -> Iterator[slice]:
+    """Cut texts into runs that exceed ``max_bytes`` by less than their last text.
+
+    A shorter text counts as ``least_bytes``, which bounds the number of texts in a run.
+    """
+    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), least_bytes)
     starts = run_starts(offsets(sizes)[:-1] // max_bytes).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 

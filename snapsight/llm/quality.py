@@ -152,7 +152,7 @@ def _score(docs: DataFrame, model: QualityModel, text_col: str) -> Column:
     @F.arrow_udf("double")
     def vote(texts: pa.Array) -> pa.Array:
         voters = QualityModel(**shared.value)
-        runs = [voters.votes(texts[span]) for span in byte_spans(texts, RUN_BYTES)]
+        runs = [voters.votes(texts[span]) for span in byte_spans(texts, RUN_BYTES, _TERMS)]
         return pa.array(np.concatenate(runs))
 
     # Declared non-deterministic so that the optimiser doesn't evaluate it for each use.
@@ -160,7 +160,7 @@ def _score(docs: DataFrame, model: QualityModel, text_col: str) -> Column:
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
-    runs = [term_frequencies(texts[span]) for span in byte_spans(texts, RUN_BYTES)]
+    runs = [term_frequencies(texts[span]) for span in byte_spans(texts, RUN_BYTES, _TERMS)]
     return lists(np.concatenate(runs).ravel(), np.arange(len(texts)) * _TERMS)
 
 
