@@ -29,9 +29,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts keep the largest id, and of rows that share an id the greatest."""
+    """Of equal texts keep the largest id, and of rows that share an id one with the last text."""
     kept = _keep(docs, jobs.find_exact_duplicates(docs).where("kept"))
-    return kept.groupBy("doc_id").agg(F.max(F.struct("*")).alias("document")).select("document.*")
+    one_row = F.max_by(F.struct("*"), F.struct("text")).alias("document")
+    return kept.groupBy("doc_id").agg(one_row).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
