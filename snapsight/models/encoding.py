@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from snapsight.workspace import through_parquet
 
 # Up to this many values are fetched and numbered in one job. More are numbered where they are.
 FETCHED_VALUES = 1_000
+# Vectors of up to this many slots are dense, because trees read those about twice as fast.
+DENSE_SLOTS = 256
 
 _VOCABULARY = "column_name string, category string, category_index int"
 
@@ -132,13 +135,15 @@ class Encoding:
         return F.concat(numbers, *map(self.block, self.widths))
 
     def with_vector(self, indexed: DataFrame) -> DataFrame:
-        """Add the MLlib vector ``features`` to rows that have their indexes. Its blocks are sparse.
+        """Add the MLlib vector ``features`` to rows that have their indexes; sparse if wide.
 
         Numbers are rounded, because a tree would otherwise take sums that differ in their last
         bit for different values, and the forest would depend on the order of the frames.
         """
+        if self.width <= DENSE_SLOTS:
+            return indexed.select("*", self._dense_vector)
         names = [name for name, width in self.widths.items() if width]
-        inputs, blocks = self._vector_inputs, [f"_{name}_block" for name in names]
+        inputs, blocks = self._sparse_inputs(), [f"_{name}_block" for name in names]
         prepared = indexed.select("*", *(inputs[name] for name in self.numeric + names))
         if names:
             encoder = OneHotEncoder(inputCols=[f"_{name}" for name in names], outputCols=blocks)
@@ -148,8 +153,17 @@ class Encoding:
         return assembled.select(*indexed.columns, "features")
 
     @cached_property
-    def _vector_inputs(self) -> dict[str, Column]:
-        inputs = {n: F.round(_required(n), COMPARED_DECIMALS).alias(f"_{n}") for n in self.numeric}
+    def _dense_vector(self) -> Column:
+        numbers = F.array(*map(_rounded, self.numeric)).cast("array<double>")
+        slots = [{"idx": slot} for slot in range(self.width)]
+        kinds = {"numeric": slots[: len(self.numeric)], "binary": slots[len(self.numeric) :]}
+        attributes = {kind: group for kind, group in kinds.items() if group}
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": self.width}}
+        vector = array_to_vector(F.concat(numbers, *map(self.block, self.widths)))
+        return vector.alias("features", metadata=metadata)
+
+    def _sparse_inputs(self) -> dict[str, Column]:
+        inputs = {name: _rounded(name).alias(f"_{name}") for name in self.numeric}
         for name, width in self.widths.items():
             # The last value stands for null and unknown ones; the encoder drops its slot.
             values = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
@@ -165,6 +179,10 @@ def _numbered(counts: DataFrame) -> DataFrame:
     return placed.select("column_name", "category", index, "examples")
 
 
+def _rounded(column: str) -> Column:
+    return F.round(_required(column), COMPARED_DECIMALS)
+
+
 def _required(column: str) -> Column:
     complaint = F.raise_error(f"Feature {column} is null; set such rows aside or fill them first.")
     return F.coalesce(column, complaint)

@@ -182,6 +182,13 @@ def test_a_loaded_model_scores_alike_and_needs_no_outcome(spark, run, tmp_path):
     assert_same_rows(loaded.score(run.examples.drop("label")), run.scores().drop("label"))
 
 
+def test_sparse_vectors_and_a_stored_vocabulary_give_the_same_forest(run, monkeypatch):
+    expected = run.scores().toArrow()
+    monkeypatch.setattr("snapsight.models.encoding.DENSE_SLOTS", 0)
+    monkeypatch.setattr("snapsight.models.encoding.FETCHED_VALUES", 0)
+    assert_same_rows(train(run.examples.drop("split"), [SMALL]).scores(), expected)
+
+
 def test_an_unseen_category_scores_like_null(run):
     def scores_as(position):
         rows = run.examples.withColumn("roster_position", F.lit(position).cast("string"))
