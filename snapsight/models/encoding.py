@@ -22,7 +22,7 @@ from snapsight.workspace import through_parquet
 
 # Up to this many values are fetched and numbered in one job. More are numbered where they are.
 FETCHED_VALUES = 1_000
-# Vectors of up to this many slots are dense, because trees read those about twice as fast.
+# Vectors of up to this many slots are dense, because trees read those faster.
 DENSE_SLOTS = 256
 
 _VOCABULARY = "column_name string, category string, category_index int"
