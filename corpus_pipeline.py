@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from snapsight.llm import jobs
 from snapsight.llm.jaccard_join import JaccardJoin
 from snapsight.llm.mixing import MixTarget, mix_sources
+from snapsight.llm.selection import keep_ids
 from snapsight.llm.words import word_count
-from snapsight.operators.joins import lookup
-from snapsight.workspace import new_folder
+from snapsight.workspace import new_folder, through_parquet
 
 # Repeating documents would undo the deduplication, so the mixture is flattened by leaving out a
 # fifth of the words, mostly from the largest sources.
@@ -30,20 +30,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts keep the largest id, and of rows that share an id one with the last text."""
-    kept = _keep(docs, jobs.find_exact_duplicates(docs).where("kept"))
+    per_id = jobs.find_exact_duplicates(docs).groupBy("doc_id")
+    decided = per_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    staying = through_parquet(decided.where("kept"))
+    unique, repeated = keep_ids(docs, staying.where("rows = 1")), staying.where("rows > 1")
+    if repeated.isEmpty():
+        return unique
     one_row = F.max_by(F.struct("*"), F.struct("text")).alias("document")
-    return kept.groupBy("doc_id").agg(one_row).select("document.*")
+    merged = keep_ids(docs, repeated).groupBy("doc_id").agg(one_row)
+    return unique.unionByName(merged.select("document.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates."""
     groups = JaccardJoin(docs).components()
-    return _keep(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return keep_ids(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that temperature mixing draws."""
-    return _keep(docs, mix_sources(docs, word_count("text"), MIXTURE))
+    return keep_ids(docs, mix_sources(docs, word_count("text"), MIXTURE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +78,3 @@ def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataF
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
-
-
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return lookup(docs, chosen.select("doc_id"), ["doc_id"], "left_semi").select(*docs.columns)
