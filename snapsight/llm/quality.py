@@ -106,14 +106,15 @@ def fit_quality_model(
     labelled = labelled.agg(F.min("text").alias("text"))
     terms_of = F.arrow_udf(_term_lists, "array<float>")
     examples = labelled.select("id", "label", terms_of("text").alias("terms")).toArrow()
-    examples = examples.sort_by("id")
-
-    terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit_rows(terms * rarity.astype(np.float32))
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
-    vectors = _unit_rows(terms @ projection)
+    columns = (batch["terms"] for batch in examples.to_batches(_BLOCK_TEXTS))
+    blocks = [np.zeros((0, _TERMS)), *(c.flatten().to_numpy().reshape(-1, _TERMS) for c in columns)]
+
+    holders = sum(np.count_nonzero(terms, axis=0) for terms in blocks)
+    rarity = 1 + np.log((1 + len(examples)) / (1 + holders))
+    weighted = (_unit_rows(terms * rarity) for terms in blocks)
+    _, axes = np.linalg.eigh(sum(terms.T @ terms for terms in weighted))
+    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(examples))]
+    vectors = np.concatenate([_unit_rows(terms @ projection) for terms in blocks])
     return QualityModel(projection, vectors, examples["label"].to_numpy(), neighbours)
 
 
