@@ -212,8 +212,9 @@ class JaccardJoin:
 
     def _per_document(self, by_content: DataFrame, name: str) -> DataFrame:
         """Give each document the id ``name`` of its content, or else its own id."""
-        content = F.coalesce("content", F.col("id").cast("string")).alias("content")
-        joined = salted_join(self._documents.select("id", "size", content), by_content, ["content"])
+        docs, may_link = self._documents.select("id", "size", "content"), F.isnotnull("content")
+        joined = salted_join(docs.where(may_link), by_content, ["content"])
+        joined = joined.unionByName(docs.where(~may_link), allowMissingColumns=True)
         described = joined.select("id", "size", F.coalesce(name, "id"))
         return described.toDF("doc_id", "n_shingles", name)
 
