@@ -20,7 +20,7 @@ BLOCK_BYTES = 8 << 20
 _BOUNDARY = 0
 _BLOCKS = (
     "bucket long, doc_id array<long>, held_out array<boolean>, train_tokens long, "
-    "words binary, tokens binary"
+    "vocabulary long, words binary, tokens binary"
 )
 
 
@@ -34,11 +34,13 @@ class Corpus:
             ``tokens`` with every token's ``code`` in ``words`` and each document's ``length``.
         router: Takes entries to the blocks.
         train_tokens: The number of tokens in the documents that are not held out.
+        vocabularies: The sizes of the blocks' vocabularies, added up.
     """
 
     blocks: Shelf
     router: Router
     train_tokens: int
+    vocabularies: int
 
 
 def encode_corpus(
@@ -74,19 +76,18 @@ def encode_corpus(
             yield _block(number * partitions + TaskContext.get().partitionId(), batch)
 
     blocks = Shelf(texts.coalesce(partitions).mapInArrow(encode, _BLOCKS))
-    last, tokens = blocks.rows.agg(F.max("bucket"), F.sum("train_tokens")).fillna(0).first()
-    return Corpus(blocks, Router(last + 1), tokens)
+    sums = F.sum("train_tokens"), F.sum("vocabulary")
+    last, *sizes = blocks.rows.agg(F.max("bucket"), *sums).fillna(0).first()
+    return Corpus(blocks, Router(last + 1), *sizes)
 
 
-def word_pairs(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Each token of a block with the one before it, as one number; and the documents' lengths."""
-    tokens = gather(block["tokens"])
-    return np.roll(tokens["code"], 1) << 32 | tokens["code"], tokens["length"]
-
+def read_tokens(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a block's tokens, and its documents' lengths.
 
-def split_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of the context and of the word in each number of :func:`word_pairs`."""
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    The block ends with an end token, so rolling the codes by one gives every token's context.
+    """
+    tokens = gather(block["tokens"])
+    return tokens["code"], tokens["length"]
 
 
 def _block(bucket: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -106,6 +107,7 @@ def _block(bucket: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             "doc_id": lists(batch["doc_id"], [0]),
             "held_out": lists(batch["held_out"], [0]),
             "train_tokens": [len(learnt)],
+            "vocabulary": [len(keys)],
             "words": [pack({"key": keys, "count": np.bincount(learnt, minlength=len(keys))})],
             "tokens": [pack({"code": code, "length": length})],
         }

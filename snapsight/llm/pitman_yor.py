@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsight.llm.arrays import GOLDEN, mix, offsets, run_starts, sum_at
-from snapsight.llm.corpus import Corpus, split_pairs, word_pairs
+from snapsight.llm.corpus import Corpus, read_tokens
 from snapsight.llm.parcels import PARCELS, Entries, Router, gather, pack, parcel_row, router_for
 from snapsight.llm.restaurants import Prior
 from snapsight.llm.shelves import Shelf, answers, fetch, receive, single_rows
@@ -26,7 +26,7 @@ from snapsight.llm.shelves import Shelf, answers, fetch, receive, single_rows
 # A pair's key has this many bits more than it takes to number the training tokens, so that an
 # unseen pair is mistaken for a known one less than once in two million times.
 _SPARE_KEY_BITS = 21
-_RUN_TOKENS = 1 << 16
+_RUN_TOKENS = 1 << 13
 
 _WORD_FIELDS = ("count", "root_customers", "root_tables", "context_tables")
 _PAIR_FIELDS = ("customers", "further_tables")
@@ -61,7 +61,8 @@ class _Totals:
     """The few numbers that every task needs: of the corpus, and of each chain's root."""
 
     sampling: Sampling
-    router: Router
+    word_router: Router
+    pair_router: Router
     tokens: int
     vocabulary: int
     root_customers: np.ndarray
@@ -80,7 +81,8 @@ class PitmanYorModel:
     Attributes:
         words: Per word: its training ``count``, its ``root_customers`` and ``root_tables``, and
             the ``context_tables`` of its own restaurant.
-        pairs: Per context and word: its ``customers`` and its ``further_tables`` beyond the first.
+        pairs: Per context and word: its ``customers``, and its ``further_tables`` beyond the first,
+            added up over the chains.
         totals: The sizes of the corpus and of the root.
     """
 
@@ -102,18 +104,16 @@ class PitmanYorModel:
         totals, blocks = self.totals, corpus.blocks.rows
 
         def wanted_pairs(block: pa.RecordBatch) -> np.ndarray:
-            keys = np.sort(_block_pair_keys(block, word_pairs(block)[0], totals.tokens))
+            hashes = _block_words(block)[read_tokens(block)[0]]
+            keys = np.sort(_pair_keys(np.roll(hashes, 1), hashes, totals.tokens))
             return keys[run_starts(keys)]
 
-        def look_up(columns, wanted, table, fields) -> DataFrame:
-            askers = blocks.select("bucket", *columns)
-            return fetch(askers, wanted, corpus.router, table, totals.router, fields)
-
-        words = look_up(["words"], _block_words, self.words, _WORD_FIELDS)
-        pairs = look_up(["words", "tokens"], wanted_pairs, self.pairs, _PAIR_FIELDS)
-        scores = receive(
-            blocks, words.union(pairs), lambda _, block, known: _score(block, known, totals), _SCORES
-        )
+        askers, back = blocks.select("bucket", "words", "tokens"), corpus.router
+        pairs = fetch(askers, wanted_pairs, back, self.pairs, totals.pair_router, _PAIR_FIELDS)
+        askers = askers.drop("tokens")
+        words = fetch(askers, _block_words, back, self.words, totals.word_router, _WORD_FIELDS)
+        both = words.union(pairs)
+        scores = receive(blocks, both, lambda _, row, known: _score(row, known, totals), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -124,25 +124,29 @@ def fit_pitman_yor(corpus: Corpus, sampling: Sampling = Sampling()) -> PitmanYor
     Within a sweep they all see the root as the sweep before left it. Every state is stored, and a
     task's random numbers depend only on its bucket, so a lost executor changes nothing.
     """
-    router = router_for(corpus.blocks.rows.sparkSession, corpus.train_tokens)
-    counts = _count_words(corpus, router)
-    dishes = _count_pairs(corpus, router, sampling.chains)
-    vocabulary = counts.rows.agg(F.sum("vocabulary")).first()[0] or 0
+    spark = corpus.blocks.rows.sparkSession
+    word_router = router_for(spark, corpus.vocabularies)
+    pair_router = router_for(spark, corpus.train_tokens)
+    dishes = _count_pairs(corpus, pair_router)
+    counts = _count_words(corpus, word_router)
+    vocabulary = counts.total("vocabulary")
     one_each = np.full(sampling.chains, vocabulary)
-    totals = _Totals(sampling, router, corpus.train_tokens, vocabulary, one_each, one_each)
+    totals = _Totals(
+        sampling, word_router, pair_router, corpus.train_tokens, vocabulary, one_each, one_each
+    )
 
-    seating = dishes.rows.select("bucket", F.col("repeated").alias("parcel"))
+    seat_router = router_for(spark, dishes.total("repeats") * sampling.chains)
+    seating = _first_seating(dishes, seat_router, totals)
     words, totals = _seat_root(counts, seating, totals, sweep=0)
-    superseded = []
     for sweep in range(1, sampling.sweeps + 1):
-        reseated = _seat_contexts(seating, words, totals, sweep)
-        for shelf in (words, *superseded):
+        superseded = seating, words
+        seating = _seat_contexts(seating, seat_router, words, totals, sweep)
+        for shelf in superseded:
             shelf.discard()
-        seating, superseded = reseated.rows, [reseated]
         words, totals = _seat_root(counts, seating, totals, sweep)
 
-    pairs = Shelf(receive(dishes.rows.drop("repeated"), seating, _with_tables, PARCELS))
-    for shelf in (counts, dishes, *superseded):
+    pairs = _with_tables(dishes, seating, totals)
+    for shelf in (counts, dishes, seating):
         shelf.discard()
     return PitmanYorModel(words, pairs, totals)
 
@@ -164,16 +168,17 @@ def _count_words(corpus: Corpus, router: Router) -> Shelf:
     return Shelf(parcels.groupBy("bucket").applyInArrow(add_up, f"{PARCELS}, vocabulary long"))
 
 
-def _count_pairs(corpus: Corpus, router: Router, chains: int) -> Shelf:
-    """Per bucket: the customers of every pair, and the ``repeated`` pairs at one table each."""
+def _count_pairs(corpus: Corpus, router: Router) -> Shelf:
+    """Per bucket: the customers of every pair by key, and the words of the ``repeated`` ones."""
     tokens = corpus.train_tokens
 
     def send(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(blocks):
-            pairs, lengths = word_pairs(block)
+            codes, lengths = read_tokens(block)
+            pairs, words = np.roll(codes, 1) << 32 | codes, _block_words(block)
             learnt = ~block["held_out"].flatten().to_numpy(zero_copy_only=False)
             pairs, count = np.unique(pairs[np.repeat(learnt, lengths)], return_counts=True)
-            context, word = _block_words(block)[np.stack(split_pairs(pairs))]
+            context, word = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
             bucket = router.bucket_of(_pair_keys(context, word, tokens))
             yield router.scatter(bucket, {"context": context, "word": word, "count": count})
 
@@ -183,33 +188,60 @@ def _count_pairs(corpus: Corpus, router: Router, chains: int) -> Shelf:
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         customers = np.add.reduceat(arrived["count"][order], starts)[:, None]
-        is_repeated = customers[:, 0] > 1
-        both = [np.minimum.reduceat(arrived[name][order], starts) for name in ("context", "word")]
-        words, codes = np.unique(np.stack(both)[:, is_repeated].ravel(), return_inverse=True)
+        repeated = np.flatnonzero(customers > 1)
+        words = {name: arrived[name][order] for name in ("context", "word")}
+        words = {name: np.minimum.reduceat(own, starts)[repeated] for name, own in words.items()}
+        return parcel_row(
+            key[0].as_py(),
+            {"key": keys[order[starts]], "customers": customers},
+            repeated=pack({**words, "customers": customers[repeated]}),
+            repeats=len(repeated),
+        )
+
+    blocks = corpus.blocks.rows.select("held_out", "words", "tokens")
+    parcels = router.deliver(blocks.mapInArrow(send, PARCELS)).groupBy("bucket")
+    return Shelf(parcels.applyInArrow(add_up, f"{PARCELS}, repeated binary, repeats long"))
+
+
+def _first_seating(dishes: Shelf, router: Router, totals: _Totals) -> Shelf:
+    """The repeated pairs at one table each, with their words as codes into the bucket's ``key``."""
+
+    def send(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(rows):
+            pairs = gather(row["repeated"])
+            keys = _pair_keys(pairs["context"], pairs["word"], totals.tokens)
+            yield router.scatter(router.bucket_of(keys), pairs)
+
+    def seat(key: tuple, parcels: pa.Table) -> pa.Table:
+        pairs = gather(parcels["parcel"])
+        order = np.argsort(_pair_keys(pairs["context"], pairs["word"], totals.tokens))
+        both = np.concatenate([pairs["context"][order], pairs["word"][order]])
+        words, codes = np.unique(both, return_inverse=True)
         context, word = codes.reshape(2, -1)
-        repeated = {
+        seating = {
             "key": words,
             "context": context,
             "word": word,
-            "customers": customers[is_repeated],
-            "tables": np.ones((len(word), chains), np.int64),
+            "customers": pairs["customers"][order],
+            "tables": np.ones((len(word), totals.sampling.chains), np.int64),
         }
-        every = {"key": keys[order[starts]], "customers": customers}
-        return parcel_row(key[0].as_py(), every, repeated=pack(repeated))
+        return parcel_row(key[0].as_py(), seating)
 
-    blocks = corpus.blocks.rows.select("held_out", "words", "tokens")
-    parcels = router.deliver(blocks.mapInArrow(send, PARCELS))
-    return Shelf(parcels.groupBy("bucket").applyInArrow(add_up, f"{PARCELS}, repeated binary"))
+    parcels = router.deliver(dishes.rows.select("repeated").mapInArrow(send, PARCELS))
+    return Shelf(parcels.groupBy("bucket").applyInArrow(seat, PARCELS))
 
 
-def _seat_contexts(seating: DataFrame, words: Shelf, totals: _Totals, sweep: int) -> Shelf:
+def _seat_contexts(
+    seating: Shelf, router: Router, words: Shelf, totals: _Totals, sweep: int
+) -> Shelf:
     """Draw the tables of all repeated pairs, given the root and each context's openness."""
-    sampling, router = totals.sampling, totals.router
+    sampling = totals.sampling
 
     def reseat(bucket: int, row: pa.Table, known: Entries) -> pa.Table:
         dishes = gather(row["parcel"])
         openness, *in_root = answers(known, _SWEEP_FIELDS, len(dishes["key"]))
-        weight = openness[dishes["context"]] * totals.root_probability(*in_root)[dishes["word"]]
+        parent = totals.root_probability(*in_root)
+        weight = openness.take(dishes["context"], axis=0) * parent.take(dishes["word"], axis=0)
         chance = np.random.default_rng([sampling.seed, sweep, 1, bucket])
         tables = sampling.context.draw_tables(dishes["customers"], weight, chance)
         return parcel_row(bucket, {**dishes, "tables": tables})
@@ -217,15 +249,13 @@ def _seat_contexts(seating: DataFrame, words: Shelf, totals: _Totals, sweep: int
     def wanted(row: pa.RecordBatch) -> np.ndarray:
         return gather(row["parcel"])["key"]
 
-    known = fetch(seating, wanted, router, words, router, _SWEEP_FIELDS)
-    return Shelf(receive(seating, known, reseat, PARCELS))
+    known = fetch(seating.rows, wanted, router, words, totals.word_router, _SWEEP_FIELDS)
+    return Shelf(receive(seating.rows, known, reseat, PARCELS))
 
 
-def _seat_root(
-    counts: Shelf, seating: DataFrame, totals: _Totals, sweep: int
-) -> tuple[Shelf, _Totals]:
+def _seat_root(counts: Shelf, seating: Shelf, totals: _Totals, sweep: int) -> tuple[Shelf, _Totals]:
     """Send the root a customer per table of the contexts, and draw its tables and all openness."""
-    sampling, router = totals.sampling, totals.router
+    sampling, router = totals.sampling, totals.word_router
     chance = np.random.default_rng([sampling.seed, sweep])
     table_weight = sampling.root.draw_openness(totals.root_tables, chance) / (totals.vocabulary + 1)
 
@@ -239,10 +269,10 @@ def _seat_root(
 
     def reseat(bucket: int, row: pa.Table, joined: Entries) -> pa.Table:
         words = gather(row["parcel"])
+        places = joined and np.searchsorted(words["key"], joined["key"])
         for role, name in (("context", "context_tables"), ("word", "root_customers")):
             words[name] = np.repeat(words["count"], sampling.chains, axis=1)
             if joined:
-                places = np.searchsorted(words["key"], joined["key"])
                 words[name] -= sum_at(places, joined[role], len(words["key"]))
         chance = np.random.default_rng([sampling.seed, sweep, 2, bucket])
         weight = np.broadcast_to(table_weight, words["root_customers"].shape)
@@ -252,7 +282,7 @@ def _seat_root(
         sums = {name: words[f"root_{name}"].sum(axis=0) for name in ("customers", "tables")}
         return parcel_row(bucket, words, **sums)
 
-    tallies = router.deliver(seating.mapInArrow(tally, PARCELS))
+    tallies = router.deliver(seating.rows.mapInArrow(tally, PARCELS))
     schema = f"{PARCELS}, customers array<long>, tables array<long>"
     words = Shelf(receive(counts.rows, tallies, reseat, schema))
     chains = range(sampling.chains)
@@ -261,36 +291,55 @@ def _seat_root(
     return words, replace(totals, root_customers=customers, root_tables=tables)
 
 
-def _with_tables(bucket: int, row: pa.Table, repeated: Entries) -> pa.Table:
-    pairs = gather(row["parcel"])
-    further = np.zeros((len(pairs["key"]), repeated["tables"].shape[1]), np.int64)
-    further[pairs["customers"][:, 0] > 1] = repeated["tables"] - 1
-    return parcel_row(bucket, {**pairs, "further_tables": further})
+def _with_tables(dishes: Shelf, seating: Shelf, totals: _Totals) -> Shelf:
+    """Add the final seating to the counts of all pairs."""
+    router = totals.pair_router
 
+    def send(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(rows):
+            seated = gather(row["parcel"])
+            further = (seated["tables"] - 1).sum(axis=1)
+            context, word = (seated["key"][seated[n][further > 0]] for n in ("context", "word"))
+            keys = _pair_keys(context, word, totals.tokens)
+            entries = {"key": keys, "further": further[further > 0]}
+            yield router.scatter(router.bucket_of(keys), entries)
+
+    def merge(bucket: int, row: pa.Table, seated: Entries) -> pa.Table:
+        pairs = gather(row["parcel"])
+        further = np.zeros_like(pairs["customers"])
+        if seated:
+            further[np.searchsorted(pairs["key"], seated["key"]), 0] = seated["further"]
+        return parcel_row(bucket, {**pairs, "further_tables": further})
+
+    parcels = router.deliver(seating.rows.mapInArrow(send, PARCELS))
+    return Shelf(receive(dishes.rows.select("bucket", "parcel"), parcels, merge, PARCELS))
 
-def _score(block: pa.Table, known: Entries, totals: _Totals) -> pa.Table:
-    pairs, lengths = word_pairs(block)
-    keys, pair_of_token = np.unique(
-        _block_pair_keys(block, pairs, totals.tokens), return_inverse=True
-    )
-    customers, further = answers(known, _PAIR_FIELDS, len(keys))
-    count, *in_root, context_tables = answers(known, _WORD_FIELDS, len(_block_words(block)))
-    parent = totals.root_probability(*in_root)
 
-    context, word = split_pairs(pairs)
-    probability = np.empty(len(pairs))
-    for start in range(0, len(pairs), _RUN_TOKENS):
+def _score(block: pa.Table, known: Entries, totals: _Totals) -> pa.Table:
+    word, lengths = read_tokens(block)
+    words, context = _block_words(block), np.roll(word, 1)
+    keys = _pair_keys(words[context], words[word], totals.tokens)
+    keys, pair = np.unique(keys, return_inverse=True)
+    customers, further = (field[:, 0] for field in answers(known, _PAIR_FIELDS, len(keys)))
+    count, *in_root, context_tables = answers(known, _WORD_FIELDS, len(words))
+    count, parent = count[:, 0], totals.root_probability(*in_root)
+
+    probability = np.empty(len(word))
+    for start in range(0, len(word), _RUN_TOKENS):
         run = slice(start, start + _RUN_TOKENS)
-        pair, before = pair_of_token[run], context[run]
+        all_customers = count[context[run]]
         # A mistaken key must not give a pair more customers than its context has.
-        seated = np.minimum(customers[pair], count[before])
-        tables = np.minimum(further[pair] + 1, seated)
-        by_chain = totals.sampling.context.predict(
-            seated, tables, count[before], context_tables[before], parent[word[run]]
-        )
-        probability[run] = by_chain.mean(axis=1)
-
-    starts, count = offsets(lengths)[:-1], count[:, 0]
+        seated = np.minimum(customers[pair[run]], all_customers)
+        # Predictions are linear in the pair's tables, so their mean over the chains serves for all.
+        tables = np.minimum(further[pair[run]] / totals.sampling.chains + 1, seated)
+        all_tables, below = context_tables.take(context[run], 0), parent.take(word[run], 0)
+        by_chain = [
+            totals.sampling.context.predict(seated, tables, all_customers, *chain)
+            for chain in zip(all_tables.T, below.T)
+        ]
+        probability[run] = sum(by_chain) / len(by_chain)
+
+    starts = offsets(lengths)[:-1]
     base = np.log10((count + 1) / (totals.tokens + totals.vocabulary + 1))
     return pa.table(
         {
@@ -309,12 +358,6 @@ def _block_words(block: pa.RecordBatch | pa.Table) -> np.ndarray:
     return gather(block["words"])["key"]
 
 
-def _block_pair_keys(block: pa.RecordBatch | pa.Table, pairs: np.ndarray, tokens: int):
-    words = _block_words(block)
-    context, word = split_pairs(pairs)
-    return _pair_keys(words[context], words[word], tokens)
-
-
 def _pair_keys(context: np.ndarray, word: np.ndarray, train_tokens: int) -> np.ndarray:
     """Hashes of pairs, with the low bytes that a corpus of this size doesn't need set to zero."""
     unused = np.uint64(max(64 - train_tokens.bit_length() - _SPARE_KEY_BITS, 0) // 8 * 8)

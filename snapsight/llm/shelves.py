@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsight.llm.arrays import find
 from snapsight.llm.parcels import PARCELS, Entries, Router, gather
 from snapsight.sources.bucketed import BucketedFolder, default_buckets
 from snapsight.workspace import ScratchFolder
@@ -36,6 +35,10 @@ class Shelf:
             stored.append(rows)
         self.rows = stored.read()
 
+    def total(self, column: str) -> int:
+        """The sum of a column of counts."""
+        return self.rows.groupBy().sum(column).first()[0] or 0
+
     def discard(self) -> None:
         """Free the space, once nothing that is still to be computed reads the rows."""
         self._folder.discard()
@@ -70,7 +73,7 @@ def fetch(
         askers: One row per bucket.
         wanted: Gives the distinct 64-bit keys of one such row.
         back: The router to the askers' buckets.
-        table: Parcels with a sorted ``key`` and the ``fields``. A key that it lacks gets zeros.
+        table: Parcels with a sorted ``key`` and a matrix per field. Keys that it lacks get zeros.
         there: The router that dealt the table's keys to its buckets.
         fields: The values to return.
     """
@@ -86,11 +89,11 @@ def fetch(
         known = gather(row["parcel"])
         if not (known and asked):
             return back.scatter(np.zeros(0, np.int64), {})
-        found, places = find(known["key"], asked["key"])
+        nearest = np.searchsorted(known["key"], asked["key"])
+        found = known["key"].take(nearest, mode="clip") == asked["key"]
         reply = {_place_field(fields): asked["place"]}
         for name in fields:
-            reply[name] = np.zeros((len(found), *known[name].shape[1:]), known[name].dtype)
-            reply[name][found] = known[name][places]
+            reply[name] = known[name].take(nearest, axis=0, mode="clip") * found[:, None]
         return back.scatter(asked["asker"], reply)
 
     questions = there.deliver(askers.mapInArrow(ask, PARCELS))
@@ -99,12 +102,12 @@ def fetch(
 
 def answers(delivered: Entries, fields: Sequence[str], keys: int) -> list[np.ndarray]:
     """One matrix per field that :func:`fetch` delivered, with a row for each wanted key."""
-    matrices = []
-    for name in fields:
-        values = delivered.pop(name, np.zeros((0, 1)))
-        matrices.append(np.zeros((keys, values.shape[1]), values.dtype))
-        matrices[-1][delivered.get(_place_field(fields), [])] = values
-    return matrices
+    places = delivered.pop(_place_field(fields), np.zeros(0, np.int64))
+    # Keys of empty buckets go unanswered, and take the row of zeros after the answers.
+    rows = np.full(keys, len(places))
+    rows[places] = np.arange(len(places))
+    matrices = (delivered.pop(name, np.zeros((0, 1))) for name in fields)
+    return [np.pad(matrix, ((0, 1), (0, 0))).take(rows, axis=0) for matrix in matrices]
 
 
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +121,7 @@ def _place_field(fields: Sequence[str]) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

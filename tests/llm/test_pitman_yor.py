@@ -28,7 +28,7 @@ class Restaurant:
 
     def weights(self, dish):
         new_table = self.prior.strength + self.prior.discount * self.all_tables
-        below = self.parent.probability(dish) if isinstance(self.parent, Restaurant) else self.parent
+        below = self.parent if isinstance(self.parent, float) else self.parent.probability(dish)
         return [size - self.prior.discount for size in self.tables[dish]] + [new_table * below]
 
     def probability(self, dish):
@@ -83,7 +83,8 @@ def test_tables_follow_their_conditional_distribution(customers, weight):
     tables = np.arange(1, customers + 1)
     mean = odds @ tables
     spread = math.sqrt(odds @ (tables - mean) ** 2)
-    drawn = prior.draw_tables(np.array(customers), np.full(20_000, weight), np.random.default_rng(0))
+    chance = np.random.default_rng(0)
+    drawn = prior.draw_tables(np.array(customers), np.full(20_000, weight), chance)
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(spread, rel=0.05, abs=0.15)
 
@@ -97,10 +98,10 @@ def test_scores_agree_with_the_textbook_sampler(spark):
     assert scores == pytest.approx(textbook_scores(texts[:50], texts, sampling), rel=0.02)
 
     words, pairs = (gather(shelf.rows.toArrow()["parcel"]) for shelf in (model.words, model.pairs))
-    tables = (pairs["further_tables"] + 1).sum(axis=0)
+    tables = words["context_tables"].sum(axis=0)
     assert len(set(tables)) > 1
     np.testing.assert_array_equal(words["root_customers"].sum(axis=0), tables)
-    np.testing.assert_array_equal(words["context_tables"].sum(axis=0), tables)
+    assert (pairs["further_tables"] + sampling.chains).sum() == tables.sum()
 
     elsewhere = encode_corpus(table(spark, [(0, texts[-1])]))
     assert model.score(elsewhere).first().score == pytest.approx(scores[-1])
