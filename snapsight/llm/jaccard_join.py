@@ -81,6 +81,17 @@ class JaccardJoin:
         links = self._verify(self._candidates(members), all_links=True).distinct()
         return links.withColumnsRenamed({"left": "left_id", "right": "right_id"})
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, the others that it links with, copies too."""
+        copies = through_parquet(self.copies())
+        sizes = through_parquet(copies.groupBy("original_id").agg(F.count("*").alias("copies")))
+        ends = self.pairs().select("left_id", "right_id")
+        both_ways = ends.union(ends.select("right_id", "left_id")).toDF("own", "original_id")
+        partners = lookup(both_ways, sizes, ["original_id"]).select("own", "copies")
+        others = (F.sum("copies") - 1).alias("n_links")
+        totals = sizes.union(partners).groupBy("original_id").agg(others)
+        return salted_join(copies, totals, ["original_id"]).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 

@@ -1,10 +1,12 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
-from snapsight.llm import jaccard_join, jobs, jobs_sql
+from snapsight.llm import jaccard_join, jobs, jobs_sql, shingles
 from snapsight.llm.jaccard_join import JaccardJoin
+from snapsight.llm.parcels import Router
 from tests.helpers import assert_same_rows, values
 from tests.llm.helpers import ODD_TEXTS, least_reachable, prose, query_documents, table, words_of
 
@@ -65,6 +67,14 @@ def test_pairs_and_components_match_brute_force(
     assert values(join.pairs(), "left_id", "right_id") == between_originals
 
 
+def test_link_counts_match_brute_force_when_parcels_are_relayed(spark, rows, monkeypatch):
+    monkeypatch.setattr(shingles, "router_for", lambda *_: Router(buckets=11, fan_out=3))
+    sets = shingle_sets(rows, 5)
+    links = Counter(chain.from_iterable(all_links(sets, 75)))
+    counted = JaccardJoin(table(spark, rows)).link_counts()
+    assert values(counted) == [(doc, links[doc]) for doc in sorted(sets)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     docs = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "s t u v w x"), (4, "s t u v w x y")]
     assert values(JaccardJoin(table(spark, docs)).pairs()) == [(1, 2, 0.75)]
