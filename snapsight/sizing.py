@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 _WORD_BYTES = 8
 
@@ -30,7 +30,7 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (BinaryType, StringType)):
         payload = F.octet_length(field.name)
     elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
         payload = F.octet_length(F.to_json(field.name))

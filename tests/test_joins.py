@@ -69,10 +69,11 @@ def test_lookup_shuffles_facts_beyond_the_limit(rows, facts, set_conf):
     assert "SortMergeJoin" in plan and "_piece" in plan
 
 
-def test_measured_size_includes_text_and_arrays(spark):
+def test_measured_size_includes_text_bytes_and_arrays(spark):
     wide = spark.range(10).select(F.repeat(F.lit("é"), 500).alias("text"))
     assert 10_000 < measured_bytes(wide) < 11_000
     assert 10_000 < measured_bytes(wide.select(F.array("text").alias("texts"))) < 11_000
+    assert 10_000 < measured_bytes(wide.select(F.col("text").cast("binary"))) < 11_000
     assert measured_bytes(wide.limit(0)) == 0
 
 
