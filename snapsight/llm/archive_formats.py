@@ -1,5 +1,7 @@
 """Single records of the ARC (versions 1 and 2) and WARC 1.1 web archive formats."""
 
+from __future__ import annotations
+
 import base64
 import gzip
 import hashlib
@@ -24,6 +26,8 @@ _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_URI = re.compile(rb"[^\x21-\x7e]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
+# The media type of a block that holds an HTTP response.
+HTTP_RESPONSE = "application/http; msgtype=response"
 # The WARC standard's name for a revisit that found the same payload.
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -63,22 +67,37 @@ class Capture:
         name = f"{self.file}#{self.offset} {self.date} {self.url}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
-    def as_warc(self, original: Mapping[str, str] | None = None) -> bytes:
-        """The WARC record; a revisit if given the ``record_id``, ``url`` and ``date`` revisited."""
-        block = self.http_headers if original else self.http_headers + self.payload
+    def as_warc(self) -> bytes:
+        """The WARC record with all the content."""
         is_capture = self.record_type in ("response", "resource")
+        target = self._target_fields(digest(self.payload)) if is_capture else {}
+        return self._written(self.record_type, target, self.http_headers + self.payload)
+
+    def as_revisit(self, original: Capture, payload_digest: str) -> bytes:
+        """The WARC record that refers to ``original`` for the payload, which neither need hold."""
+        reference = {
+            **self._target_fields(payload_digest),
+            "WARC-Profile": _SAME_PAYLOAD_PROFILE,
+            "WARC-Refers-To": original.record_id,
+            "WARC-Refers-To-Target-URI": original.url,
+            "WARC-Refers-To-Date": original.date,
+        }
+        return self._written("revisit", reference, self.http_headers)
+
+    def _target_fields(self, payload_digest: str) -> dict[str, str | None]:
+        return {
+            "WARC-Target-URI": self.url,
+            "WARC-IP-Address": self.ip,
+            "WARC-Payload-Digest": payload_digest,
+        }
+
+    def _written(self, record_type: str, more: Mapping[str, str | None], block: bytes) -> bytes:
         fields = {
-            "WARC-Type": "revisit" if original else self.record_type,
+            "WARC-Type": record_type,
             "WARC-Record-ID": self.record_id,
             "WARC-Date": self.date,
-            "WARC-Target-URI": is_capture and self.url,
-            "WARC-IP-Address": is_capture and self.ip,
-            "WARC-Profile": original and _SAME_PAYLOAD_PROFILE,
-            "WARC-Refers-To": original and original["record_id"],
-            "WARC-Refers-To-Target-URI": original and original["url"],
-            "WARC-Refers-To-Date": original and original["date"],
+            **more,
             "WARC-Truncated": self.truncated and "unspecified",
-            "WARC-Payload-Digest": is_capture and digest(self.payload),
             "WARC-Block-Digest": digest(block),
             "Content-Type": self.content_type,
             "Content-Length": str(len(block)),
@@ -141,7 +160,7 @@ def _capture(file: str, offset: int, header: re.Match, body: bytes) -> Capture:
     if url.startswith("filedesc:"):
         record_type = "warcinfo"
     elif head:
-        record_type, content_type = "response", "application/http; msgtype=response"
+        record_type, content_type = "response", HTTP_RESPONSE
     else:
         record_type = "resource"
     date, truncated = _warc_date(header["date"].decode()), len(body) < int(header["length"])

@@ -5,22 +5,34 @@ file at about 100 MB; Spark refuses files above 2 GB.
 """
 
 import gzip
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapsight.llm.archive_formats import arc_records, digest, split_http, warc_records
+from snapsight.llm.archive_formats import (
+    HTTP_RESPONSE,
+    Capture,
+    arc_records,
+    digest,
+    split_http,
+    warc_records,
+)
 from snapsight.operators.joins import lookup, salted_join
-from snapsight.workspace import materialize
+from snapsight.sizing import broadcast_limit, measured_bytes
+from snapsight.workspace import materialize, through_parquet
 
 _BATCH_BYTES = 4 << 20
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MEMBERS = "member binary"
 _RESPONSES = (
-    "path string, offset long, record_id string, url string, date string, http_headers string, "
-    "payload_bytes long, payload_digest string"
+    "file string, number long, offset long, url string, ip string, date string, "
+    "http_headers string, payload_bytes long, payload_digest string"
 )
 _RECORDS = (
     "path string, record_id string, record_type string, url string, date string, "
@@ -40,7 +52,10 @@ def convert_arc_to_warc(
 
     Of the HTTP responses with equal payloads one stays a ``response``, and the others become
     ``revisit`` records that refer to it; empty payloads and repeated records are no exception.
-    To decide that, only digests are shuffled, and the files are then read a second time.
+    Revisits are written to files of their own. The ARC files are then read a second time, with a
+    bit per record that says which to leave out. They go in as many waves as it takes for those bits
+    to be broadcast, so no payload is shuffled unless broadcasts are switched off. The folder gets
+    its ``_SUCCESS`` marker with the last wave.
 
     No byte is lost: lines that are no record become a ``metadata`` record, and a record that its
     file cuts short is marked as truncated. Empty files give no records. A broken gzip stream is an
@@ -56,28 +71,19 @@ def convert_arc_to_warc(
     """
     archives = _files(spark, arc_path)
     responses = _map_rows(archives, _describe_responses, _RESPONSES)
+    responses = through_parquet(responses.where(F.col("payload_bytes") >= min_revisit_bytes))
     rank = F.col("date") if precedence is None else precedence
-    standing = F.struct(
-        rank.isNull().alias("unranked"),
-        rank.alias("rank"),
-        *("path", "offset", "record_id", "url", "date"),
-    )
-    responses = responses.where(F.col("payload_bytes") >= min_revisit_bytes)
-    responses = materialize(responses.select("payload_digest", "offset", standing.alias("own")))
+    revisits = through_parquet(_revisits(responses, rank))
+    described = revisits.select("own", "original", "http_headers", "payload_digest")
+    write_gzip_members(_map_rows(described, _convert_revisit, _MEMBERS), warc_path, is_last=False)
 
-    originals = responses.groupBy("payload_digest").agg(
-        F.min("own").alias("first"), F.count("*").alias("equals")
-    )
-    repeated = originals.where(F.col("equals") > 1)
-    revisit = F.struct("offset", "first.record_id", "first.url", "first.date")
-    revisits = (
-        salted_join(responses, repeated, ["payload_digest"], "inner")
-        .where(F.col("own.record_id") != F.col("first.record_id"))
-        .groupBy(F.col("own.path").alias("path"))
-        .agg(F.collect_list(revisit).alias("revisits"))
-    )
-    members = _map_rows(lookup(archives, revisits, ["path"]), _convert_file, "member binary")
-    write_gzip_members(members, warc_path)
+    per_file = revisits.groupBy("own.file").agg(F.collect_list("number").alias("numbers"))
+    left_out = through_parquet(_map_rows(per_file, _as_bits, "path string, bits binary"))
+    waves = _waves(left_out)
+    for in_wave in waves:
+        marked = lookup(archives.where(in_wave), left_out.where(in_wave), ["path"])
+        members = _map_rows(marked, _convert_file, _MEMBERS)
+        write_gzip_members(members, warc_path, mode="append", is_last=in_wave is waves[-1])
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -117,26 +123,55 @@ def gzip_member(content: bytes) -> bytes:
     return gzip.compress(content, compresslevel=1, mtime=0)
 
 
-def write_gzip_members(members: DataFrame, path: str) -> None:
+def write_gzip_members(
+    members: DataFrame, path: str, *, mode: str = "error", is_last: bool = True
+) -> None:
     """Put the column ``member`` of each task end to end into one file.
 
     Spark's text writer commits files safely on any file system, but ends each row with a separator.
     A member of less than 16 MB ends with a zero byte, which serves as that separator; longer ones
-    are followed by an empty member.
+    are followed by an empty member. Only the last write into a folder marks it as complete.
     """
     member, zero = F.col("member"), F.lit(b"\0")
     closed = F.when(F.endswith(member, zero), member).otherwise(
         F.concat(member, F.lit(gzip_member(b"")))
     )
     line = F.substring(closed, 1, F.length(closed) - 1).cast("string")
-    members.select(line.alias("value")).write.text(path, compression="none", lineSep="\0")
+    writer = members.select(line.alias("value")).write.mode(mode).option(_MARK_SUCCESS, is_last)
+    writer.text(path, compression="none", lineSep="\0")
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+    # A filter on this form of the path rules files out before they are opened.
+    known_path = F.col("_metadata.file_path").alias("path")
+    return spark.read.format("binaryFile").load(path).select(known_path, "content")
 
 
-def _map_rows(files: DataFrame, convert, schema: str) -> DataFrame:
+def _revisits(responses: DataFrame, rank: Column) -> DataFrame:
+    """Each response that isn't the first with its payload: its ``own`` fields and the first's."""
+    identity = "file", "offset", "url", "date"
+    capture = F.struct(*identity).alias("capture")
+    standing = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), capture)
+    originals = responses.groupBy("payload_digest").agg(
+        F.min(standing)["capture"].alias("original"), F.count("*").alias("equals")
+    )
+    own = F.struct(*identity, "ip").alias("own")
+    return (
+        lookup(responses, originals.where("equals > 1"), ["payload_digest"], "inner")
+        .where(capture != F.col("original"))
+        .select("number", own, "original", "http_headers", "payload_digest")
+    )
+
+
+def _waves(per_file: DataFrame) -> list[Column]:
+    """Conditions on ``path`` that cut the rows into parts of about half the broadcast limit."""
+    limit = broadcast_limit(per_file.sparkSession)
+    count = math.ceil(2 * measured_bytes(per_file) / limit) if limit > 0 else 1
+    count = min(count, per_file.count()) if count > 1 else 1
+    return [F.pmod(F.xxhash64("path"), F.lit(count)) == wave for wave in range(count)]
+
+
+def _map_rows(rows: DataFrame, convert, schema: str) -> DataFrame:
     """Call ``convert`` on the columns of each row, and pass its tuples on in bounded batches."""
     row_type = pa.struct(list(to_arrow_schema(StructType.fromDDL(schema))))
 
@@ -151,21 +186,32 @@ def _map_rows(files: DataFrame, convert, schema: str) -> DataFrame:
                     held, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
-    return files.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def _describe_responses(path: str, content: bytes) -> Iterator[tuple]:
-    for record in arc_records(path, content):
+    for number, record in enumerate(arc_records(path, content)):
         if record.record_type == "response" and not record.truncated:
-            place = path, record.offset, record.record_id, record.url, record.date
+            place = path, number, record.offset, record.url, record.ip, record.date
             headers = record.http_headers.decode("latin-1")
             yield *place, headers, len(record.payload), digest(record.payload)
 
 
-def _convert_file(path: str, content: bytes, revisits: list[dict] | None) -> Iterator[tuple]:
-    originals = {revisit["offset"]: revisit for revisit in revisits or ()}
-    for record in arc_records(path, content):
-        yield (gzip_member(record.as_warc(originals.get(record.offset))),)
+def _convert_revisit(own: dict, original: dict, head: str, payload_digest: str) -> Iterator[tuple]:
+    kind = {"record_type": "response", "content_type": HTTP_RESPONSE}
+    record = Capture(**own, **kind, http_headers=head.encode("latin-1"))
+    yield (gzip_member(record.as_revisit(Capture(**original, **kind), payload_digest)),)
+
+
+def _as_bits(path: str, numbers: list[int]) -> Iterator[tuple]:
+    yield path, np.packbits(np.bincount(numbers) > 0).tobytes()
+
+
+def _convert_file(path: str, content: bytes, bits: bytes | None) -> Iterator[tuple]:
+    left_out = set(np.flatnonzero(np.unpackbits(np.frombuffer(bits or b"", np.uint8))).tolist())
+    for number, record in enumerate(arc_records(path, content)):
+        if number not in left_out:
+            yield (gzip_member(record.as_warc()),)
 
 
 def _describe_records(path: str, content: bytes) -> Iterator[tuple]:

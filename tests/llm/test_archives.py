@@ -4,8 +4,11 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from snapsight.llm import archives
 from snapsight.llm.archive_formats import arc_records
 from snapsight.llm.archives import convert_arc_to_warc, http_header, read_warc, resolve_revisits
 from tests.helpers import rows_by, values
@@ -89,6 +92,42 @@ def test_round_trip_with_revisits_across_files(spark, tmp_path, like_large_data)
     assert members == len(payloads) + 2
 
 
+def test_many_files_go_in_waves_without_being_shuffled(spark, tmp_path, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1500")
+    plans, marked_early, write = [], [], archives.write_gzip_members
+
+    def watched_write(members, path, **options):
+        plans.append(members._jdf.queryExecution().executedPlan().toString())
+        marked_early.append(Path(path, "_SUCCESS").exists())
+        write(members, path, **options)
+
+    monkeypatch.setattr(archives, "write_gzip_members", watched_write)
+    head = b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\n\r\n"
+    files = {
+        f"crawl {own} 100%.arc": arc_file(
+            1,
+            (f"http://a.test/own/{own}", "20010101000000", head + b"page %d" % own),
+            (f"http://a.test/same/{own}", f"200101010000{own}", head + b"same"),
+        )
+        for own in range(10, 26)
+    }
+    records = convert(spark, tmp_path, files).dropna(subset="url")
+    assert values(records, "url", "record_type") == [
+        *((f"http://a.test/own/{own}", "response") for own in range(10, 26)),
+        ("http://a.test/same/10", "response"),
+        *((f"http://a.test/same/{own}", "revisit") for own in range(11, 26)),
+    ]
+    assert set(values(records, "http_headers", "intact")) == {(head.decode("latin-1"), True)}
+    assert len(plans) > 2 and not any("hashpartitioning" in plan for plan in plans)
+    assert not any(marked_early) and (tmp_path / "warc" / "_SUCCESS").exists()
+
+
+def test_an_existing_folder_is_refused(spark, tmp_path):
+    (tmp_path / "warc").mkdir()
+    with pytest.raises(AnalysisException, match="already exists"):
+        convert(spark, tmp_path, {})
+
+
 def test_short_payloads_stay_and_one_of_repeated_records_does(spark, tmp_path):
     captures = [("http://a.test/", "20010101000000", HEAD + text) for text in (b"abc", b"abcd")]
     files = {"one.arc": arc_file(1, *captures, *captures)}
