@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from snapsight.llm.arrays import lists, offsets, owners, ranks
 from snapsight.llm.components import connected_components, least_connected, with_component
 from snapsight.operators.joins import lookup, salted_join
-from snapsight.workspace import materialize
+from snapsight.workspace import through_parquet
 
 # Rotated coordinates are rounded to multiples of 1 / _SCALE. Their squared distances are then exact
 # in single precision, so all tasks agree on which tile a pair belongs to.
 _SCALE = 2048
 # More than four slabs along an axis would be narrower than a usual radius and only add copies.
 _MAX_HALVINGS_PER_AXIS = 2
+_DIGEST_BYTES = 16
 _TILE = ("stratum", "block", "cell", "low_part", "high_part")
 _POINTS = (
-    "id long, stratum long, point array<short>, "
+    "id long, stratum long, copies long, vector {}, point array<short>, "
     "places array<struct<block: long, cell: long, strayed: long>>"
 )
 
@@ -92,32 +93,35 @@ def near_duplicate_vectors(
 
     A vector links with nothing if its label is null, or if it is null, empty or zero, or holds a
     null or non-finite component. Vectors of different lengths don't link; identical ones always do.
-    Rows that share an id are one vector, the greatest by label and components, and rows without an
-    id are left out. An empty table gives an empty result and other columns are ignored.
+    Rows that share an id are one vector: of those that can link, the one with the greatest hash.
+    Rows without an id are left out. An empty table gives an empty result and other columns are
+    ignored. The table is read twice, so that copies are found by their hashes alone.
 
     Returns:
         Per vector: ``vec_id``, ``n_links`` to other vectors, ``component_id`` (the smallest id it
         reaches by links) and ``kept`` (whether that is its own).
     """
-    content = F.struct(F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), content.alias("content"))
-    rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("content").alias("content"))
-    vector = F.col("content.vector")
+    given = embeddings.select(F.col(id_col).cast("long"), label_col, vector_col)
+    given = given.toDF("vec_id", "label", "vector").dropna(subset="vec_id")
     usable = (
-        F.col("content.label").isNotNull()
-        & F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
-        & F.exists(vector, lambda x: x != 0)
+        F.col("label").isNotNull()
+        & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+        & F.exists("vector", lambda x: x != 0)
     )
-    digest = F.when(usable, F.sha2(F.to_json("content"), 256))
-    rows = materialize(rows.select("vec_id", "content.*", digest.alias("digest")))
-
-    originals = (
+    hashed = F.sha2(F.to_json(F.struct("label", "vector")), 256)
+    digest = F.unhex(F.substring(hashed, 1, 2 * _DIGEST_BYTES)).alias("digest")
+    content = F.when(usable, F.struct(digest, "label", F.size("vector").alias("dims")))
+    rows = given.select("vec_id", content.alias("content")).groupBy("vec_id")
+    rows = rows.agg(F.max("content").alias("content"))
+    rows = through_parquet(rows.select("vec_id", "content.*"))
+
+    originals = through_parquet(
         rows.dropna(subset="digest")
-        .groupBy("digest", "label", "vector")
+        .groupBy("digest", "label", "dims")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    originals = materialize(originals)
-    reports = materialize(_link_reports(originals, join))
+    vectors = given.where(usable).select(digest, "vector").dropDuplicates(["digest"])
+    reports = through_parquet(_link_reports(_points(originals, vectors, join), join))
 
     counts = reports.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(reports.select("id", "reaches").toDF("left", "right"))
@@ -132,26 +136,31 @@ def near_duplicate_vectors(
     )
 
 
-def _link_reports(originals: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Per tile and linked vector: its ``links`` there, and the smallest id that it ``reaches``.
-
-    The range joins see one block's coordinates only. Whole vectors go just to the tiles in which
-    they have a candidate.
-    """
-    sized = originals.select("id", "label", "vector", F.size("vector").alias("dims"))
-    strata = sized.groupBy("label", "dims").agg(
+def _points(originals: DataFrame, vectors: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Store each distinct vector once, with its rotated ``point`` and the ``places`` it enters."""
+    strata = originals.groupBy("label", "dims").agg(
         F.min("id").alias("stratum"), F.count("*").alias("population")
     )
     halvings = F.greatest(F.ceil(F.log2(F.col("population") / join.cell_vectors)), F.lit(0))
-    gridded = lookup(sized, strata, ["label", "dims"], "inner").select(
-        "id", "stratum", "vector", "dims", halvings.alias("halvings")
+    gridded = (
+        lookup(originals, strata, ["label", "dims"], "inner")
+        .join(vectors, "digest")
+        .select("id", "stratum", "copies", "vector", "dims", halvings.alias("halvings"))
     )
-    points = materialize(gridded.mapInArrow(lambda batches: _place(batches, join), _POINTS))
+    schema = _POINTS.format(dict(vectors.dtypes)["vector"])
+    return through_parquet(gridded.mapInArrow(lambda batches: _place(batches, join), schema))
 
+
+def _link_reports(points: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Per tile and linked vector: its ``links`` there, and the smallest id that it ``reaches``.
+
+    The range joins see one block's coordinates only. Whole vectors go just to the tiles in which
+    they have a candidate.
+    """
     tiles = _tiles(points, join)
     schema = tiles.schema.toNullable()
     candidates = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _range_join(tile, join), schema)
-    whole = originals.select("id", "copies", "vector").join(points.select("id", "point"), "id")
+    whole = points.select("id", "copies", "vector", "point")
     loaded = candidates.join(whole, "id").groupBy(*_TILE)
     return loaded.applyInArrow(lambda t: _verify(t, join), "id long, links long, reaches long")
 
@@ -172,8 +181,7 @@ def _place(batches: Iterable[pa.RecordBatch], join: SubspaceJoin) -> Iterator[pa
             places = pa.StructArray.from_arrays(fields, ["block", "cell", "strayed"])
             yield pa.record_batch(
                 {
-                    "id": own["id"],
-                    "stratum": own["stratum"],
+                    **{name: own[name] for name in ("id", "stratum", "copies", "vector")},
                     "point": lists(points.ravel(), np.arange(len(points)) * dims),
                     "places": lists(places, offsets(np.bincount(row))[:-1]),
                 }

@@ -49,6 +49,7 @@ def test_odd_vectors(spark):
         (20, [1.0, 2.0], 1),
         (20, [1.0, 2.0], 1),
         (21, [1e300, 2e300], 1),
+        (21, [math.nan, 1.0], 7),
         (22, [1e-300, 2e-300], 1),
         (None, [1.0, 2.0], 1),
     ]
