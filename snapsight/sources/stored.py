@@ -113,9 +113,18 @@ class KeyedTable(_CompactingTable):
         versions = self._newest_versions(self.live(), among)
         return versions.where(~F.col("_deleted")).select(*self.schema.names)
 
-    def _newest_versions(self, batches: list[Batch], among: Callable | None = None) -> DataFrame:
+    def changes(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that the named batch brought, and the keys it replaced. No other is opened."""
+        versions, deleted = self._versions([self.log.find(name)]), F.col("_deleted")
+        rows = versions.where(~deleted).select(*self.schema.names)
+        return rows, versions.where(deleted).select(*self.keys)
+
+    def _versions(self, batches: list[Batch]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_batch", "integer")
-        versions = self.log.read(schema, [batch.folder for batch in batches])
+        return self.log.read(schema, [batch.folder for batch in batches])
+
+    def _newest_versions(self, batches: list[Batch], among: Callable | None = None) -> DataFrame:
+        versions = self._versions(batches)
         if batches and among is not None:
             versions = among(versions)
         if len(batches) <= 1:

@@ -87,9 +87,9 @@ class LiveFeatures(LiveTable):
         self.state = TrackState(spark, folder, season)
 
     def _revise(self, name: str, batch: DataFrame) -> None:
-        touched, tracks = self.state.absorb(name, batch)
-        rows = self._derive(features_of(touched.season(self.season), tracks))
-        self.table.merge(name, rows, replacing=self.table.read(among=touched.rows_of))
+        revision = self.state.absorb(name, batch)
+        rows = self._derive(features_of(revision.season, revision.tracks))
+        self.table.merge(name, rows, replacing=revision.replaced)
 
     def _derive(self, features: DataFrame) -> DataFrame:
         return features

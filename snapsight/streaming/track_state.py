@@ -5,13 +5,15 @@ tracks' *partials*. Only when the snap of a play that was seen before arrives, o
 its earlier frames read again. A batch therefore costs about its own size.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapsight.columns import DATED_PLAY_KEY, FRAME_KEY, TRACK_KEY
 from snapsight.operators.frames import Facts, eligible_players, precedes_snap, with_facts
-from snapsight.operators.joins import lookup, union_all
+from snapsight.operators.joins import lookup
 from snapsight.operators.partials import PARTIAL_FIELDS, merge_partials, to_partials, with_measures
 from snapsight.sources.season import Season
 from snapsight.sources.stored import AppendTable, KeyedTable
@@ -27,6 +29,20 @@ _PARTIALS = f"{_TRACK}, snap_frame long, {PARTIAL_FIELDS}"
 _BY_TRACK = (*TRACK_KEY, "roster_position")
 
 
+class Revision(NamedTuple):
+    """What a batch changed, for the tables that are derived from the tracks.
+
+    Attributes:
+        season: The season, with its tables of plays narrowed to the batch's games.
+        tracks: The new summaries of all eligible tracks of the plays that it touches.
+        replaced: The keys of those plays' tracks before the batch.
+    """
+
+    season: Season
+    tracks: DataFrame
+    replaced: DataFrame
+
+
 class TrackState:
     """The state in ``folder``. The roster of ``season`` must not change while it is in use.
 
@@ -41,24 +57,21 @@ class TrackState:
         schema = StructType.fromDDL(_PARTIALS)
         self.partials = KeyedTable(spark, f"{folder}/partials", schema, TRACK_KEY)
 
-    def absorb(self, name: str, batch: DataFrame) -> tuple[TouchedPlays, DataFrame]:
-        """Take in a batch of tracking rows, unless that was done before.
-
-        Returns the plays that it touches, and the current summaries of their eligible tracks.
-        """
+    def absorb(self, name: str, batch: DataFrame) -> Revision:
+        """Take in a batch of tracking rows, unless that was done before."""
         arrivals = self.season.with_tables(tracking=batch)
         tagged = F.min(F.when(self.season.rules.is_snap, F.col("frame_id"))).alias("tagged")
         seen = through_parquet(arrivals.frames().groupBy(*DATED_PLAY_KEY).agg(tagged))
         touched = TouchedPlays(seen)
         if not self.partials.has(name):
             self._revise(name, arrivals, seen, self.partials.read(among=touched.rows_of))
-        tracks = self.partials.read(among=touched.rows_of).dropna(subset="player_id")
-        return touched, with_measures(tracks)
+        tracks, replaced = (rows.dropna(subset="player_id") for rows in self.partials.changes(name))
+        return Revision(touched.season(self.season), with_measures(tracks), replaced)
 
     def _revise(self, name: str, arrivals: Season, seen: DataFrame, known: DataFrame) -> None:
         is_first_batch = not self.partials.live()
         known = known if is_first_batch else through_parquet(known)
-        snaps = _snaps(seen, known)
+        snaps = through_parquet(_snaps(seen, known))
         current = snaps.select(*DATED_PLAY_KEY, "snap_frame")
 
         dated = arrivals.frames().where(arrivals.rules.is_player & F.isnotnull("play_date"))
@@ -66,15 +79,17 @@ class TrackState:
             arrivals, dated, eligible_players(arrivals), Facts(current, DATED_PLAY_KEY, "left")
         )
         self.frames.append(name, placed.where(F.isnull("snap_frame") | precedes_snap()))
-        parts = [to_partials(self.frames.read(name).where(precedes_snap()), _BY_TRACK)]
+        arrived = self.frames.read(name).where(precedes_snap())
 
-        if not is_first_batch:
+        if is_first_batch:
+            tracks = to_partials(arrived, _BY_TRACK)
+        else:
             moved = snaps.where("moved").drop("moved")
             earlier = self.frames.read_before(name).drop("snap_frame").where(within_games_of(moved))
             recounted = lookup(earlier, moved, DATED_PLAY_KEY, "inner").where(precedes_snap())
+            added = to_partials(arrived.unionByName(recounted), _BY_TRACK)
             standing = known.dropna(subset="player_id").join(moved, [*DATED_PLAY_KEY], "left_anti")
-            parts += to_partials(recounted, _BY_TRACK), standing.drop("snap_frame")
-        tracks = merge_partials(union_all(parts), _BY_TRACK)
+            tracks = merge_partials(added.unionByName(standing.drop("snap_frame")), _BY_TRACK)
         rows = tracks.unionByName(current, allowMissingColumns=True)
         self.partials.merge(name, rows, replacing=known)
 

@@ -72,14 +72,10 @@ class WeeklyExamples(WeeklyTable):
         applied = self.applied_weeks()
         if applied and week < applied[-1]:
             raise ValueError(f"Week {week} cannot be applied after week {applied[-1]}.")
-        touched, tracks = self.state.absorb(name, self._file(week))
-        features = features_of(touched.season(self.season), tracks, *OUTCOME_FLAGS)
-        examples = with_label(self.season, features)
-        self.table.merge(
-            name,
-            examples.withColumn("last_file_week", F.lit(week)),
-            replacing=self.table.read(among=touched.rows_of),
-        )
+        revision = self.state.absorb(name, self._file(week))
+        features = features_of(revision.season, revision.tracks, *OUTCOME_FLAGS)
+        examples = with_label(self.season, features).withColumn("last_file_week", F.lit(week))
+        self.table.merge(name, examples, replacing=revision.replaced)
 
 
 class CorrectedTracking(WeeklyTable):
