@@ -8,17 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snapsight.sources.schemas import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a DuckDB statement over the input tables that the folder holds."""
+    """Run a DuckDB statement over the tables that the folder holds."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
