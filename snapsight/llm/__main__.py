@@ -1,23 +1,29 @@
-"""Run a corpus job on a folder of Parquet tables, and write its result."""
+"""Run a corpus job on a folder of Parquet tables, or convert ARC files to WARC."""
 
 import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from snapsight.llm.archives import convert_arc_to_warc
 from snapsight.llm.jobs import JOBS
 
+_CONVERT = "arc_to_warc"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser(prog="snapsight.llm", description=__doc__)
-    parser.add_argument("job", choices=jobs)
-    parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    parser.add_argument("out", help="new Parquet folder for the result")
+    parser.add_argument("job", choices=[*jobs, _CONVERT])
+    parser.add_argument("data_dir", help="folder with one <table>.parquet per table, or ARC files")
+    parser.add_argument("out", help="new folder for the result: Parquet, or WARC files")
     arguments = parser.parse_args(argv)
     spark = SparkSession.builder.appName("snapsight").getOrCreate()
-    jobs[arguments.job](spark, arguments.data_dir).write.parquet(arguments.out)
+    if arguments.job == _CONVERT:
+        convert_arc_to_warc(spark, arguments.data_dir, arguments.out)
+    else:
+        jobs[arguments.job](spark, arguments.data_dir).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":
