@@ -66,6 +66,8 @@ def cut_pieces(
                 if len(pieces) >= _PIECES_PER_BATCH:
                     yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
                     pieces = []
+        # The worker outlives the task, and would hold on to the buffers of the words.
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
