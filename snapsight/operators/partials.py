@@ -1,6 +1,6 @@
 """Summaries of frames that can be merged: the same measures as for a track, but piece by piece."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,11 +40,16 @@ def merge_partials(partials: DataFrame, by: Sequence[str]) -> DataFrame:
     return partials.groupBy(*by).agg(*(merge.alias(name) for name, merge in _merges().items()))
 
 
-def running_partials(frames: DataFrame, *carried: str) -> DataFrame:
+def running_partials(
+    frames: DataFrame, *carried: str, describe: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Per track and ``frame_id``, the partial of the track's frames up to and including that one.
 
     No task sorts a whole track. Each stretch of it starts from one extra row that holds the partial
     of all earlier stretches. ``carried`` names columns that are constant within a track.
+
+    ``describe`` may join those extra rows with facts about their tracks, which then reach the
+    frames without a join of their own. Tracks that it drops are left out.
     """
     per_frame = to_partials(frames, [*TRACK_KEY, "frame_id", *carried])
     per_frame = through_parquet(per_frame.withColumn("stretch", stretch_of_track()))
@@ -53,9 +58,12 @@ def running_partials(frames: DataFrame, *carried: str) -> DataFrame:
         merge_partials(per_frame, [*TRACK_KEY, "stretch"]),
         earlier.rowsBetween(Window.unboundedPreceding, -1),
     )
+    starts = (describe(starts) if describe else starts).withColumn("_is_kept", F.lit(True))
+    facts = [name for name in starts.columns if name not in per_frame.columns]
     so_far = Window.partitionBy(*TRACK_KEY, "stretch").orderBy(F.asc_nulls_first("frame_id"))
     running = _merged_over(per_frame.unionByName(starts, allowMissingColumns=True), so_far)
-    return running.dropna(subset="frame_id").drop("stretch")
+    running = running.withColumns({name: F.first(name).over(so_far) for name in facts})
+    return running.dropna(subset=["frame_id", "_is_kept"]).drop("stretch", "_is_kept")
 
 
 def with_measures(partials: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, physical_plan
 from tests.samples import HAND_MADE, write_tables
 
 
-@pytest.mark.parametrize("build", [examples.labeled_examples])
+@pytest.mark.parametrize("build", [examples.labeled_examples, examples.examples_by_frame])
 def test_well_compressed_player_flags_are_not_broadcast(spark, tmp_path, set_conf, build):
     charted = HAND_MADE["player_play"]
     more = [{**charted[0], "play_id": 900 + n // 200, "player_id": n % 200} for n in range(40_000)]
