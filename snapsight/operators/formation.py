@@ -141,12 +141,11 @@ def _line_up(season: Season, wanted: Column) -> DataFrame:
     over the frames.
     """
     rules = season.rules
-    positions = Facts(season.roster().where(wanted), ["player_id"], "left")
+    positions = Facts(season.roster().where(wanted), ["player_id"], "left", rules.is_ball | wanted)
     frames = before_snap(season, season.frames().where(rules.is_ball | rules.is_player), positions)
     of_players = {n: F.when(~rules.is_ball, F.col(n)) for n in ("player_id", "roster_position")}
     tracks = materialize(
-        frames.where(rules.is_ball | wanted)
-        .withColumns(of_players)
+        frames.withColumns(of_players)
         .groupBy(*TRACK_KEY, "roster_position")
         .agg(
             first_sighting(rules.is_ball).alias("ball"),
