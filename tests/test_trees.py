@@ -16,3 +16,12 @@ def test_batches_get_exactly_the_scores_of_mllib_without_a_sort(spark, examples,
     assert loaded.score(examples.where("id < 0")).collect() == []
     plan = physical_plan(loaded.score(examples))
     assert plan.count("ArrowEvalPython") == 1 and "Sort" not in plan
+
+
+def test_a_loaded_forest_wraps_its_trees_only_on_demand(spark, examples, tmp_path):
+    fitted = TrainingSet(examples).fit(test_models.SMALL)
+    fitted.save(spark, str(tmp_path))
+    loaded = RecipientModel.load(spark, str(tmp_path))
+    assert "trees" not in vars(loaded.forest)
+    assert loaded.settings == fitted.settings
+    assert len(loaded.forest.trees) == test_models.SMALL.num_trees
