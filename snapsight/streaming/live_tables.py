@@ -86,6 +86,10 @@ class LiveFeatures(LiveTable):
         self.season = season
         self.state = TrackState(spark, folder, season)
 
+    def start(self, tracking: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream, with only those rows in a batch that can change a feature."""
+        return super().start(self.state.narrowed(tracking), every)
+
     def _revise(self, name: str, batch: DataFrame) -> None:
         revision = self.state.absorb(name, batch)
         rows = self._derive(features_of(revision.season, revision.tracks))

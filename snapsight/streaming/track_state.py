@@ -15,6 +15,7 @@ from snapsight.columns import DATED_PLAY_KEY, FRAME_KEY, TRACK_KEY
 from snapsight.operators.frames import Facts, eligible_players, precedes_snap, with_facts
 from snapsight.operators.joins import lookup
 from snapsight.operators.partials import PARTIAL_FIELDS, merge_partials, to_partials, with_measures
+from snapsight.sizing import broadcast_limit, estimated_bytes
 from snapsight.sources.season import Season
 from snapsight.sources.stored import AppendTable, KeyedTable
 from snapsight.streaming.scope import TouchedPlays, within_games_of
@@ -57,11 +58,23 @@ class TrackState:
         schema = StructType.fromDDL(_PARTIALS)
         self.partials = KeyedTable(spark, f"{folder}/partials", schema, TRACK_KEY)
 
+    def narrowed(self, tracking: DataFrame) -> DataFrame:
+        """The rows that can change the state: snap tags, and the frames of eligible players.
+
+        Spark pushes no filter into a batch that a stream has handed over, so every pass would copy
+        all its rows. If the roster is too large to broadcast, the other rows stay in for now.
+        """
+        eligible = eligible_players(self.season).table.select("player_id").distinct()
+        if estimated_bytes(eligible) > broadcast_limit(tracking.sparkSession):
+            return tracking
+        marks = F.broadcast(eligible.withColumn("_is_eligible", F.lit(True)))
+        matters = self.season.rules.is_snap | F.col("_is_eligible")
+        return tracking.join(marks, "player_id", "left").where(matters).select(*tracking.columns)
+
     def absorb(self, name: str, batch: DataFrame) -> Revision:
         """Take in a batch of tracking rows, unless that was done before."""
         arrivals = self.season.with_tables(tracking=batch)
-        tagged = F.min(F.when(self.season.rules.is_snap, F.col("frame_id"))).alias("tagged")
-        seen = through_parquet(arrivals.frames().groupBy(*DATED_PLAY_KEY).agg(tagged))
+        seen = arrivals.dated_plays
         touched = TouchedPlays(seen)
         if not self.partials.has(name):
             self._revise(name, arrivals, seen, self.partials.read(among=touched.rows_of))
@@ -99,6 +112,6 @@ def _snaps(seen: DataFrame, known: DataFrame) -> DataFrame:
     before = known.where(F.isnull("player_id")).withColumn("was_seen", F.lit(True))
     both = seen.dropna(subset="play_date").unionByName(before, allowMissingColumns=True)
     old = F.min("snap_frame")
-    new = F.least(old, F.min("tagged"))
+    new = F.least(old, F.min("first_snap"))
     moved = (F.count("was_seen") > 0) & ~new.eqNullSafe(old)
     return both.groupBy(*DATED_PLAY_KEY).agg(new.alias("snap_frame"), moved.alias("moved"))
